@@ -59,14 +59,14 @@ def point_silhouettes(
         .when((a == 0) & (b == 0), F.lit(0.0))
         .otherwise((b - a) / F.greatest(a, b))
     )
-    out = joined.withColumn("a", a).withColumn("b", b)
+    out = joined.withColumn("a", a).withColumn("b", b).withColumn("clusters", F.size("stats"))
     return out.withColumn("silhouette", s).drop("stats")
 
 
 def silhouette_score(labelled: DataFrame, dims: int, groups: Sequence[str] = ("set_id",)) -> DataFrame:
     """Mean silhouette per group; NULL when fewer than two clusters have points."""
     return point_silhouettes(labelled, dims, groups).groupBy(*groups).agg(
-        F.avg("silhouette").alias("silhouette")
+        F.avg("silhouette").alias("silhouette"), F.max("clusters").cast("int").alias("clusters")
     )
 
 

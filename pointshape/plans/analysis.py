@@ -97,7 +97,7 @@ def approx_axis_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def silhouette_score(spark: SparkSession, folder: str) -> DataFrame:
     """Mean squared-Euclidean silhouette of the current labelling, per set."""
-    return silhouette.silhouette_score(inputs.labelled(spark, folder), D)
+    return silhouette.silhouette_score(inputs.labelled(spark, folder), D).select("set_id", "silhouette")
 
 
 def silhouette_by_cluster(spark: SparkSession, folder: str) -> DataFrame:

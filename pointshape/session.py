@@ -40,12 +40,20 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return path
 
 
-def stage(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+def stage(
+    df: DataFrame, path: str, partition_by: list[str] | None = None, spread: bool = False
+) -> DataFrame:
     """Write ``df`` as Parquet to ``path`` and read it back.
 
     Cuts the lineage of an input that iterative jobs read many times; a lost executor
-    then re-reads the written files instead of recomputing the whole plan.
+    then re-reads the written files instead of recomputing the whole plan.  With
+    ``spread`` the rows are first dealt round-robin over at least one partition per core,
+    so CPU-heavy passes over a small table still use the whole cluster.
     """
+    if spread:
+        spark = df.sparkSession
+        n = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        df = df.repartition(n)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
