@@ -39,9 +39,15 @@ def _pairs(dims: int) -> list[tuple[int, int]]:
     return [(i, j) for i in range(dims) for j in range(i, dims)]
 
 
+# Widths above this use the co-moment path; narrower ones use Spark's own covar_samp.
+WIDE = 8
+
+
 def covariance(df: DataFrame, dims: int, keys: Sequence[str] = KEYS, col: str = "point") -> DataFrame:
     """Per group: n, ``mean`` and ``cov``, the upper triangle (i <= j, row by row) of the
     sample covariance matrix (NULL cells when n = 1)."""
+    if dims > WIDE:
+        return _wide_covariance(df, dims, keys, col)
     x = [F.get(F.col(col), j) for j in range(dims)]
     return df.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"),
@@ -50,12 +56,62 @@ def covariance(df: DataFrame, dims: int, keys: Sequence[str] = KEYS, col: str =
     )
 
 
-def covariance_cells(cov: DataFrame, dims: int, keys: Sequence[str] = KEYS) -> DataFrame:
-    """The covariance table as one row per (group, i, j) with i <= j."""
-    index = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j")) for i, j in _pairs(dims)])
-    return cov.select(
-        *keys, "n", F.inline(F.arrays_zip(index.alias("ij"), F.col("cov").alias("covariance")))
-    ).select(*keys, "ij.i", "ij.j", "n", "covariance")
+def _comoment_batches(key_names: list[str], dims: int):
+    upper = np.triu_indices(dims)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            out = []
+            for key, part in pdf.groupby(key_names, dropna=False, sort=False):
+                x = np.stack(part["_x"].to_numpy()) - np.asarray(part["_shift"].iloc[0], dtype=float)
+                row = dict(zip(key_names, key if isinstance(key, tuple) else (key,)))
+                row["n"] = len(x)
+                row["s"] = x.sum(axis=0).tolist()
+                row["m"] = (x.T @ x)[upper].tolist()
+                out.append(row)
+            yield pd.DataFrame(out, columns=key_names + ["n", "s", "m"])
+
+    return run
+
+
+def _wide_covariance(df: DataFrame, dims: int, keys: Sequence[str], col: str) -> DataFrame:
+    """Covariance of wide vectors from per-partition co-moments.
+
+    A first grouped average gives each group's mean.  Each task then sums, per group,
+    the vectors and their outer products after subtracting that mean (NumPy over Arrow
+    batches), and Spark adds these partial sums per cell.  Subtracting the mean first keeps
+    the sums free of cancellation; the partial rows are few (tasks x groups).
+    """
+    keys = list(keys)
+    base = df.select(*keys, F.to_json(F.struct(*keys)).alias("_g"), F.col(col).alias("_x"))
+    x = [F.get(F.col("_x"), j) for j in range(dims)]
+    means = small_table(
+        base.groupBy("_g").agg(*[F.first(k).alias(k) for k in keys], F.array(*[F.avg(v) for v in x]).alias("_shift"))
+    )
+    joined = base.select("_g", "_x").join(means.select("_g", "_shift"), "_g")
+    schema = "_g string, n long, s array<double>, m array<double>"
+    parts = joined.mapInPandas(_comoment_batches(["_g"], dims), schema)
+    totals = parts.groupBy("_g").agg(F.sum("n").alias("n"))
+    s_cells = parts.select("_g", F.posexplode("s").alias("i", "v")).groupBy("_g", "i").agg(F.sum("v").alias("v"))
+    m_cells = parts.select("_g", F.posexplode("m").alias("c", "v")).groupBy("_g", "c").agg(F.sum("v").alias("v"))
+    s_arr = s_cells.groupBy("_g").agg(F.array_sort(F.collect_list(F.struct("i", "v"))).alias("s"))
+    m_arr = m_cells.groupBy("_g").agg(F.array_sort(F.collect_list(F.struct("c", "v"))).alias("m"))
+    merged = small_table(totals.join(s_arr, "_g").join(m_arr, "_g").join(means, "_g"))
+    ii = F.array(*[F.lit(i) for i, _ in _pairs(dims)])
+    jj = F.array(*[F.lit(j) for _, j in _pairs(dims)])
+    s_val = F.transform(F.col("s"), lambda e: e["v"])
+    m_val = F.transform(F.col("m"), lambda e: e["v"])
+    n = F.col("n")
+    cov = F.transform(
+        m_val,
+        lambda v, c: F.when(
+            n > 1, (v - F.get(s_val, F.get(ii, c)) * F.get(s_val, F.get(jj, c)) / n) / (n - 1)
+        ),
+    )
+    mean = F.zip_with(F.col("_shift"), s_val, lambda m, s: m + s / n)
+    return merged.select(*keys, n.cast("bigint").alias("n"), mean.alias("mean"), cov.alias("cov"))
 
 
 def _decompose(upper, dims: int, n: int) -> tuple[list[float], list[list[float]]]:

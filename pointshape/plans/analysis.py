@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pointshape.functions.vectors import AXES
 from pointshape.operators import assign, measure, pca, shape, silhouette
 from pointshape.plans import inputs
-from pointshape.session import run_dir
+from pointshape.session import run_dir, stage
 from pointshape.sources import tables
 
 D = len(AXES)
@@ -206,3 +206,50 @@ def shape_report(spark: SparkSession, folder: str) -> DataFrame:
     geometry = shape.cluster_geometry(inputs.labelled(spark, folder), D)
     return shape.shape_report(geometry, _current_centres(spark, folder))
 
+
+
+def _curated_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Curated points (before the exclusion rule) scored against the current model."""
+    return assign.score_points(inputs.curated(spark, folder).select("point_id", "set_id", *AXES), _models(spark, folder))
+
+
+def find_outliers(spark: SparkSession, folder: str, factor: float = 3.0) -> DataFrame:
+    """Points beyond ``factor`` times their cluster's exact median distance."""
+    from pointshape.operators import outliers
+
+    scores = stage(_curated_scores(spark, folder), f"{run_dir(spark, 'find_outliers')}/scores")
+    return outliers.find_outliers(scores, factor).select(
+        "point_id", "set_id", "cluster", "distance", "ratio"
+    )
+
+
+def find_outliers_approx(spark: SparkSession, folder: str, factor: float = 3.0) -> DataFrame:
+    """Points beyond ``factor`` times their cluster's sketched median distance."""
+    from pointshape.operators import outliers
+
+    return outliers.find_outliers_approx(_curated_scores(spark, folder), factor).select(
+        "point_id", "set_id", "cluster", "distance"
+    )
+
+
+def outlier_rule_check(spark: SparkSession, folder: str, factor: float = 3.0) -> DataFrame:
+    """Per set with a rule and a model: curated points, rule exclusions, distance flags and both."""
+    from pointshape.operators import outliers
+    from pointshape.operators.curate import excluded_by_rule
+
+    sets = tables.point_sets(spark, folder)
+    rules = F.broadcast(
+        sets.where(F.col("exclude_axis").isNotNull()).select("set_id", "exclude_axis", "exclude_values")
+    )
+    scores = stage(_curated_scores(spark, folder), f"{run_dir(spark, 'outlier_rule_check')}/scores")
+    flagged = outliers.find_outliers(scores, factor).select("point_id", F.lit(True).alias("flagged"))
+    cur = inputs.curated(spark, folder).join(rules, "set_id")
+    cur = cur.join(scores.select("point_id"), "point_id", "left_semi")
+    marked = cur.withColumn("excluded", excluded_by_rule()).join(flagged, "point_id", "left")
+    f = F.coalesce(F.col("flagged"), F.lit(False))
+    return marked.groupBy("set_id").agg(
+        F.count(F.lit(1)).alias("point_count"),
+        F.count_if(F.col("excluded")).alias("excluded"),
+        F.count_if(f).alias("flagged"),
+        F.count_if(F.col("excluded") & f).alias("in_both"),
+    )
