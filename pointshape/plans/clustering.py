@@ -216,3 +216,22 @@ def publish(spark: SparkSession, clean: DataFrame, model_path: str, work: str, s
     )
     new.select(*models.columns).write.mode("append").parquet(model_path)
     return spark.read.parquet(model_path)
+
+
+def mean_centres(labelled: DataFrame, dims: int = D, keys: Sequence[str] = ("set_id", "cluster")) -> DataFrame:
+    """Each cluster's mean as its centre: (keys..., center)."""
+    x = [F.get(F.col("point"), j) for j in range(dims)]
+    return labelled.groupBy(*keys).agg(F.array(*[F.avg(v) for v in x]).alias("center"))
+
+
+def report_labelled(labelled: DataFrame, dims: int = D) -> DataFrame:
+    """Name and measure every cluster of an already labelled table (set_id, cluster, point),
+    with each cluster's mean as its centre."""
+    geometry = shape.cluster_geometry(labelled, dims)
+    return shape.shape_report(geometry, mean_centres(labelled, dims))
+
+
+def sweep_first_curve(points: DataFrame, ks: Sequence[int] = SWEEP_KS, dims: int = D) -> DataFrame:
+    """Deterministic sweep of (set_id, point_id, point) rows: curve with ``best`` marked."""
+    _, _, curve = sweep(points, ks, "first", dims=dims)
+    return with_best(curve.select("set_id", "k", "silhouette"))
