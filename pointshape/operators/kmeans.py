@@ -23,9 +23,12 @@ how the points are partitioned.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+import sys
+from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,6 +36,9 @@ from pyspark.sql import types as T
 from pointshape.functions.joins import BROADCAST_ROW_LIMIT
 from pointshape.functions.vectors import nearest
 
+# The Lloyd step runs in Python workers; ship this module's code with the task.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 Key = tuple[int, int]
 Centres = dict[Key, list[list[float]]]
 
@@ -87,12 +93,54 @@ def label_all(points: DataFrame, table: DataFrame, dims: int | None = None) -> D
     )
 
 
-def _cluster_means(labelled: DataFrame, dims: int) -> dict[tuple[int, int, int], tuple[int, list[float]]]:
-    agg = labelled.groupBy("set_id", "k", "cluster").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.array(*[F.avg(F.get(F.col("point"), j)) for j in range(dims)]).alias("mean"),
+def _partial_sums(models: dict[int, list[tuple[int, np.ndarray]]], dims: int):
+    """Per Arrow batch: label each point for every model of its set and sum per cluster.
+
+    Emits one row per (set, k, cluster) present in the batch with its count and
+    coordinate sums, so the shuffle carries tasks x clusters rows, not points.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            sets = batch.column("set_id").to_numpy(zero_copy_only=False)
+            pts = batch.column("point").flatten().to_numpy(zero_copy_only=False).reshape(-1, dims)
+            out_s, out_k, out_c, out_n, out_sum = [], [], [], [], []
+            for s in np.unique(sets):
+                x = pts[sets == s]
+                for k, centres in models.get(int(s), []):
+                    d2 = np.zeros((len(x), len(centres)))
+                    for j in range(dims):
+                        diff = x[:, j, None] - centres[None, :, j]
+                        d2 += diff * diff
+                    lab = d2.argmin(axis=1)
+                    counts = np.bincount(lab, minlength=len(centres))
+                    sums = np.zeros((len(centres), dims))
+                    np.add.at(sums, lab, x)
+                    for c in np.nonzero(counts)[0]:
+                        out_s.append(int(s)); out_k.append(int(k)); out_c.append(int(c))
+                        out_n.append(int(counts[c])); out_sum.append(sums[c].tolist())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(out_s, pa.int64()), pa.array(out_k, pa.int32()), pa.array(out_c, pa.int32()),
+                 pa.array(out_n, pa.int64()), pa.array(out_sum, pa.list_(pa.float64()))],
+                names=["set_id", "k", "cluster", "n", "s"],
+            )
+
+    return run
+
+
+def _cluster_means(points: DataFrame, centres: Centres, dims: int) -> dict[tuple[int, int, int], tuple[int, list[float]]]:
+    """Count and mean of every cluster of every model, from per-task partial sums."""
+    models: dict[int, list[tuple[int, np.ndarray]]] = {}
+    for (s, k), cs in centres.items():
+        models.setdefault(s, []).append((k, np.asarray(cs, dtype=float)))
+    schema = "set_id long, k int, cluster int, n long, s array<double>"
+    parts = points.select("set_id", "point").mapInArrow(_partial_sums(models, dims), schema)
+    agg = parts.groupBy("set_id", "k", "cluster").agg(
+        F.sum("n").alias("n"), F.array(*[F.sum(F.get(F.col("s"), j)) for j in range(dims)]).alias("s")
     )
-    return {(r.set_id, r.k, r.cluster): (r.n, list(r.mean)) for r in agg.collect()}
+    return {(r.set_id, r.k, r.cluster): (r.n, [v / r.n for v in r.s]) for r in agg.collect()}
 
 
 def lloyd(
@@ -112,8 +160,7 @@ def lloyd(
     for _ in range(max_iter):
         if not active:
             break
-        table = centre_table(spark, {key: centres[key] for key in active})
-        means = _cluster_means(label_all(points, table, dims), dims)
+        means = _cluster_means(points, {key: centres[key] for key in active}, dims)
         for key in list(active):
             set_id, k = key
             moved = 0.0
@@ -299,3 +346,116 @@ def centres_frame(spark: SparkSession, centres: Centres) -> DataFrame:
     """The fitted centres as rows (set_id, k, cluster, center)."""
     rows = [(s, k, i, [float(v) for v in c]) for (s, k), cs in sorted(centres.items()) for i, c in enumerate(cs)]
     return spark.createDataFrame(rows, "set_id long, k int, cluster int, center array<double>")
+
+
+def _labels_for(x: np.ndarray, centres: np.ndarray, dims: int) -> np.ndarray:
+    d2 = np.zeros((len(x), len(centres)))
+    for j in range(dims):
+        diff = x[:, j, None] - centres[None, :, j]
+        d2 += diff * diff
+    return d2.argmin(axis=1)
+
+
+def _moment_sums(models: dict[int, list[tuple[int, np.ndarray]]], dims: int):
+    """Per batch and cluster: count, and sums of (x - c) and (x - c)^2 around the centre c."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            sets = batch.column("set_id").to_numpy(zero_copy_only=False)
+            pts = batch.column("point").flatten().to_numpy(zero_copy_only=False).reshape(-1, dims)
+            rows = {"set_id": [], "k": [], "cluster": [], "n": [], "s1": [], "s2": []}
+            for s in np.unique(sets):
+                x = pts[sets == s]
+                for k, centres in models.get(int(s), []):
+                    lab = _labels_for(x, centres, dims)
+                    for c in np.unique(lab):
+                        dev = x[lab == c] - centres[c]
+                        rows["set_id"].append(int(s)); rows["k"].append(int(k)); rows["cluster"].append(int(c))
+                        rows["n"].append(len(dev)); rows["s1"].append(dev.sum(axis=0).tolist())
+                        rows["s2"].append((dev * dev).sum(axis=0).tolist())
+            yield pa.RecordBatch.from_pydict(rows, schema=pa.schema(
+                [("set_id", pa.int64()), ("k", pa.int32()), ("cluster", pa.int32()), ("n", pa.int64()),
+                 ("s1", pa.list_(pa.float64())), ("s2", pa.list_(pa.float64()))]))
+
+    return run
+
+
+def _silhouette_sums(models, stats, dims: int):
+    """Per batch and model: the sum and count of point silhouettes (squared Euclidean)."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            sets = batch.column("set_id").to_numpy(zero_copy_only=False)
+            pts = batch.column("point").flatten().to_numpy(zero_copy_only=False).reshape(-1, dims)
+            out = {"set_id": [], "k": [], "total": [], "scored": []}
+            for s in np.unique(sets):
+                x = pts[sets == s]
+                for k, centres in models.get(int(s), []):
+                    lab = _labels_for(x, centres, dims)
+                    n, mean, vsum = stats[(int(s), int(k))]
+                    live = n > 0
+                    d = np.zeros((len(x), len(n)))
+                    for j in range(dims):
+                        diff = x[:, j, None] - mean[None, :, j]
+                        d += diff * diff
+                    d += vsum[None, :]
+                    n_own = n[lab]
+                    own = d[np.arange(len(x)), lab]
+                    with np.errstate(divide="ignore", invalid="ignore"):
+                        a = np.where(n_own > 1, own * n_own / np.maximum(n_own - 1, 1), np.nan)
+                    other = np.where(live[None, :], d, np.inf)
+                    other[np.arange(len(x)), lab] = np.inf
+                    b = other.min(axis=1)
+                    if live.sum() < 2:
+                        continue
+                    with np.errstate(divide="ignore", invalid="ignore"):
+                        sil = np.where(n_own == 1, 0.0, np.where((a == 0) & (b == 0), 0.0, (b - a) / np.maximum(a, b)))
+                    out["set_id"].append(int(s)); out["k"].append(int(k))
+                    out["total"].append(float(sil.sum())); out["scored"].append(len(sil))
+            yield pa.RecordBatch.from_pydict(out, schema=pa.schema(
+                [("set_id", pa.int64()), ("k", pa.int32()), ("total", pa.float64()), ("scored", pa.int64())]))
+
+    return run
+
+
+def score_models(points: DataFrame, centres: Centres, dims: int) -> DataFrame:
+    """Silhouette (squared Euclidean) and non-empty cluster count of every fitted model.
+
+    Two passes over the points, both as per-task NumPy over Arrow batches: the first sums
+    each cluster's moments around its centre (giving means and variances), the second
+    uses the closed form of the mean squared distance to a cluster to score every point
+    and sums the scores per model.  Only per-cluster and per-model rows are shuffled.
+    """
+    spark = points.sparkSession
+    models: dict[int, list[tuple[int, np.ndarray]]] = {}
+    for (s, k), cs in centres.items():
+        models.setdefault(s, []).append((k, np.asarray(cs, dtype=float)))
+    schema = "set_id long, k int, cluster int, n long, s1 array<double>, s2 array<double>"
+    parts = points.select("set_id", "point").mapInArrow(_moment_sums(models, dims), schema)
+    agg = parts.groupBy("set_id", "k", "cluster").agg(
+        F.sum("n").alias("n"),
+        F.array(*[F.sum(F.get(F.col("s1"), j)) for j in range(dims)]).alias("s1"),
+        F.array(*[F.sum(F.get(F.col("s2"), j)) for j in range(dims)]).alias("s2"),
+    ).collect()
+    stats: dict[Key, tuple] = {}
+    for key, cs in centres.items():
+        stats[key] = (np.zeros(len(cs)), np.asarray(cs, dtype=float).copy(), np.zeros(len(cs)))
+    for r in agg:
+        n_arr, mean, vsum = stats[(r.set_id, r.k)]
+        n = float(r.n)
+        s1, s2 = np.asarray(r.s1), np.asarray(r.s2)
+        n_arr[r.cluster] = n
+        mean[r.cluster] = mean[r.cluster] + s1 / n
+        vsum[r.cluster] = float(np.sum(s2 / n - (s1 / n) ** 2))
+    sums = points.select("set_id", "point").mapInArrow(
+        _silhouette_sums(models, stats, dims), "set_id long, k int, total double, scored long"
+    ).groupBy("set_id", "k").agg(F.sum("total").alias("total"), F.sum("scored").alias("scored")).collect()
+    scored = {(r.set_id, r.k): r.total / r.scored for r in sums if r.scored}
+    rows = [
+        (s, k, scored.get((s, k)), int((stats[(s, k)][0] > 0).sum())) for (s, k) in sorted(centres)
+    ]
+    return spark.createDataFrame(rows, "set_id long, k int, silhouette double, clusters int")

@@ -49,7 +49,7 @@ def sweep(
     kept = {key: cs for key, cs in centres.items() if key not in fewer and cs}
     table = kmeans.centre_table(points.sparkSession, kept)
     labelled = kmeans.label_all(points, table, dims)
-    curve = silhouette.silhouette_score(labelled, dims, groups=("set_id", "k"))
+    curve = kmeans.score_models(points, kept, dims)
     return kept, labelled, curve
 
 
