@@ -57,25 +57,41 @@ def covariance(df: DataFrame, dims: int, keys: Sequence[str] = KEYS, col: str =
 
 
 def _comoment_batches(key_names: list[str], dims: int):
-    upper = np.triu_indices(dims)
-
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             if pdf.empty:
                 continue
             out = []
             for key, part in pdf.groupby(key_names, dropna=False, sort=False):
-                x = np.stack(part["_x"].to_numpy()) - np.asarray(part["_shift"].iloc[0], dtype=float)
+                x = np.stack(part["_x"].to_numpy())
+                width = x.shape[1]
+                x = x - np.asarray(part["_shift"].iloc[0], dtype=float)[:width]
                 row = dict(zip(key_names, key if isinstance(key, tuple) else (key,)))
                 row["n"] = len(x)
                 row["s"] = x.sum(axis=0).tolist()
-                row["m"] = (x.T @ x)[upper].tolist()
+                row["m"] = (x.T @ x)[np.triu_indices(width)].tolist()
                 out.append(row)
             yield pd.DataFrame(out, columns=key_names + ["n", "s", "m"])
 
     return run
 
 
+def _finish_moments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Mean and upper-triangle sample covariance from merged co-moments (one row per group)."""
+    for pdf in batches:
+        means, covs = [], []
+        for n, shift, s, m in zip(pdf["n"], pdf["_shift"], pdf["s"], pdf["m"]):
+            s = np.asarray(s, dtype=float)
+            width = len(s)
+            upper = np.triu_indices(width)
+            means.append((np.asarray(shift, dtype=float)[:width] + s / n).tolist())
+            if n > 1:
+                covs.append(((np.asarray(m, dtype=float) - np.outer(s, s)[upper] / n) / (n - 1)).tolist())
+            else:
+                covs.append([None] * len(m))
+        yield pd.DataFrame({"_g": pdf["_g"], "n": pdf["n"], "mean": means, "cov": covs})
+
+
 def _wide_covariance(df: DataFrame, dims: int, keys: Sequence[str], col: str) -> DataFrame:
     """Covariance of wide vectors from per-partition co-moments.
 
@@ -99,19 +115,12 @@ def _wide_covariance(df: DataFrame, dims: int, keys: Sequence[str], col: str) ->
     s_arr = s_cells.groupBy("_g").agg(F.array_sort(F.collect_list(F.struct("i", "v"))).alias("s"))
     m_arr = m_cells.groupBy("_g").agg(F.array_sort(F.collect_list(F.struct("c", "v"))).alias("m"))
     merged = small_table(totals.join(s_arr, "_g").join(m_arr, "_g").join(means, "_g"))
-    ii = F.array(*[F.lit(i) for i, _ in _pairs(dims)])
-    jj = F.array(*[F.lit(j) for _, j in _pairs(dims)])
-    s_val = F.transform(F.col("s"), lambda e: e["v"])
-    m_val = F.transform(F.col("m"), lambda e: e["v"])
-    n = F.col("n")
-    cov = F.transform(
-        m_val,
-        lambda v, c: F.when(
-            n > 1, (v - F.get(s_val, F.get(ii, c)) * F.get(s_val, F.get(jj, c)) / n) / (n - 1)
-        ),
+    flat = merged.select(
+        "_g", "n", "_shift", F.transform("s", lambda e: e["v"]).alias("s"), F.transform("m", lambda e: e["v"]).alias("m")
     )
-    mean = F.zip_with(F.col("_shift"), s_val, lambda m, s: m + s / n)
-    return merged.select(*keys, n.cast("bigint").alias("n"), mean.alias("mean"), cov.alias("cov"))
+    done = flat.mapInPandas(_finish_moments, "_g string, n long, mean array<double>, cov array<double>")
+    return done.join(means.select("_g", *keys), "_g").select(*keys, "n", "mean", "cov")
+
 
 
 def _decompose(upper, dims: int, n: int) -> tuple[list[float], list[list[float]]]:

@@ -43,43 +43,30 @@ def select_axes(spark: SparkSession, folder: str, axes: Sequence[int] = (1, 4, 5
     return _clean_vectors(spark, folder).select("vector_id", "set_id", *cols)
 
 
-def _labelled_by_width(spark: SparkSession, folder: str, out: str) -> tuple[DataFrame, list[int]]:
-    clean = _clean_vectors(spark, folder).select("vector_id", "set_id", "n_dims", F.col("coords").alias("point"))
+MAX_WIDTH = 64
+
+
+def _labelled(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    clean = _clean_vectors(spark, folder).select("vector_id", "set_id", F.col("coords").alias("point"))
     models = assign.current_models(tables.centroid_models(spark, folder))
     labelled = assign.label_points(clean, models).drop("d2", "model_id")
-    staged = stage(labelled, f"{out}/labelled", partition_by=["n_dims"])
-    widths = sorted(r.n_dims for r in staged.select("n_dims").distinct().collect())
-    return staged, widths
+    return stage(labelled, f"{out}/labelled", spread=True)
+
 
+def vector_pca(spark: SparkSession, folder: str, max_width: int = MAX_WIDTH) -> DataFrame:
+    """Variance shares and intrinsic dimension per cluster, for sets of any width.
 
-def vector_pca(spark: SparkSession, folder: str) -> DataFrame:
-    """Variance shares and intrinsic dimension per cluster, for sets of any width."""
-    labelled, widths = _labelled_by_width(spark, folder, run_dir(spark, "vector_pca"))
-    parts = [
-        pca.describe(pca.pca_fit(labelled.where(F.col("n_dims") == d), d)).select(
-            "set_id", "cluster", "n", "shares", "dimension"
-        )
-        for d in widths
-    ]
-    return _union(parts)
+    All widths are analysed together: each cluster's moments have its set's width.
+    """
+    labelled = _labelled(spark, folder, run_dir(spark, "vector_pca"))
+    return pca.describe(pca.pca_fit(labelled, max_width)).select("set_id", "cluster", "n", "shares", "dimension")
 
 
-def vector_structure_report(spark: SparkSession, folder: str) -> DataFrame:
+def vector_structure_report(spark: SparkSession, folder: str, max_width: int = MAX_WIDTH) -> DataFrame:
     """Every cluster of every set of any width named and measured by its published model."""
-    labelled, widths = _labelled_by_width(spark, folder, run_dir(spark, "vector_structure_report"))
+    labelled = _labelled(spark, folder, run_dir(spark, "vector_structure_report"))
     centres = assign.current_models(tables.centroid_models(spark, folder)).select("set_id", "cluster", "center")
-    parts = []
-    for d in widths:
-        geometry = shape.cluster_geometry(labelled.where(F.col("n_dims") == d), d)
-        parts.append(shape.shape_report(geometry, centres))
-    return _union(parts)
-
-
-def _union(parts: list[DataFrame]) -> DataFrame:
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return shape.shape_report(shape.cluster_geometry(labelled, max_width), centres)
 
 
 def embedding_label_pca(spark: SparkSession, folder: str, width: int = 64) -> DataFrame:

@@ -160,20 +160,26 @@ def _count_moves(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterat
 
     A version that is excluded by its set's rule counts in no cluster (cluster -1).
     """
-    rows = pd.concat(list(pdfs))
-    newest = rows.sort_values("loaded_at").iloc[-1]
-    old = state.get if state.exists else None
-    if old is not None and pd.Timestamp(old[0]) >= pd.Timestamp(newest["loaded_at"]):
-        return
-    out = []
+    newest = None
+    for pdf in pdfs:
+        i = int(pdf["loaded_at"].to_numpy().argmax())
+        row = (pdf["loaded_at"].iat[i], int(pdf["set_id"].iat[i]), -1 if pdf["excluded"].iat[i] else int(pdf["cluster"].iat[i]))
+        if newest is None or row[0] > newest[0]:
+            newest = row
+    if state.exists:
+        old = state.get
+        if pd.Timestamp(old[0]) >= pd.Timestamp(newest[0]):
+            return
+    else:
+        old = None
+    sets, clusters, deltas = [], [], []
     if old is not None and old[2] >= 0:
-        out.append((old[1], old[2], -1))
-    cluster = -1 if bool(newest["excluded"]) else int(newest["cluster"])
-    if cluster >= 0:
-        out.append((int(newest["set_id"]), cluster, 1))
-    state.update((newest["loaded_at"], int(newest["set_id"]), cluster))
-    if out:
-        yield pd.DataFrame(out, columns=["set_id", "cluster", "delta"])
+        sets.append(old[1]); clusters.append(old[2]); deltas.append(-1)
+    if newest[2] >= 0:
+        sets.append(newest[1]); clusters.append(newest[2]); deltas.append(1)
+    state.update(newest)
+    if deltas:
+        yield pd.DataFrame({"set_id": sets, "cluster": clusters, "delta": deltas})
 
 
 def cluster_count_stream(spark: SparkSession, source: str, point_sets: DataFrame, models: DataFrame, like: DataFrame,
