@@ -123,6 +123,13 @@ def _wide_covariance(df: DataFrame, dims: int, keys: Sequence[str], col: str) ->
 
 
 
+def covariance_cells(cov: DataFrame, dims: int, keys: Sequence[str] = KEYS) -> DataFrame:
+    """The covariance table as one row per (group, i, j) with i <= j."""
+    index = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j")) for i, j in _pairs(dims)])
+    cells = F.arrays_zip(index.alias("ij"), F.col("cov").alias("covariance"))
+    return cov.select(*keys, "n", F.inline(cells)).select(*keys, "ij.i", "ij.j", "n", "covariance")
+
+
 def _decompose(upper, dims: int, n: int) -> tuple[list[float], list[list[float]]]:
     if n is None or n < 2 or upper is None or any(v is None for v in upper):
         return [0.0] * dims, np.eye(dims).tolist()

@@ -206,3 +206,16 @@ def test_thinning_is_repeatable_and_close_to_fraction(spark):
     a = sorted(r.point_id for r in thin(df, 0.1).collect())
     b = sorted(r.point_id for r in thin(df.repartition(7), 0.1).collect())
     assert a == b and abs(len(a) - 2000) < 4 * math.sqrt(0.09 * 20000) + 1
+
+
+def test_covariance_cells_match_numpy_and_ignore_translation(spark):
+    rng = np.random.default_rng(9)
+    x = rng.normal(size=(25, 6))
+    rows = [(i, 1, 0, x[i].tolist()) for i in range(25)] + [(100 + i, 1, 1, (x[i] + 500).tolist()) for i in range(25)]
+    df = spark.createDataFrame(rows, "point_id long, set_id long, cluster int, point array<double>")
+    cells = pca.covariance_cells(pca.covariance(df, 6), 6).collect()
+    expected = np.cov(x.T)
+    assert len(cells) == 2 * 21
+    for r in cells:
+        assert r.i <= r.j and r.n == 25
+        assert r.covariance == pytest.approx(expected[r.i, r.j], rel=1e-9, abs=1e-12)
