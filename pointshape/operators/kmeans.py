@@ -17,7 +17,8 @@ Two starts are offered:
   with k distinct candidates.
 
 Random draws come from a hash of (seed, k, round, point_id), so a fit does not depend on
-how the points are partitioned.
+how the points are partitioned.  Every pass over the points runs as NumPy over Arrow
+batches inside the tasks and returns per-model or per-cluster rows only.
 """
 
 from __future__ import annotations
@@ -60,11 +61,6 @@ MODEL_SCHEMA = T.StructType(
 )
 
 
-def _uniform(*cols) -> F.Column:
-    """A uniform draw in [0, 1) from a 64-bit hash of the given columns."""
-    return F.shiftrightunsigned(F.xxhash64(*cols), 11) / F.lit(float(2**53))
-
-
 def centre_table(spark: SparkSession, centres: Centres) -> DataFrame:
     """Broadcast table of the given centres: one row per set with an array of models."""
     by_set: dict[int, list] = {}
@@ -207,15 +203,6 @@ def first_start(points: DataFrame, plan: dict[int, list[int]] | Sequence[int], o
     }
 
 
-def _expand(points: DataFrame, plan: dict[int, list[int]] | Sequence[int]) -> DataFrame:
-    """One row per (point, k) for the ks planned for the point's set."""
-    if not isinstance(plan, dict):
-        return points.withColumn("k", F.explode(F.array(*[F.lit(k) for k in plan])))
-    rows = [(s, sorted(ks)) for s, ks in plan.items()]
-    table = F.broadcast(points.sparkSession.createDataFrame(rows, "set_id long, ks array<int>"))
-    return points.join(table, "set_id").withColumn("k", F.explode("ks")).drop("ks")
-
-
 def _weighted_kmeanspp(cands: np.ndarray, weights: np.ndarray, k: int, rng: np.random.Generator, iters: int = 30) -> np.ndarray:
     """k-means++ over weighted candidates, then weighted Lloyd steps among them."""
     n = len(cands)
@@ -246,6 +233,86 @@ def _weighted_kmeanspp(cands: np.ndarray, weights: np.ndarray, k: int, rng: np.r
     return centres
 
 
+_MASK = np.uint64(0xFFFFFFFFFFFFFFFF)
+
+
+def _mix(z: np.ndarray) -> np.ndarray:
+    """SplitMix64 finaliser: a well-spread 64-bit hash of each value."""
+    with np.errstate(over="ignore"):
+        z = z + np.uint64(0x9E3779B97F4A7C15)
+        z = (z ^ (z >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+        z = (z ^ (z >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+        return z ^ (z >> np.uint64(31))
+
+
+def draws(point_ids: np.ndarray, seed: int, k: int, rnd: int) -> np.ndarray:
+    """Uniform draws in [0, 1) fixed by (seed, k, round, point_id), whatever the partitioning."""
+    salt = _mix(np.array([seed * 1_000_003 + k * 101 + rnd], dtype=np.uint64))[0]
+    h = _mix(point_ids.astype(np.uint64) ^ salt)
+    return (h >> np.uint64(11)).astype(np.float64) / float(2**53)
+
+
+def _nearest_d2(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    d2 = np.zeros((len(x), len(centres)))
+    for j in range(x.shape[1]):
+        diff = x[:, j, None] - centres[None, :, j]
+        d2 += diff * diff
+    return d2.min(axis=1)
+
+
+def _candidate_pass(models, dims: int, seed: int, rnd: int, phis: dict | None):
+    """Per batch and model: the lowest draw (round 0), or the cost, farthest point and
+    (given each model's total cost) the points sampled in proportion to squared distance."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            sets = batch.column("set_id").to_numpy(zero_copy_only=False)
+            ids = batch.column("point_id").to_numpy(zero_copy_only=False)
+            pts = batch.column("point").flatten().to_numpy(zero_copy_only=False).reshape(-1, dims)
+            out = {"set_id": [], "k": [], "kind": [], "score": [], "point": []}
+
+            def emit(s, k, kind, score, point):
+                out["set_id"].append(int(s)); out["k"].append(int(k)); out["kind"].append(kind)
+                out["score"].append(float(score)); out["point"].append(point.tolist())
+
+            for s in np.unique(sets):
+                m = sets == s
+                x, pid = pts[m], ids[m]
+                for k, centres in models.get(int(s), []):
+                    if centres is None:
+                        u = draws(pid, seed, k, 0)
+                        i = int(u.argmin())
+                        emit(s, k, "first", u[i], x[i])
+                        continue
+                    d2 = _nearest_d2(x, centres)
+                    i = int(d2.argmax())
+                    emit(s, k, "cost", d2.sum(), x[i])
+                    emit(s, k, "far", d2[i], x[i])
+                    phi = (phis or {}).get((int(s), int(k)))
+                    if phi:
+                        u = draws(pid, seed, k, rnd)
+                        for j in np.nonzero(u * phi < 2.0 * k * d2)[0]:
+                            emit(s, k, "sample", 0.0, x[j])
+            yield pa.RecordBatch.from_pydict(out, schema=pa.schema(
+                [("set_id", pa.int64()), ("k", pa.int32()), ("kind", pa.string()), ("score", pa.float64()),
+                 ("point", pa.list_(pa.float64()))]))
+
+    return run
+
+
+def _run_candidates(points: DataFrame, models, dims: int, seed: int, rnd: int, phis=None):
+    schema = "set_id long, k int, kind string, score double, point array<double>"
+    parts = points.select("set_id", "point_id", "point").mapInArrow(_candidate_pass(models, dims, seed, rnd, phis), schema)
+    summary = parts.where(F.col("kind") != "sample").groupBy("set_id", "k", "kind").agg(
+        F.sum("score").alias("total"), F.max("score").alias("top"),
+        F.min_by("point", "score").alias("low_point"), F.max_by("point", "score").alias("top_point"),
+    )
+    sampled = parts.where(F.col("kind") == "sample").select("set_id", "k", "point")
+    return summary, sampled
+
+
 def parallel_start(
     points: DataFrame, plan: dict[int, list[int]] | Sequence[int], dims: int, seed: int = 42, rounds: int = 2
 ) -> tuple[Centres, set[Key]]:
@@ -254,64 +321,56 @@ def parallel_start(
     Returns the starts and the model keys whose set has fewer than k distinct points (their
     start holds every distinct point, fewer than k).
     """
-    spark = points.sparkSession
-    expanded = _expand(points, plan)
-    first = expanded.groupBy("set_id", "k").agg(
-        F.min_by(F.col("point"), _uniform(F.lit(seed), F.col("k"), F.lit(0), F.col("point_id"))).alias("p")
-    )
-    cands: dict[Key, list[tuple[float, ...]]] = {(r.set_id, r.k): [tuple(r.p)] for r in first.collect()}
+    if isinstance(plan, dict):
+        keys_by_set = {s: sorted(ks) for s, ks in plan.items()}
+    else:
+        keys_by_set = {r.set_id: sorted(plan) for r in points.select("set_id").distinct().collect()}
+    firsts = {s: [(k, None) for k in ks] for s, ks in keys_by_set.items()}
+    summary, _ = _run_candidates(points, firsts, dims, seed, 0)
+    cands: dict[Key, list[tuple[float, ...]]] = {
+        (r.set_id, r.k): [tuple(r.low_point)] for r in summary.collect()
+    }
     exhausted: set[Key] = set()
-
-    def cost_pass():
-        table = centre_table(spark, {key: [list(c) for c in cs] for key, cs in cands.items() if key not in exhausted})
-        lab = label_all(points, table, dims)
-        stats = lab.groupBy("set_id", "k").agg(
-            F.sum("d2").alias("phi"), F.max_by(F.col("point"), F.col("d2")).alias("far"), F.max("d2").alias("dmax")
-        )
-        return lab, {(r.set_id, r.k): (r.phi, tuple(r.far), r.dmax) for r in stats.collect()}
-
     r = 0
     while True:
         r += 1
-        lab, stats = cost_pass()
+        active = {key: cs for key, cs in cands.items() if key not in exhausted}
+        models = {}
+        for (s, k), cs in active.items():
+            models.setdefault(s, []).append((k, np.asarray(cs, dtype=float)))
+        summary, _ = _run_candidates(points, models, dims, seed, r)
+        stats = {}
+        for row in summary.collect():
+            stats.setdefault((row.set_id, row.k), {})[row.kind] = row
         if r <= rounds:
-            phi_rows = [(s, k, float(v[0])) for (s, k), v in stats.items() if v[0] > 0]
-            if phi_rows:
-                phi = F.broadcast(spark.createDataFrame(phi_rows, "set_id long, k int, phi double"))
-                draw = _uniform(F.lit(seed), F.col("k"), F.lit(r), F.col("point_id"))
-                picked = (
-                    lab.join(phi, ["set_id", "k"])
-                    .where(draw * F.col("phi") < 2.0 * F.col("k") * F.col("d2"))
-                    .select("set_id", "k", "point")
-                )
-                for row in picked.collect():
+            phis = {key: st["cost"].total for key, st in stats.items() if st["cost"].total > 0}
+            if phis:
+                _, sampled = _run_candidates(points, models, dims, seed, r, phis)
+                for row in sampled.collect():
                     cands[(row.set_id, row.k)].append(tuple(row.point))
-        for key, (phi_v, far, dmax) in stats.items():
-            if dmax is None or dmax <= 0:
+        for key, st in stats.items():
+            if st["far"].top <= 0:
                 exhausted.add(key)
             else:
-                cands[key].append(far)
+                cands[key].append(tuple(st["far"].top_point))
         for key in cands:
             cands[key] = list(dict.fromkeys(cands[key]))
         short = [key for key in cands if key not in exhausted and len(cands[key]) < key[1]]
         if r >= rounds and not short:
             break
-    table = centre_table(spark, {key: [list(c) for c in cs] for key, cs in cands.items()})
-    weights = label_all(points, table, dims).groupBy("set_id", "k", "cluster").count().collect()
-    wmap = {(row.set_id, row.k, row.cluster): row["count"] for row in weights}
+    weights = _cluster_means(points, {key: [list(c) for c in cs] for key, cs in cands.items()}, dims)
     starts: Centres = {}
     fewer: set[Key] = set()
     for key, cs in sorted(cands.items()):
         k = key[1]
-        arr = np.array(cs, dtype=float)
-        w = np.array([wmap.get((key[0], k, i), 0) for i in range(len(cs))], dtype=float)
         if len(cs) <= k:
             starts[key] = [list(c) for c in cs]
             if len(cs) < k:
                 fewer.add(key)
             continue
+        w = np.array([weights.get((key[0], k, i), (0, None))[0] for i in range(len(cs))], dtype=float)
         rng = np.random.default_rng([seed, key[0], k])
-        starts[key] = _weighted_kmeanspp(arr, w, k, rng).tolist()
+        starts[key] = _weighted_kmeanspp(np.array(cs, dtype=float), w, k, rng).tolist()
     return starts, fewer
 
 

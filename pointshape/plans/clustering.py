@@ -157,15 +157,27 @@ def structure(
     """
     if set_ids is not None:
         clean = clean.where(F.col("set_id").isin(list(set_ids)))
-    pts = staged_points(clean, out)
-    centres, labelled, curve = sweep(pts, ks, init, seed)
+    return structure_points(staged_points(clean, out), out, init=init, seed=seed, ks=ks)
+
+
+def structure_points(
+    pts: DataFrame,
+    out: str,
+    init: str = "parallel",
+    seed: int = 42,
+    ks: Sequence[int] = SWEEP_KS,
+    dims: int = D,
+) -> DataFrame:
+    """The analysis of staged (set_id, point_id, point) rows, writing below ``out``."""
+    spark = pts.sparkSession
+    centres, labelled, curve = sweep(pts, ks, init, seed, dims=dims)
     curve = stage(curve, f"{out}/curve")
     chosen = pick_best(curve)
     chosen.write.mode("overwrite").parquet(f"{out}/chosen_k")
     members = stage(_winning(labelled, curve).select("set_id", "point_id", "cluster", "point"), f"{out}/members")
     best = chosen.select("set_id", "k")
     fitted = _centres_rows(spark, centres).join(F.broadcast(best), ["set_id", "k"]).select("set_id", "cluster", "center")
-    geometry = shape.cluster_geometry(members, D)
+    geometry = shape.cluster_geometry(members, dims)
     report = shape.shape_report(geometry, fitted)
     report.write.mode("overwrite").parquet(f"{out}/report")
     return spark.read.parquet(f"{out}/report")
