@@ -60,7 +60,7 @@ def parse_points(lines: DataFrame, names: Sequence[str], sep: str = ",") -> Data
 
 def export_points(df: DataFrame, path: str, format: str = "parquet", partition_by: Sequence[str] = ()) -> None:
     """Write all points for outside tools (``parquet``, ``csv`` without header, ...)."""
-    writer = df.write.mode("overwrite").format(format)
+    writer = df.write.mode("errorifexists").format(format)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if format == "csv":

@@ -36,7 +36,7 @@ def score_points(spark: SparkSession, folder: str) -> DataFrame:
     """Score clean points against the current model and write the scores by set."""
     out = run_dir(spark, "score_points")
     scores = assign.score_points(inputs.clean(spark, folder), _models(spark, folder))
-    scores.write.mode("overwrite").partitionBy("set_id").parquet(out)
+    scores.write.mode("errorifexists").partitionBy("set_id").parquet(out)
     back = spark.read.parquet(out)
     return back.select("point_id", F.col("set_id").cast("bigint").alias("set_id"), "model_id", "cluster", "distance")
 

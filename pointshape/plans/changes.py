@@ -19,6 +19,6 @@ def merge_point_changes(spark: SparkSession, folder: str) -> DataFrame:
     cands, quarantine = C.candidates(
         tables.points(spark, folder), tables.point_changes(spark, folder), tables.point_sets(spark, folder)
     )
-    quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")
-    C.winners(cands).write.mode("overwrite").parquet(f"{out}/merged")
+    quarantine.write.mode("errorifexists").parquet(f"{out}/quarantine")
+    C.winners(cands).write.mode("errorifexists").parquet(f"{out}/merged")
     return C.merged_points(spark.read.parquet(f"{out}/merged"))

@@ -137,8 +137,8 @@ def cluster_points(spark: SparkSession, folder: str, seed: int = 42) -> DataFram
     curve = curve.cache()
     best = pick_best(curve).select("set_id", "k")
     rows = _centres_rows(spark, centres).join(F.broadcast(best), ["set_id", "k"])
-    rows.select("set_id", "cluster", "center").write.mode("overwrite").parquet(f"{out}/centres")
-    _winning(labelled, curve).select("point_id", "set_id", "cluster").write.mode("overwrite").parquet(f"{out}/members")
+    rows.select("set_id", "cluster", "center").write.mode("errorifexists").parquet(f"{out}/centres")
+    _winning(labelled, curve).select("point_id", "set_id", "cluster").write.mode("errorifexists").parquet(f"{out}/members")
     curve.unpersist()
     return spark.read.parquet(f"{out}/members")
 
@@ -173,13 +173,13 @@ def structure_points(
     centres, labelled, curve = sweep(pts, ks, init, seed, dims=dims)
     curve = stage(curve, f"{out}/curve")
     chosen = pick_best(curve)
-    chosen.write.mode("overwrite").parquet(f"{out}/chosen_k")
+    chosen.write.mode("errorifexists").parquet(f"{out}/chosen_k")
     members = stage(_winning(labelled, curve).select("set_id", "point_id", "cluster", "point"), f"{out}/members")
     best = chosen.select("set_id", "k")
     fitted = _centres_rows(spark, centres).join(F.broadcast(best), ["set_id", "k"]).select("set_id", "cluster", "center")
     geometry = shape.cluster_geometry(members, dims)
     report = shape.shape_report(geometry, fitted)
-    report.write.mode("overwrite").parquet(f"{out}/report")
+    report.write.mode("errorifexists").parquet(f"{out}/report")
     return spark.read.parquet(f"{out}/report")
 
 
@@ -201,7 +201,7 @@ def publish_centroid_model(spark: SparkSession, folder: str, seed: int = 42, def
     """
     out = run_dir(spark, "publish_centroid_model")
     models = tables.centroid_models(spark, folder)
-    models.write.mode("overwrite").parquet(f"{out}/models")
+    models.write.mode("errorifexists").parquet(f"{out}/models")
     return publish(spark, inputs.clean(spark, folder), f"{out}/models", f"{out}/work", seed, default_k)
 
 

@@ -31,8 +31,8 @@ def ingest_point_lines(spark: SparkSession, folder: str) -> DataFrame:
     quarantine rejected lines with their reason.  Returns the accepted table read back."""
     out = run_dir(spark, "ingest_point_lines")
     checked = _checked(spark, folder).cache()
-    L.rejected_lines(checked).write.mode("overwrite").parquet(f"{out}/quarantine")
-    L.accepted_lines(checked).write.mode("overwrite").partitionBy("set_id").parquet(f"{out}/points")
+    L.rejected_lines(checked).write.mode("errorifexists").parquet(f"{out}/quarantine")
+    L.accepted_lines(checked).write.mode("errorifexists").partitionBy("set_id").parquet(f"{out}/points")
     checked.unpersist()
     back = spark.read.parquet(f"{out}/points")
     return back.select(F.col("set_id").cast("bigint").alias("set_id"), "path", "line_no", "coords")

@@ -22,8 +22,8 @@ def curate_point_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Write the clean vector table and the quarantine; return the clean table."""
     out = run_dir(spark, "curate_point_vectors")
     clean, quarantine = V.curate_point_vectors(tables.point_vectors(spark, folder), tables.point_sets(spark, folder))
-    quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")
-    clean.drop("n_dims").write.mode("overwrite").parquet(f"{out}/clean")
+    quarantine.write.mode("errorifexists").parquet(f"{out}/quarantine")
+    clean.drop("n_dims").write.mode("errorifexists").parquet(f"{out}/clean")
     return spark.read.parquet(f"{out}/clean").select("vector_id", "set_id", "coords", "loaded_at")
 
 

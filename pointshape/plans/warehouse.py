@@ -16,8 +16,8 @@ def curate_points(spark: SparkSession, folder: str) -> DataFrame:
     """Write the curated point table and the quarantine of invalid rows; return the table."""
     out = run_dir(spark, "curate_points")
     pts, sets = tables.points(spark, folder), tables.point_sets(spark, folder)
-    curate.point_quarantine(pts, sets).write.mode("overwrite").parquet(f"{out}/quarantine")
-    curate.curate_points(pts, sets).write.mode("overwrite").parquet(f"{out}/curated")
+    curate.point_quarantine(pts, sets).write.mode("errorifexists").parquet(f"{out}/quarantine")
+    curate.curate_points(pts, sets).write.mode("errorifexists").parquet(f"{out}/curated")
     return spark.read.parquet(f"{out}/curated")
 
 

@@ -22,8 +22,8 @@ def export_points(points: DataFrame, out: str) -> None:
     """Write ``points`` (point_id, set_id, a..f) to ``out/parquet`` and ``out/text``."""
     cols = [f.name for f in EXPORT_SCHEMA.fields]
     rows = points.select(*cols)
-    rows.write.mode("overwrite").partitionBy("set_id").parquet(f"{out}/parquet")
-    rows.write.mode("overwrite").option("header", False).csv(f"{out}/text")
+    rows.write.mode("errorifexists").partitionBy("set_id").parquet(f"{out}/parquet")
+    rows.write.mode("errorifexists").option("header", False).csv(f"{out}/text")
 
 
 def read_text_export(spark: SparkSession, out: str) -> DataFrame:

@@ -219,6 +219,7 @@ def axis_bounds_stream(spark: SparkSession, source: str, point_sets: DataFrame,
     running = valid.groupBy("set_id").agg(*aggs)
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        # A batch replayed after a restart rewrites only its own numbered folder.
         batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
             f"{out}/log/batch_id={batch_id}"
         )
