@@ -72,11 +72,11 @@ def centre_table(spark: SparkSession, centres: Centres) -> DataFrame:
     return F.broadcast(df) if n_centres <= BROADCAST_ROW_LIMIT else df
 
 
-def label_all(points: DataFrame, table: DataFrame, dims: int | None = None) -> DataFrame:
+def label_all(points: DataFrame, table: DataFrame) -> DataFrame:
     """Label each point for every model of its set: adds ``k``, ``cluster`` and ``d2``.
 
-    ``dims`` is accepted for symmetry with the other operators; the distance is always
-    the array form, which runs faster than unrolled element access inside a lambda.
+    The distance uses the array form, which runs faster than unrolled element access
+    inside a lambda.
     """
     dims = None
     joined = points.join(table, "set_id")

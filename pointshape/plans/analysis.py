@@ -22,6 +22,12 @@ def _models(spark: SparkSession, folder: str) -> DataFrame:
     return tables.centroid_models(spark, folder)
 
 
+def _staged_labelled(spark: SparkSession, folder: str, job: str) -> DataFrame:
+    """Labelled points written once for jobs that pass over them more than once, so the
+    curation shuffle runs once and later passes read a compact table."""
+    return stage(inputs.labelled(spark, folder), f"{run_dir(spark, job)}/labelled", spread=True)
+
+
 def cluster_centers(spark: SparkSession, folder: str) -> DataFrame:
     """Current model centres, one row per (set, cluster, axis)."""
     return assign.cluster_centers(_models(spark, folder))
@@ -36,8 +42,8 @@ def score_points(spark: SparkSession, folder: str) -> DataFrame:
     """Score clean points against the current model and write the scores by set."""
     out = run_dir(spark, "score_points")
     scores = assign.score_points(inputs.clean(spark, folder), _models(spark, folder))
-    scores.write.mode("errorifexists").partitionBy("set_id").parquet(out)
-    back = spark.read.parquet(out)
+    scores.write.mode("errorifexists").partitionBy("set_id").parquet(f"{out}/scores")
+    back = spark.read.parquet(f"{out}/scores")
     return back.select("point_id", F.col("set_id").cast("bigint").alias("set_id"), "model_id", "cluster", "distance")
 
 
@@ -97,39 +103,39 @@ def approx_axis_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def silhouette_score(spark: SparkSession, folder: str) -> DataFrame:
     """Mean squared-Euclidean silhouette of the current labelling, per set."""
-    return silhouette.silhouette_score(inputs.labelled(spark, folder), D).select("set_id", "silhouette")
+    return silhouette.silhouette_score(_staged_labelled(spark, folder, "silhouette_score"), D).select("set_id", "silhouette")
 
 
 def silhouette_by_cluster(spark: SparkSession, folder: str) -> DataFrame:
     """Mean silhouette of each cluster's points."""
-    return silhouette.silhouette_by_cluster(inputs.labelled(spark, folder), D)
+    return silhouette.silhouette_by_cluster(_staged_labelled(spark, folder, "silhouette_by_cluster"), D)
 
 
 def point_silhouettes(spark: SparkSession, folder: str) -> DataFrame:
     """Every labelled point's a, b and silhouette."""
-    return silhouette.point_silhouettes(inputs.labelled(spark, folder), D).select(
+    return silhouette.point_silhouettes(_staged_labelled(spark, folder, "point_silhouettes"), D).select(
         "point_id", "set_id", "cluster", "a", "b", "silhouette"
     )
 
 
 def pca_fit(spark: SparkSession, folder: str) -> DataFrame:
     """Principal components of every cluster at once."""
-    return pca.pca_fit(inputs.labelled(spark, folder), D)
+    return pca.pca_fit(_staged_labelled(spark, folder, "pca_fit"), D)
 
 
 def cluster_covariance(spark: SparkSession, folder: str) -> DataFrame:
     """Sample covariance cells (i <= j) of every cluster."""
-    return pca.covariance_cells(pca.covariance(inputs.labelled(spark, folder), D), D)
+    return pca.covariance_cells(pca.covariance(_staged_labelled(spark, folder, "cluster_covariance"), D), D)
 
 
 def center_points(spark: SparkSession, folder: str) -> DataFrame:
     """Points minus their cluster mean."""
-    return pca.center_points(inputs.labelled(spark, folder), D).select("point_id", "set_id", "cluster", "centered")
+    return pca.center_points(_staged_labelled(spark, folder, "center_points"), D).select("point_id", "set_id", "cluster", "centered")
 
 
 def pca_project(spark: SparkSession, folder: str) -> DataFrame:
     """Principal scores of every labelled point and their norm."""
-    lab = inputs.labelled(spark, folder)
+    lab = _staged_labelled(spark, folder, "pca_project")
     return pca.pca_project(lab, pca.pca_fit(lab, D)).select("point_id", "set_id", "cluster", "scores", "norm")
 
 
@@ -150,7 +156,7 @@ def describe_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
 def principal_extents(spark: SparkSession, folder: str) -> DataFrame:
     """Range of each principal score per cluster."""
-    lab = inputs.labelled(spark, folder)
+    lab = _staged_labelled(spark, folder, "principal_extents")
     return measure.principal_extents(pca.pca_project(lab, pca.pca_fit(lab, D)), D)
 
 
@@ -192,18 +198,18 @@ def scatter_pca(spark: SparkSession, folder: str, components: tuple[int, ...] =
     """Plot data in each cluster's principal-component space."""
     from pointshape.operators.views import scatter
 
-    lab = inputs.labelled(spark, folder)
+    lab = _staged_labelled(spark, folder, "scatter_pca")
     return scatter(pca.pca_project(lab, pca.pca_fit(lab, D)), "scores", components)
 
 
 def classify_shape(spark: SparkSession, folder: str) -> DataFrame:
     """The shape name of every current-model cluster."""
-    return shape.classify_shape(shape.cluster_geometry(inputs.labelled(spark, folder), D))
+    return shape.classify_shape(shape.cluster_geometry(_staged_labelled(spark, folder, "classify_shape"), D))
 
 
 def shape_report(spark: SparkSession, folder: str) -> DataFrame:
     """Every current-model cluster named and measured."""
-    geometry = shape.cluster_geometry(inputs.labelled(spark, folder), D)
+    geometry = shape.cluster_geometry(_staged_labelled(spark, folder, "shape_report"), D)
     return shape.shape_report(geometry, _current_centres(spark, folder))
 
 

@@ -48,7 +48,7 @@ def sweep(
     centres, fewer = kmeans.fit(points, plan, dims, init, seed, max_iter, tol)
     kept = {key: cs for key, cs in centres.items() if key not in fewer and cs}
     table = kmeans.centre_table(points.sparkSession, kept)
-    labelled = kmeans.label_all(points, table, dims)
+    labelled = kmeans.label_all(points, table)
     curve = kmeans.score_models(points, kept, dims)
     return kept, labelled, curve
 
@@ -87,7 +87,7 @@ def kmeans_fit(spark: SparkSession, folder: str, k: int = 6, seed: int = 42) ->
     pts = staged_points(inputs.clean(spark, folder), run_dir(spark, "kmeans_fit"))
     centres, fewer = kmeans.fit(pts, [k], D, "parallel", seed)
     table = kmeans.centre_table(spark, centres)
-    return _fit_table(spark, centres, kmeans.label_all(pts, table, D))
+    return _fit_table(spark, centres, kmeans.label_all(pts, table))
 
 
 def kmeans_fit_first(spark: SparkSession, folder: str, k: int = 6) -> DataFrame:
@@ -95,7 +95,7 @@ def kmeans_fit_first(spark: SparkSession, folder: str, k: int = 6) -> DataFrame:
     pts = staged_points(inputs.clean(spark, folder), run_dir(spark, "kmeans_fit_first"))
     centres, _ = kmeans.fit(pts, [k], D, "first")
     table = kmeans.centre_table(spark, centres)
-    return _fit_table(spark, centres, kmeans.label_all(pts, table, D))
+    return _fit_table(spark, centres, kmeans.label_all(pts, table))
 
 
 def k_sweep_first(spark: SparkSession, folder: str) -> DataFrame:
