@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pointshape.functions.vectors import AXES, point_of
-from pointshape.operators import kmeans, shape, silhouette
+from pointshape.operators import kmeans, shape
 from pointshape.operators.assign import current_models
 from pointshape.plans import inputs
 from pointshape.session import run_dir, stage

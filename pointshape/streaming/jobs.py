@@ -13,7 +13,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from pointshape.functions.joins import broadcast_checked
 from pointshape.functions.vectors import AXES, point_of
-from pointshape.operators import assign, changes as C, curate
+from pointshape.operators import assign, changes as C
 from pointshape.operators.curate import CURATED_COLUMNS, excluded_by_rule, first_bad_axis, latest_by_key
 from pointshape.sources import lines as L
 
