@@ -144,10 +144,10 @@ def _branch(entries: DataFrame, level: int) -> DataFrame:
             if len(batch):
                 sketches = np.frombuffer(raw_bytes(batch["sketch"])[0].tobytes(), "<u4").reshape(len(batch), -1)
                 document, node = paths(sketches, batch["node"].to_numpy().view(np.uint64), batch["tree"].to_numpy(), level)
-                taken = batch.select(["doc", "tree", "sketch"]).take(pa.array(document))
+                taken = batch.select(["doc", "tree"]).take(pa.array(document))
                 yield taken.append_column("node", pa.array(node.view(np.int64)))
 
-    return entries.mapInArrow(children, "doc long, tree long, sketch binary, node long")
+    return entries.mapInArrow(children, "doc long, tree long, node long")
 
 
 def small_nodes(documents: DataFrame) -> DataFrame:
@@ -171,7 +171,7 @@ def small_nodes(documents: DataFrame) -> DataFrame:
         if over.isEmpty():
             return reduce(DataFrame.union, done)
         crowd = grown.join(over, "node")
-        large = crowd.select("doc", "sketch", "tree", "node")
+        large = crowd.join(documents, "doc").select("doc", "sketch", "tree", "node")
     block = F.pmod(F.xxhash64("doc"), F.ceil(F.col("n") / _NODE))
     blocks = F.when(F.col("doc") == F.col("first"), F.sequence(F.lit(0).cast("long"), F.ceil(F.col("n") / _NODE) - 1)).otherwise(F.array(block))
     rest = crowd.withColumn("block", F.explode(blocks)).select("doc", "tree", F.xxhash64("node", "block").alias("node"))
