@@ -218,7 +218,9 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", win
     docs = docs.withColumn("__version", F.coalesce(F.xxhash64(F.col(text)), F.lit(0)))
     slim = docs.select(F.col(key).cast("long").alias("key"), F.col("__version").alias("version"), F.col(text).alias("text"))
     found = repeated_stretches(slim.where(F.col("key").isNotNull()), window)
-    spans = found.groupBy("key", "version").agg(F.collect_set(F.struct("start", "stop")).alias("__spans"))
+    spans = found.groupBy(F.col("key").alias("__key"), F.col("version").alias("__of")).agg(
+        F.collect_set(F.struct("start", "stop")).alias("__spans")
+    )
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, text):
@@ -241,7 +243,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", win
             yield out
 
     none = F.array().cast("array<struct<start:long,stop:long>>")
-    joined = docs.join(spans, (F.col(key).cast("long") == F.col("key")) & (F.col("__version") == F.col("version")), "left")
+    joined = docs.join(spans, (F.col(key).cast("long") == F.col("__key")) & (F.col("__version") == F.col("__of")), "left")
     joined = joined.select(*docs.columns, F.coalesce("__spans", none).alias("__spans"))
     shape = docs.drop("__version").select("*", F.lit(0).cast("long").alias("n_words"), F.lit(0).cast("long").alias("n_removed"), F.lit("").alias("kept_text"))
     return joined.mapInArrow(keep, shape.schema)
