@@ -107,6 +107,7 @@ def partition_agreement(clean: DataFrame, models: DataFrame) -> DataFrame:
     cells = pairs.groupBy("set_id", "i", "j").agg(F.count(F.lit(1)).alias("nij"))
 
     def c2(x):
+        x = x.cast("double")  # the product of two counts can exceed a long
         return x * (x - 1) / 2.0
 
     rows_ = cells.groupBy("set_id", "i").agg(F.sum("nij").alias("ai"))

@@ -26,7 +26,7 @@ def candidates(points: DataFrame, changes: DataFrame, point_sets: DataFrame) ->
     cube; deletes carry no coordinates.
     """
     sides = broadcast_checked(point_sets.select("set_id", "side"))
-    op = F.lower(F.trim(F.col("op")))
+    op = F.lower(F.regexp_replace("op", r"\A\s+|\s+\z", ""))
     delivered = points.join(sides, "set_id").where(first_bad_axis(AXES, F.col("side")).isNull()).select(
         "point_id", "set_id", *AXES, F.col("loaded_at").alias("time"), F.lit(0).alias("source"),
         F.lit(None).cast("bigint").alias("change_id"), F.lit(False).alias("is_delete"),

@@ -208,7 +208,7 @@ def publish_centroid_model(spark: SparkSession, folder: str, seed: int = 42, def
 def publish(spark: SparkSession, clean: DataFrame, model_path: str, work: str, seed: int = 42, default_k: int = 6) -> DataFrame:
     """Fit and append one new model version per set of ``clean`` to the table at ``model_path``."""
     models = spark.read.parquet(model_path)
-    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    now = dt.datetime.now(dt.timezone.utc)
     cur = current_models(models).groupBy("set_id").agg(
         F.count(F.lit(1)).alias("k"), F.max("version").alias("version")
     )

@@ -14,14 +14,15 @@ from pyspark.sql import functions as F
 
 from pointshape.functions.joins import broadcast_checked
 
+# The patterns end with \z, as $ also matches before a last line end such as U+0085.
 # Numbers written with digits: optional sign, digits with an optional point or a leading
 # point, optional exponent.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # Spellings of the non-finite values, with an optional sign, in any case.
-SPECIAL_PATTERN = r"(?i)^[+-]?(nan|inf|infinity)$"
+SPECIAL_PATTERN = r"(?i)\A[+-]?(nan|inf|infinity)\z"
 # Characters stripped from both ends of a field, and the whole of a blank line.
-STRIP_PATTERN = r"^[ \t\r]+|[ \t\r]+$"
-BLANK_PATTERN = r"^[ \t\r]*$"
+STRIP_PATTERN = r"\A[ \t\r]+|[ \t\r]+\z"
+BLANK_PATTERN = r"\A[ \t\r]*\z"
 
 REASONS = ("blank", "short", "not_a_number", "not_finite", "outside_cube")
 
