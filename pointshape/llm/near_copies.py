@@ -7,21 +7,21 @@ lead to form a component.
 Each of several independent trees branches the documents by smallest hashes: at a node every
 document follows a few randomly chosen hash functions, and documents with equal smallest hashes
 go to the same child.  Similar documents share a path with high probability, others soon part.
-Only nodes that are still too large branch again.  Small nodes are compared exhaustively on the
-full sets, and give each document's component within the node instead of all pairs.
+Only nodes that are still too large branch again.  Small nodes are compared exhaustively: first
+the smallest hashes tell which documents may be linked at all, then the full sets of these decide.
+A node gives each document's component within it instead of all pairs.
 
-Documents with equal sets count once until the end.  Later trees skip nodes whose documents are
-already in one component, so most of the work is done in the first trees.
+Documents with equal sets count once until the end, and so do nodes with equal documents.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from pointshape.llm.shared import stored
@@ -29,9 +29,11 @@ from pointshape.llm.words import mix, raw_bytes, shingles, small_batches, words_
 
 LEAST = (75, 100)  # similarity as a fraction
 _FUNCTIONS = 64  # smallest hashes kept for each document
-_TREES = (4, 12)  # trees of the first and of the second pass
+_ALIKE = 32  # smallest hashes that linked documents share almost surely; 48 are expected at the least similarity
+_TREES = 16
 _NODE = 1000  # documents compared exhaustively
 _DEPTH = 8
+_BIN_BYTES = 1 << 24
 _SEEDS = mix(np.arange(1, _FUNCTIONS + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
 
 
@@ -51,39 +53,50 @@ def paths(sketches: np.ndarray, nodes: np.ndarray, tree: np.ndarray, level: int)
     return document, mix(step ^ mix(nodes[document] + tree[document].astype(np.uint64)))
 
 
-def node_components(offsets: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """The first member of each set's component, where sets are linked by their exact similarity.
+def components(n: int, linked: Callable[[int, np.ndarray], np.ndarray]) -> np.ndarray:
+    """The first member of each one's component, found breadth first.
 
-    Sets are reached breadth first.  Each is compared with all that are not reached yet in one
-    pass over their members.
+    ``linked`` takes one member and all that are not reached yet, and gives those it is linked to.
     """
-    n, sizes = len(offsets) - 1, np.diff(offsets)
-    _, member = np.unique(hashes, return_inverse=True)
-    root, mark = np.full(n, -1), np.zeros(int(member.max()) + 1 if len(member) else 1, np.int32)
-    rest = np.arange(n)
+    root, rest = np.full(n, -1), np.arange(n)
     for first in range(n):
         if root[first] >= 0:
             continue
         root[first], queue = first, [first]
         rest = rest[root[rest] < 0]
         while queue and len(rest):
-            one = queue.pop()
-            own = member[offsets[one] : offsets[one + 1]]
-            close = rest[(sizes[rest] * LEAST[1] >= sizes[one] * LEAST[0]) & (sizes[one] * LEAST[1] >= sizes[rest] * LEAST[0])]
-            if not len(close):
-                continue
-            mark[own] = 1
-            lengths = sizes[close]
-            at = np.repeat(offsets[close] - np.cumsum(lengths) + lengths, lengths) + np.arange(int(lengths.sum()))
-            common = np.add.reduceat(mark[member[at]], np.cumsum(lengths) - lengths)
-            mark[own] = 0
-            linked = close[common * LEAST[1] >= (lengths + sizes[one] - common) * LEAST[0]]
-            root[linked] = first
-            queue += linked.tolist()
+            found = linked(queue.pop(), rest)
+            root[found] = first
+            queue += found.tolist()
             rest = rest[root[rest] < 0]
     return root
 
 
+def sketch_components(sketches: np.ndarray) -> np.ndarray:
+    """Components of documents that agree in so many smallest hashes that they may be linked."""
+    return components(len(sketches), lambda one, rest: rest[(sketches[rest] == sketches[one]).sum(axis=1) >= _ALIKE])
+
+
+def node_components(offsets: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Components of sets that are linked by their exact similarity."""
+    sizes = np.diff(offsets)
+    _, member = np.unique(hashes, return_inverse=True)
+    mark = np.zeros(int(member.max()) + 1 if len(member) else 1, np.int32)
+
+    def linked(one: int, rest: np.ndarray) -> np.ndarray:
+        close = rest[(sizes[rest] * LEAST[1] >= sizes[one] * LEAST[0]) & (sizes[one] * LEAST[1] >= sizes[rest] * LEAST[0])]
+        if not len(close):
+            return close
+        own, lengths = member[offsets[one] : offsets[one + 1]], sizes[close]
+        mark[own] = 1
+        at = np.repeat(offsets[close] - np.cumsum(lengths) + lengths, lengths) + np.arange(int(lengths.sum()))
+        common = np.add.reduceat(mark[member[at]], np.cumsum(lengths) - lengths)
+        mark[own] = 0
+        return close[common * LEAST[1] >= (lengths + sizes[one] - common) * LEAST[0]]
+
+    return components(len(sizes), linked)
+
+
 def connected(links: DataFrame) -> DataFrame:
     """The smallest document reachable from each linked one: columns ``doc`` and ``root``.
 
@@ -130,12 +143,44 @@ def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.record_batch([batch["doc"], sets], names=["doc", "shingles"])
 
 
-def _compare(node: pa.Table) -> pa.Table:
-    node = node.sort_by("doc")
-    data, offsets = raw_bytes(node["shingles"].combine_chunks())
-    root = node_components(offsets // 8, np.frombuffer(data.tobytes(), np.uint64))
-    linked = np.flatnonzero(root != np.arange(len(root)))
-    return pa.table({"doc": node["doc"].take(pa.array(linked)), "root": node["doc"].take(pa.array(root[linked]))})
+def _by_node(nodes: pa.Table) -> tuple[pa.Table, list[tuple[int, int]]]:
+    """The table in the order of its nodes, and where each node's rows begin and end."""
+    nodes = nodes.sort_by([("node", "ascending"), ("doc", "ascending")])
+    edges = np.flatnonzero(np.diff(nodes["node"].to_numpy())) + 1
+    return nodes, list(zip([0, *edges.tolist()], [*edges.tolist(), len(nodes)]))
+
+
+def _alike(nodes: pa.Table) -> pa.Table:
+    """Cut each node into parts of documents that resemble each other by their sketches; lone ones are left out."""
+    nodes, ranges = _by_node(nodes)
+    sketches = np.frombuffer(raw_bytes(nodes["sketch"].combine_chunks())[0].tobytes(), "<u4").reshape(len(nodes), -1)
+    root = np.concatenate([a + sketch_components(sketches[a:b]) for a, b in ranges])
+    doc, node = nodes["doc"].to_numpy(), nodes["node"].to_numpy()
+    part = mix(node.view(np.uint64) ^ mix(doc[root].view(np.uint64))).view(np.int64)
+    several = np.bincount(root)[root] > 1
+    return pa.table({"doc": doc[several], "node": part[several]})
+
+
+def _compare(nodes: pa.Table) -> pa.Table:
+    """Link each document to the first of its component within the node, by the full sets."""
+    nodes, ranges = _by_node(nodes)
+    data, offsets = raw_bytes(nodes["shingles"].combine_chunks())
+    hashes, offsets = np.frombuffer(data.tobytes(), np.uint64), offsets // 8
+    root = np.concatenate([a + node_components(offsets[a : b + 1] - offsets[a], hashes[offsets[a] : offsets[b]]) for a, b in ranges])
+    doc, linked = nodes["doc"].to_numpy(), np.flatnonzero(root != np.arange(len(root)))
+    return pa.table({"doc": doc[linked], "root": doc[root[linked]]})
+
+
+def _once(nodes: DataFrame) -> DataFrame:
+    """Keep one of the nodes that hold the same documents."""
+    members = nodes.groupBy("node").agg(F.sum(F.xxhash64("doc").cast("decimal(38,0)")).alias("members"), F.count("*").alias("n"))
+    return nodes.join(members.groupBy("members", "n").agg(F.min("node").alias("node")).select("node"), "node").select("doc", "node")
+
+
+def _in_bins(nodes: DataFrame, column: str) -> GroupedData:
+    """Group whole nodes into bins of about ``_BIN_BYTES`` of a column, so that no small node costs a call of its own."""
+    size = nodes.agg(F.sum(F.octet_length(column))).first()[0] or 0
+    return nodes.groupBy(F.pmod(F.xxhash64("node"), F.lit(size // _BIN_BYTES + 1)))
 
 
 def _branch(entries: DataFrame, level: int) -> DataFrame:
@@ -157,7 +202,7 @@ def small_nodes(documents: DataFrame) -> DataFrame:
     smallest hashes.  Such a node is cut into blocks that all hold its first document, which the
     others resemble almost surely.
     """
-    trees = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(sum(_TREES) - 1).cast("long")))
+    trees = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(_TREES - 1).cast("long")))
     large = documents.select("doc", "sketch", trees.alias("tree")).withColumn("node", F.lit(0).cast("long"))
     done = []
     for level in range(_DEPTH):
@@ -190,22 +235,13 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     same = ["name", "check", "n_shingles"]
     full = sketched.where("n_shingles > 0")
     classes = stored(full.groupBy(*same).agg(F.min("doc").alias("root"), F.min("sketch").alias("sketch")), "classes")
-    nodes = stored(small_nodes(classes.select(F.col("root").alias("doc"), "sketch").dropDuplicates(["doc"])), "nodes")
-    wanted = docs.join(nodes.select("doc").distinct(), "doc").mapInArrow(_shingle_sets, "doc long, shingles binary")
-    sets = stored(wanted.dropDuplicates(["doc"]), "sets")
-
-    def compare(nodes: DataFrame) -> DataFrame:
-        members = nodes.groupBy("node").agg(F.sum(F.xxhash64("doc").cast("decimal(38,0)")).alias("members"), F.count("*").alias("n"))
-        once = members.groupBy("members", "n").agg(F.min("node").alias("node")).select("node")
-        return nodes.join(once, "node").join(sets, "doc").groupBy("node").applyInArrow(_compare, "doc long, root long")
-
-    early = F.col("tree") < _TREES[0]
-    links = stored(compare(nodes.where(early)), "links")
-    known = connected(links)
-    late = nodes.where(~early).join(known, "doc", "left").withColumn("root", F.coalesce("root", "doc"))
-    open_nodes = late.groupBy("node").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("node")
-    links = links.union(compare(late.join(open_nodes, "node").select("doc", "tree", "node")))
-    roots = connected(links)
+    sketches = classes.select(F.col("root").alias("doc"), "sketch").dropDuplicates(["doc"])
+    nodes = stored(_once(stored(small_nodes(sketches), "nodes")).join(sketches, "doc"), "nodes")
+    parts = stored(_in_bins(nodes, "sketch").applyInArrow(_alike, "doc long, node long"), "parts")
+    wanted = docs.join(parts.select("doc").distinct(), "doc").dropDuplicates(["doc"])
+    sets = wanted.mapInArrow(_shingle_sets, "doc long, shingles binary")
+    parts = stored(_once(parts).join(sets, "doc"), "parts")
+    roots = connected(_in_bins(parts, "shingles").applyInArrow(_compare, "doc long, root long"))
     own = classes.select(*same, F.col("root").alias("doc")).join(roots, "doc", "left")
     own = own.select(*same, F.coalesce("root", "doc").alias("component_id"))
     found = sketched.select("doc", *same).join(own, same, "left").withColumn("component_id", F.coalesce("component_id", "doc"))
