@@ -7,7 +7,8 @@ search goes in three steps:
    have equal anchors, so only windows whose anchor occurs in several documents go on.
 2. These windows are dealt out by anchor over shards.  Each shard has a compressed index of
    its texts (an FM-index over a wavelet matrix of word numbers).  Backward search streams the
-   texts through it and finds the stretches that also occur in an earlier document.
+   texts through it and finds the stretches that also occur in an earlier document.  The first
+   document with an anchor is only searched in, since no earlier one can have its windows.
 3. An anchor of very many documents would make one shard too large.  Its windows are counted
    by their own hashes instead, which spreads them and combines them before the shuffle.
 
@@ -30,7 +31,8 @@ from pointshape.llm.words import mix, raw_bytes, runs_of_words, small_batches, w
 WINDOW = 50
 _RUN = 20  # words that an anchor's hash covers
 _CROWD = 2000  # documents from which on an anchor's windows are spread by their own hashes
-_SHARD_WORDS = 1 << 17
+_SHARD_WORDS = 1 << 18
+_SPAN = 150  # windows that are searched one after the other
 
 
 class WordIndex:
@@ -60,10 +62,10 @@ class WordIndex:
             self.levels.append((level, blocks, counts, n - int(bit.sum())))
             last = np.concatenate([last[~bit], last[bit]])
         self.origin = self._descend(np.arange(len(self.before) - 1), np.zeros(len(self.before) - 1, np.int64))
-        self.smallest = [owners[order].astype(np.int32)]
-        while (1 << len(self.smallest)) <= n:
-            half, row = 1 << (len(self.smallest) - 1), self.smallest[-1]
-            self.smallest.append(np.minimum(row[:-half], row[half:]))
+        self.smallest = np.tile(owners[order].astype(np.int32), (n.bit_length(), 1))  # row k: of 2**k suffixes from each on
+        for k in range(1, len(self.smallest)):
+            half, row = 1 << (k - 1), self.smallest[k - 1]
+            self.smallest[k, :-half] = np.minimum(row[:-half], row[half:])
 
     def _descend(self, code: np.ndarray, at: np.ndarray) -> np.ndarray:
         for level, blocks, counts, zeros in self.levels:
@@ -75,30 +77,35 @@ class WordIndex:
     def extend(self, code: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Suffix ranges after putting a word in front of what the ranges match."""
         start = self.before[code] - self.origin[code]
-        return start + self._descend(code, low), start + self._descend(code, high)
+        low, high = self._descend(np.tile(code, 2), np.concatenate([low, high])).reshape(2, -1)
+        return start + low, start + high
 
     def first_owner(self, low: np.ndarray, high: np.ndarray) -> np.ndarray:
         """The smallest owner among the suffixes of each range; a large number for an empty range."""
-        found = np.full(len(low), np.iinfo(np.int32).max)
         size = high - low
-        for k, row in enumerate(self.smallest):
-            at = np.flatnonzero((size >= 1 << k) & (size < 2 << k))
-            found[at] = np.minimum(row[low[at]], row[high[at] - (1 << k)])
-        return found
+        k = np.maximum(np.frexp(size)[1] - 1, 0)
+        at = np.minimum(low, self.smallest.shape[1] - 1)
+        found = np.minimum(self.smallest[k, at], self.smallest[k, high - (1 << k)])
+        return np.where(size > 0, found, np.iinfo(np.int32).max)
 
 
-def earlier_stretches(codes: np.ndarray, owners: np.ndarray, window: int = WINDOW) -> tuple[np.ndarray, np.ndarray]:
+def earlier_stretches(codes: np.ndarray, owners: np.ndarray, searched: np.ndarray, window: int = WINDOW) -> tuple[np.ndarray, np.ndarray]:
     """Stretches of at least ``window`` words that a text of a smaller owner has too, as positions [start, stop).
 
-    All texts are searched in step, each from its end: a stretch grows to the left as long as
-    an earlier owner has it.  The next one ends one word before the last window that failed.
+    ``searched`` tells which texts to look at; the others only serve as places to be found.  Texts
+    are searched in overlapping spans, so that each window lies in one, and all spans in step, each
+    from its end: a stretch grows to the left as long as an earlier owner has it.  The next one
+    ends one word before the last window that failed.
     """
     index = WordIndex(codes, owners, window)
     edges = np.flatnonzero(codes == 0)
-    first = np.append(0, edges[:-1] + 1)
-    stop, at = edges.copy(), edges.copy()
-    low, high = np.zeros(len(edges), np.int64), np.full(len(edges), len(codes))
-    live = np.flatnonzero(stop - first >= window)
+    begin = np.append(0, edges[:-1] + 1)
+    spans = np.where(searched, np.maximum(-(-(edges - begin - window + 1) // _SPAN), 0), 0)
+    text = np.repeat(np.arange(len(edges)), spans)
+    first = begin[text] + (np.arange(len(text)) - np.repeat(np.cumsum(spans) - spans, spans)) * _SPAN
+    stop = np.minimum(first + _SPAN + window - 1, edges[text])
+    at, low, high = stop.copy(), np.zeros(len(text), np.int64), np.full(len(text), len(codes))
+    live = np.arange(len(text))
     starts, stops = [], []
     while len(live):
         more = at[live] > first[live]
@@ -157,7 +164,7 @@ def repeated_stretches(docs: DataFrame, window: int = WINDOW) -> DataFrame:
             name = lambda anchor, row: mix(anchor ^ mix(row.astype(np.uint64) + np.uint64(1)))
             own = name(found[firsts], row[firsts])
             shared = {}
-            for column in ("shared", "crowded"):
+            for column in ("shared", "crowded", "leading"):
                 lists = batch[column]
                 of = np.repeat(np.arange(len(batch)), np.diff(lists.offsets.to_numpy()))
                 shared[column] = np.isin(own, name(lists.flatten().to_numpy().view(np.uint64), of))
@@ -173,6 +180,7 @@ def repeated_stretches(docs: DataFrame, window: int = WINDOW) -> DataFrame:
             taken = batch.select(["key", "version"]).take(pa.array(rows))
             taken = taken.append_column("start", pa.array(np.concatenate([text_start, starts[at]]) - words.rows[rows]))
             taken = taken.append_column("name", pa.array(np.concatenate([found[begin], window_hash]).view(np.int64)))
+            taken = taken.append_column("leading", pa.array(np.append(shared["leading"][shared["shared"]], np.zeros(len(at), bool))))
             yield taken.append_column("words", pa.array(parts + [None] * len(at), pa.binary()))
 
     def search(shard: pa.Table) -> pa.Table:
@@ -184,7 +192,8 @@ def repeated_stretches(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         keys = shard["key"].to_numpy()
         rank = np.append(0, np.cumsum(keys[1:] != keys[:-1]))
         begin = np.cumsum(sizes + 1) - sizes - 1
-        starts, stops = earlier_stretches(divided, np.repeat(rank, sizes + 1), window)
+        searched = ~shard["leading"].to_numpy()
+        starts, stops = earlier_stretches(divided, np.repeat(rank, sizes + 1), searched, window)
         part = np.searchsorted(begin, starts, "right") - 1
         shift = shard["start"].to_numpy()[part] - begin[part]
         taken = shard.select(["key", "version"]).take(pa.array(part))
@@ -193,10 +202,11 @@ def repeated_stretches(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     own = "key long, version long"
     found = stored(docs.mapInArrow(find_anchors, f"{own}, anchor long"), "anchors")
     spread = found.groupBy("anchor").agg(F.min("key").alias("low"), F.max("key").alias("high"), F.count("*").alias("n"))
-    spread = spread.where(F.col("low") < F.col("high")).select("anchor", (F.col("n") > _CROWD).alias("crowd"))
-    lists = [F.collect_set(F.when(x, F.col("anchor"))).alias(name) for x, name in ((~F.col("crowd"), "shared"), (F.col("crowd"), "crowded"))]
+    spread = spread.where(F.col("low") < F.col("high")).select("anchor", "low", (F.col("n") > _CROWD).alias("crowd"))
+    kinds = {"shared": ~F.col("crowd"), "crowded": F.col("crowd"), "leading": F.col("low") == F.col("key")}
+    lists = [F.collect_set(F.when(kind, F.col("anchor"))).alias(name) for name, kind in kinds.items()]
     wanted = found.join(spread, "anchor").groupBy("key", "version").agg(*lists)
-    parts = stored(docs.join(wanted, ["key", "version"]).mapInArrow(cut, f"{own}, start long, name long, words binary"), "passages")
+    parts = stored(docs.join(wanted, ["key", "version"]).mapInArrow(cut, f"{own}, start long, name long, leading boolean, words binary"), "passages")
     texts = parts.where(F.col("words").isNotNull())
     shards = max(1, (texts.agg(F.sum(F.octet_length("words"))).first()[0] or 0) // (4 * _SHARD_WORDS))
     by_index = texts.groupBy(F.pmod(F.xxhash64("name"), F.lit(shards))).applyInArrow(search, f"{own}, start long, stop long")
