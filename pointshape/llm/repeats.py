@@ -89,40 +89,47 @@ class WordIndex:
         return np.where(size > 0, found, np.iinfo(np.int32).max)
 
 
-def earlier_stretches(codes: np.ndarray, owners: np.ndarray, searched: np.ndarray, window: int = WINDOW) -> tuple[np.ndarray, np.ndarray]:
-    """Stretches of at least ``window`` words that a text of a smaller owner has too, as positions [start, stop).
-
-    ``searched`` tells which texts to look at; the others only serve as places to be found.  Texts
-    are searched in overlapping spans, so that each window lies in one, and all spans in step, each
-    from its end: a stretch grows to the left as long as an earlier owner has it.  The next one
-    ends one word before the last window that failed.
+def earlier_stretches(
+    codes: np.ndarray, owners: np.ndarray, asked: np.ndarray, askers: np.ndarray, window: int = WINDOW
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Stretches of at least ``window`` words of a text that an owner smaller than the asker has too.
+
+    Question i is about text ``asked[i]`` on behalf of the document ``askers[i]``.  Returned are
+    questions and the positions [start, stop) within their texts.  Texts are searched in
+    overlapping spans, so that each window lies in one, and all spans in step, each from its end:
+    a stretch grows to the left as long as an earlier owner has it.  The next one ends one word
+    before the last window that failed.
     """
     index = WordIndex(codes, owners, window)
     edges = np.flatnonzero(codes == 0)
-    begin = np.append(0, edges[:-1] + 1)
-    spans = np.where(searched, np.maximum(-(-(edges - begin - window + 1) // _SPAN), 0), 0)
-    text = np.repeat(np.arange(len(edges)), spans)
-    first = begin[text] + (np.arange(len(text)) - np.repeat(np.cumsum(spans) - spans, spans)) * _SPAN
-    stop = np.minimum(first + _SPAN + window - 1, edges[text])
-    at, low, high = stop.copy(), np.zeros(len(text), np.int64), np.full(len(text), len(codes))
-    live = np.arange(len(text))
-    starts, stops = [], []
+    begin, edges = np.append(0, edges[:-1] + 1)[asked], edges[asked]
+    spans = np.maximum(-(-(edges - begin - window + 1) // _SPAN), 0)
+    question = np.repeat(np.arange(len(asked)), spans)
+    first = begin[question] + (np.arange(len(question)) - np.repeat(np.cumsum(spans) - spans, spans)) * _SPAN
+    stop = np.minimum(first + _SPAN + window - 1, edges[question])
+    at, low, high = stop.copy(), np.zeros(len(question), np.int64), np.full(len(question), len(codes))
+    asker = askers[question]
+    live = np.arange(len(question))
+    none = np.zeros(0, np.int64)
+    found, starts, stops = [none], [none], [none]
     while len(live):
         more = at[live] > first[live]
         grow = live[more]
         new_low, new_high = index.extend(codes[at[grow] - 1], low[grow], high[grow])
-        good = index.first_owner(new_low, new_high) < owners[at[grow] - 1]
+        good = index.first_owner(new_low, new_high) < asker[grow]
         kept = grow[good]
         low[kept], high[kept] = new_low[good], new_high[good]
         at[kept] -= 1
         ended = np.concatenate([grow[~good], live[~more]])
         full = ended[stop[ended] - at[ended] >= window]
+        found.append(full)
         starts.append(at[full])
         stops.append(stop[full])
         stop[ended] = np.where(stop[ended] - at[ended] >= window, at[ended] + window - 1, stop[ended] - 1)
         at[ended], low[ended], high[ended] = stop[ended], 0, len(codes)
         live = np.concatenate([kept, ended[stop[ended] - first[ended] >= window]])
-    return np.concatenate([[0], *starts])[1:].astype(np.int64), np.concatenate([[0], *stops])[1:].astype(np.int64)
+    found = question[np.concatenate(found)]
+    return found, np.concatenate(starts) - begin[found], np.concatenate(stops) - begin[found]
 
 
 def anchors(hashes: np.ndarray, rows: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
@@ -185,19 +192,22 @@ def repeated_stretches(docs: DataFrame, window: int = WINDOW) -> DataFrame:
 
     def search(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by([("key", "ascending"), ("version", "ascending"), ("start", "ascending")])
-        data, offsets = raw_bytes(shard["words"].combine_chunks())
-        words, sizes = np.frombuffer(data.tobytes(), "<u4"), np.diff(offsets) // 4
-        _, codes = np.unique(words, return_inverse=True)
+        texts = shard["words"].combine_chunks().dictionary_encode()  # equal texts are indexed once, for their first owner
+        data, offsets = raw_bytes(texts.dictionary)
+        _, codes = np.unique(np.frombuffer(data.tobytes(), "<u4"), return_inverse=True)
         divided = np.insert(codes + 1, offsets[1:] // 4, 0)
-        keys = shard["key"].to_numpy()
+        keys, text = shard["key"].to_numpy(), texts.indices.to_numpy()
         rank = np.append(0, np.cumsum(keys[1:] != keys[:-1]))
-        begin = np.cumsum(sizes + 1) - sizes - 1
-        searched = ~shard["leading"].to_numpy()
-        starts, stops = earlier_stretches(divided, np.repeat(rank, sizes + 1), searched, window)
-        part = np.searchsorted(begin, starts, "right") - 1
-        shift = shard["start"].to_numpy()[part] - begin[part]
-        taken = shard.select(["key", "version"]).take(pa.array(part))
-        return taken.append_column("start", pa.array(starts + shift)).append_column("stop", pa.array(stops + shift))
+        owner = rank[np.unique(text, return_index=True)[1]]
+        # One question for a text's first owner, and one for all later ones.
+        asked, row, question = np.unique(text * 2 + (rank > owner[text]), return_index=True, return_inverse=True)
+        unsettled = np.flatnonzero(~shard["leading"].to_numpy()[row])
+        found, starts, stops = earlier_stretches(divided, np.repeat(owner, np.diff(offsets) // 4 + 1), asked[unsettled] // 2, rank[row[unsettled]], window)
+        answers = pa.table({"question": unsettled[found], "from": starts, "to": stops})
+        rows = shard.select(["key", "version", "start"]).append_column("question", pa.array(question))
+        rows = rows.join(answers, "question", join_type="inner", use_threads=False)
+        start, stop = (pc.add(rows["start"], rows[x]) for x in ("from", "to"))
+        return pa.table({"key": rows["key"], "version": rows["version"], "start": start, "stop": stop})
 
     own = "key long, version long"
     found = stored(docs.mapInArrow(find_anchors, f"{own}, anchor long"), "anchors")
