@@ -109,6 +109,20 @@ def test_base_likelihood_is_exact_and_scores_are_probabilities(docs):
         assert row.score < 0
 
 
+def test_likelihood_prefers_the_word_order_of_the_corpus(spark):
+    seen = some_words(5, 400)
+    rows = [(1, " ".join(seen)), (2, " ".join(some_words(6, 400))), (10, " ".join(seen[:99])), (11, " ".join(seen[98::-1]))]
+    found = by_id(likelihood.text_likelihood(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") < 10))
+    assert found[10].base_score == pytest.approx(found[11].base_score)
+    assert found[10].score > found[11].score + 50 and found[10].score > found[10].base_score
+
+
+def test_likelihood_without_training_texts(spark):
+    rows = [(1, "a b"), (1, None), (None, "a")]
+    found = likelihood.text_likelihood(spark.createDataFrame(rows, "doc_id long, text string"), F.lit(None).cast("boolean")).collect()
+    assert sorted(row.n_tokens for row in found) == [1, 2, 3] and all(row.n_known == 0 and row.score < 0 for row in found)
+
+
 def test_nearest_vectors_match_brute_force(spark):
     points = np.random.default_rng(4).normal(size=(3000, 6)).round(1)
     points[1000:1100] = points[7]  # many copies
