@@ -14,11 +14,18 @@ from pointshape.sources import tables
 from pointshape.streaming import jobs as S
 
 
+def _arrivals(folder: str, table: str) -> str:
+    """A stored table's files for a stream, whether it is one file or a folder of part files.
+
+    File streams accept a single file only through a pattern.
+    """
+    return f"{folder}/{table}.parque[t]"
+
+
 def stream_ingest_point_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest upload lines as a stream; the result is the accepted points."""
     out = run_dir(spark, "stream_ingest_point_lines")
-    S.ingest_lines(spark, folder, tables.point_sets(spark, folder), tables.point_lines(spark, folder), out,
-                   glob="point_lines.parquet")
+    S.ingest_lines(spark, _arrivals(folder, "point_lines"), tables.point_sets(spark, folder), tables.point_lines(spark, folder), out)
     return S.ingested_points(spark, out)
 
 
@@ -30,47 +37,43 @@ def ingest_point_lines_restart(spark: SparkSession, folder: str) -> DataFrame:
     """
     out = run_dir(spark, "ingest_point_lines_restart")
     for _ in range(2):
-        S.ingest_lines(spark, folder, tables.point_sets(spark, folder), tables.point_lines(spark, folder), out,
-                       glob="point_lines.parquet")
+        S.ingest_lines(spark, _arrivals(folder, "point_lines"), tables.point_sets(spark, folder), tables.point_lines(spark, folder), out)
     return S.ingested_points(spark, out)
 
 
 def stream_curate_points(spark: SparkSession, folder: str) -> DataFrame:
     """Curate delivered points as a stream; the result is the curated table."""
     out = run_dir(spark, "stream_curate_points")
-    S.curate_stream(spark, folder, tables.point_sets(spark, folder), tables.points(spark, folder), out,
-                    glob="points.parquet")
+    S.curate_stream(spark, _arrivals(folder, "points"), tables.point_sets(spark, folder), tables.points(spark, folder), out)
     return S.curated_points(spark, out)
 
 
 def stream_merge_point_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the change feed as a stream; the result is the merged point table."""
     out = run_dir(spark, "stream_merge_point_changes")
-    S.merge_stream(spark, folder, folder, tables.point_sets(spark, folder), tables.points(spark, folder),
-                   tables.point_changes(spark, folder), out, points_glob="points.parquet",
-                   changes_glob="point_changes.parquet")
+    S.merge_stream(spark, _arrivals(folder, "points"), _arrivals(folder, "point_changes"), tables.point_sets(spark, folder),
+                   tables.points(spark, folder), tables.point_changes(spark, folder), out)
     return S.merged_table(spark, out)
 
 
 def stream_score_points(spark: SparkSession, folder: str) -> DataFrame:
     """Score points as they stream in; the result is each point's current score."""
     out = run_dir(spark, "stream_score_points")
-    S.score_stream(spark, folder, tables.point_sets(spark, folder), tables.centroid_models(spark, folder),
-                   tables.points(spark, folder), out, glob="points.parquet")
+    S.score_stream(spark, _arrivals(folder, "points"), tables.point_sets(spark, folder), tables.centroid_models(spark, folder),
+                   tables.points(spark, folder), out)
     return S.current_scores(spark, out)
 
 
 def stream_cluster_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Running point counts per set and published cluster."""
     out = run_dir(spark, "stream_cluster_counts")
-    S.cluster_count_stream(spark, folder, tables.point_sets(spark, folder), tables.centroid_models(spark, folder),
-                           tables.points(spark, folder), out, glob="points.parquet")
+    S.cluster_count_stream(spark, _arrivals(folder, "points"), tables.point_sets(spark, folder), tables.centroid_models(spark, folder),
+                           tables.points(spark, folder), out)
     return S.cluster_counts(spark, out)
 
 
 def stream_axis_bounds(spark: SparkSession, folder: str) -> DataFrame:
     """Running range of every axis of every set."""
     out = run_dir(spark, "stream_axis_bounds")
-    S.axis_bounds_stream(spark, folder, tables.point_sets(spark, folder), tables.points(spark, folder), out,
-                         glob="points.parquet")
+    S.axis_bounds_stream(spark, _arrivals(folder, "points"), tables.point_sets(spark, folder), tables.points(spark, folder), out)
     return S.running_axis_bounds(spark, out)

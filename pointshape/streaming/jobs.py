@@ -21,14 +21,12 @@ from pointshape.sources import lines as L
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def file_stream(spark: SparkSession, path: str, like: DataFrame, glob: str | None = None, max_files: int | None = None) -> DataFrame:
-    """A stream of the Parquet files under ``path`` with the schema of ``like``.
+def file_stream(spark: SparkSession, path: str, like: DataFrame, max_files: int | None = None) -> DataFrame:
+    """A stream of the Parquet files under ``path`` (a folder or a pattern) with the schema of ``like``.
 
     Files are taken in arrival order; ``max_files`` bounds each micro-batch.
     """
     reader = spark.readStream.schema(like.schema)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(path)
@@ -72,9 +70,9 @@ def checked_lines_stream(lines: DataFrame, point_sets: DataFrame) -> DataFrame:
 
 
 def ingest_lines(spark: SparkSession, source: str, point_sets: DataFrame, like: DataFrame, out: str,
-                 glob: str | None = None, max_files: int | None = None, available_now: bool = True):
+                 max_files: int | None = None, available_now: bool = True):
     """Stream upload lines into the checked-line log at ``out/log``."""
-    stream = checked_lines_stream(file_stream(spark, source, like, glob, max_files), point_sets)
+    stream = checked_lines_stream(file_stream(spark, source, like, max_files), point_sets)
     return append_log(stream, f"{out}/log", f"{out}/checkpoint", available_now)
 
 
@@ -109,9 +107,9 @@ def checked_points_stream(points: DataFrame, point_sets: DataFrame) -> DataFrame
 
 
 def curate_stream(spark: SparkSession, source: str, point_sets: DataFrame, like: DataFrame, out: str,
-                  glob: str | None = None, max_files: int | None = None, available_now: bool = True):
+                  max_files: int | None = None, available_now: bool = True):
     """Stream delivered points into the version log at ``out/log``."""
-    stream = checked_points_stream(file_stream(spark, source, like, glob, max_files), point_sets)
+    stream = checked_points_stream(file_stream(spark, source, like, max_files), point_sets)
     return append_log(stream, f"{out}/log", f"{out}/checkpoint", available_now)
 
 
@@ -131,9 +129,9 @@ def curate_quarantine(spark: SparkSession, out: str) -> DataFrame:
 
 
 def score_stream(spark: SparkSession, source: str, point_sets: DataFrame, models: DataFrame, like: DataFrame,
-                 out: str, glob: str | None = None, max_files: int | None = None, available_now: bool = True):
+                 out: str, max_files: int | None = None, available_now: bool = True):
     """Score every arriving valid version against its set's current model into ``out/log``."""
-    checked = checked_points_stream(file_stream(spark, source, like, glob, max_files), point_sets)
+    checked = checked_points_stream(file_stream(spark, source, like, max_files), point_sets)
     valid = checked.where(F.col("bad_axis").isNull()).withColumn("point", point_of(AXES))
     scored = assign.label_points(valid, assign.current_models(models), dims=len(AXES)).select(
         "point_id", "set_id", "loaded_at", "excluded", "model_id", "cluster",
@@ -183,9 +181,9 @@ def _count_moves(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterat
 
 
 def cluster_count_stream(spark: SparkSession, source: str, point_sets: DataFrame, models: DataFrame, like: DataFrame,
-                         out: str, glob: str | None = None, max_files: int | None = None, available_now: bool = True):
+                         out: str, max_files: int | None = None, available_now: bool = True):
     """Keep per-point state of its counted cluster and log +1/-1 moves to ``out/log``."""
-    checked = checked_points_stream(file_stream(spark, source, like, glob, max_files), point_sets)
+    checked = checked_points_stream(file_stream(spark, source, like, max_files), point_sets)
     valid = checked.where(F.col("bad_axis").isNull()).withColumn("point", point_of(AXES))
     scored = assign.label_points(valid, assign.current_models(models), dims=len(AXES)).select(
         "point_id", "set_id", "loaded_at", "excluded", "cluster"
@@ -206,12 +204,12 @@ def cluster_counts(spark: SparkSession, out: str) -> DataFrame:
 
 
 def axis_bounds_stream(spark: SparkSession, source: str, point_sets: DataFrame, like: DataFrame, out: str,
-                       glob: str | None = None, max_files: int | None = None, available_now: bool = True):
+                       max_files: int | None = None, available_now: bool = True):
     """Running min, max and count of valid rows per set, kept in streaming state.
 
     Each micro-batch writes the updated sets into its own numbered folder.
     """
-    checked = checked_points_stream(file_stream(spark, source, like, glob, max_files), point_sets)
+    checked = checked_points_stream(file_stream(spark, source, like, max_files), point_sets)
     valid = checked.where(F.col("bad_axis").isNull())
     aggs = [F.count(F.lit(1)).alias("row_count")]
     for j, c in enumerate(AXES):
@@ -243,14 +241,13 @@ def running_axis_bounds(spark: SparkSession, out: str) -> DataFrame:
 
 def merge_stream(spark: SparkSession, points_source: str, changes_source: str, point_sets: DataFrame,
                  points_like: DataFrame, changes_like: DataFrame, out: str,
-                 points_glob: str | None = None, changes_glob: str | None = None,
                  max_files: int | None = None, available_now: bool = True):
     """Stream delivered points and changes, in any interleaving, into one candidate log.
 
     Invalid upserts go to the quarantine log; deletes stay in the log as tombstones.
     """
-    pts = file_stream(spark, points_source, points_like, points_glob, max_files)
-    chs = file_stream(spark, changes_source, changes_like, changes_glob, max_files)
+    pts = file_stream(spark, points_source, points_like, max_files)
+    chs = file_stream(spark, changes_source, changes_like, max_files)
     cands, quarantine = C.candidates(pts, chs, point_sets)
     q1 = append_log(cands, f"{out}/log", f"{out}/checkpoint", available_now)
     q2 = append_log(quarantine, f"{out}/quarantine", f"{out}/checkpoint_quarantine", available_now)

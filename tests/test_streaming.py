@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from pointshape.operators import assign, changes as C, curate, measure
-from pointshape.plans import inputs
+from pointshape.plans import changes as change_jobs, inputs, streams, warehouse
 from pointshape.sources import lines as L
 from pointshape.sources import tables
 from pointshape.streaming import jobs as S
@@ -113,3 +113,16 @@ def test_line_ingest_restarts_without_loss_or_repeats(spark, folder):
     checked = L.check_lines(like, sets)
     assert rows_of(S.ingested_points(spark, out).collect()) == rows_of(L.accepted_lines(checked).collect())
     assert rows_of(S.ingest_quarantine(spark, out).collect()) == rows_of(L.rejected_lines(checked).collect())
+
+
+def test_streams_read_tables_stored_as_folders_of_part_files(spark, folder):
+    parts = tempfile.mkdtemp()
+    for name, files in {"point_sets": 1, "points": 3, "point_changes": 2}.items():
+        spark.read.parquet(f"{folder}/{name}.parquet").repartition(files).write.parquet(f"{parts}/{name}.parquet")
+    for stream, batch in (
+        (streams.stream_curate_points, warehouse.curate_points),
+        (streams.stream_merge_point_changes, change_jobs.merge_point_changes),
+    ):
+        expected = batch(spark, folder)
+        got = stream(spark, parts).select(expected.columns)
+        assert rows_of(got.collect()) == rows_of(expected.collect())
