@@ -11,6 +11,10 @@ Only nodes that are still too large branch again.  Small nodes are compared exha
 the smallest hashes tell which documents may be linked at all, then the full sets of these decide.
 A node gives each document's component within it instead of all pairs.
 
+Nodes that stay large are crowds of near copies.  Crowds that share documents form a group, and a
+group is first compared with its hub, the document that most of its nodes hold.  Then every document
+outside the group's largest component is compared with all others of the group, by pairs of blocks.
+
 Documents with equal sets count once until the end, and so do nodes with equal documents.
 """
 
@@ -195,12 +199,11 @@ def _branch(entries: DataFrame, level: int) -> DataFrame:
     return entries.mapInArrow(children, "doc long, tree long, node long")
 
 
-def small_nodes(documents: DataFrame) -> DataFrame:
-    """Nodes of all trees that hold from two to ``_NODE`` documents: doc, tree, node.
+def branched(documents: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """Nodes of all trees that hold from two to ``_NODE`` documents, and those that stay larger, if any.
 
-    ``documents`` has doc and sketch.  Documents that no branching separates agree in all their
-    smallest hashes.  Such a node is cut into blocks that all hold its first document, which the
-    others resemble almost surely.
+    ``documents`` has doc and sketch.  The small nodes have doc and node, the large ones also ``first``,
+    their smallest document.
     """
     trees = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(_TREES - 1).cast("long")))
     large = documents.select("doc", "sketch", trees.alias("tree")).withColumn("node", F.lit(0).cast("long"))
@@ -211,16 +214,60 @@ def small_nodes(documents: DataFrame) -> DataFrame:
             grown = grown.dropDuplicates(["doc", "node"])
         grown = stored(grown, "nodes")
         sizes = grown.groupBy("node").agg(F.count("*").alias("n"), F.min("doc").alias("first")).where("n > 1")
-        done.append(grown.join(sizes.where(F.col("n") <= _NODE), "node").select("doc", "tree", "node"))
+        done.append(grown.join(sizes.where(F.col("n") <= _NODE), "node").select("doc", "node"))
         over = sizes.where(F.col("n") > _NODE)
         if over.isEmpty():
-            return reduce(DataFrame.union, done)
+            return reduce(DataFrame.union, done), None
         crowd = grown.join(over, "node")
         large = crowd.join(documents, "doc").select("doc", "sketch", "tree", "node")
-    block = F.pmod(F.xxhash64("doc"), F.ceil(F.col("n") / _NODE))
-    blocks = F.when(F.col("doc") == F.col("first"), F.sequence(F.lit(0).cast("long"), F.ceil(F.col("n") / _NODE) - 1)).otherwise(F.array(block))
-    rest = crowd.withColumn("block", F.explode(blocks)).select("doc", "tree", F.xxhash64("node", "block").alias("node"))
-    return reduce(DataFrame.union, [*done, rest])
+    return reduce(DataFrame.union, done), crowd.select("doc", "node", "first")
+
+
+def crowd_groups(crowd: DataFrame) -> DataFrame:
+    """Large nodes that share documents, merged: each document once, with its ``crowd``, that one's size ``n`` and ``hub``."""
+    together = connected(crowd.select("doc", F.col("first").alias("root")))
+    members = crowd.groupBy("doc").agg(F.count("*").alias("times")).join(together, "doc", "left")
+    members = stored(members.select("doc", "times", F.coalesce("root", "doc").alias("crowd")), "crowds")
+    hub = F.max_by("doc", F.struct("times", -F.col("doc"))).alias("hub")
+    return members.join(F.broadcast(members.groupBy("crowd").agg(F.count("*").alias("n"), hub)), "crowd").drop("times")
+
+
+def around_hubs(groups: DataFrame) -> DataFrame:
+    """Cut each group into blocks that all hold its hub: doc and node."""
+    n_blocks = F.ceil(F.col("n") / _NODE)
+    every = F.sequence(F.lit(0).cast("long"), n_blocks - 1)
+    blocks = F.when(F.col("doc") == F.col("hub"), every).otherwise(F.array(F.pmod(F.xxhash64("doc"), n_blocks)))
+    return groups.withColumn("block", F.explode(blocks)).select("doc", F.xxhash64("crowd", "block").alias("node"))
+
+
+def across_components(groups: DataFrame, roots: DataFrame) -> DataFrame:
+    """Nodes in which all documents of a group meet that may still join components: doc and node.
+
+    The documents of the largest component need not meet each other again.  They and the others are
+    cut into blocks, and each pair of blocks with at least one of the others makes a node.
+    """
+    own = groups.join(roots, "doc", "left").select("doc", "crowd", F.coalesce("root", "doc").alias("root"))
+    parts = own.groupBy("crowd", "root").agg(F.count("*").alias("n"))
+    sizes = parts.groupBy("crowd").agg(F.sum("n").alias("n"), F.max(F.struct("n", "root")).alias("most")).where("n > most.n")
+    blocks = lambda n: F.ceil(n * 2 / _NODE)
+    loose = blocks(F.col("n") - F.col("most.n"))
+    sizes = sizes.select("crowd", F.col("most.root").alias("most"), loose.alias("loose"), blocks(F.col("most.n")).alias("firm"))
+    is_firm, place = F.col("root") == F.col("most"), F.xxhash64("doc")
+    block = F.when(is_firm, F.col("loose") + F.pmod(place, "firm")).otherwise(F.pmod(place, "loose"))
+    others = F.sequence(F.lit(0).cast("long"), F.col("loose") + F.when(is_firm, 0).otherwise(F.col("firm")) - 1)
+    met = own.join(F.broadcast(sizes), "crowd").withColumn("block", block).withColumn("other", F.explode(others))
+    pair = F.xxhash64("crowd", F.least("block", "other"), F.greatest("block", "other"))
+    return met.where("block != other").select("doc", pair.alias("node"))
+
+
+def node_links(nodes: DataFrame, sketches: DataFrame, docs: DataFrame) -> DataFrame:
+    """Compare the documents of each node: columns ``doc`` and ``root``, the first of its component there."""
+    nodes = stored(_once(stored(nodes, "nodes")).join(sketches, "doc"), "nodes")
+    parts = stored(_in_bins(nodes, "sketch").applyInArrow(_alike, "doc long, node long"), "parts")
+    wanted = docs.join(parts.select("doc").distinct(), "doc").dropDuplicates(["doc"])
+    sets = wanted.mapInArrow(_shingle_sets, "doc long, shingles binary")
+    parts = stored(_once(parts).join(sets, "doc"), "parts")
+    return _in_bins(parts, "shingles").applyInArrow(_compare, "doc long, root long")
 
 
 def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -236,12 +283,15 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     full = sketched.where("n_shingles > 0")
     classes = stored(full.groupBy(*same).agg(F.min("doc").alias("root"), F.min("sketch").alias("sketch")), "classes")
     sketches = classes.select(F.col("root").alias("doc"), "sketch").dropDuplicates(["doc"])
-    nodes = stored(_once(stored(small_nodes(sketches), "nodes")).join(sketches, "doc"), "nodes")
-    parts = stored(_in_bins(nodes, "sketch").applyInArrow(_alike, "doc long, node long"), "parts")
-    wanted = docs.join(parts.select("doc").distinct(), "doc").dropDuplicates(["doc"])
-    sets = wanted.mapInArrow(_shingle_sets, "doc long, shingles binary")
-    parts = stored(_once(parts).join(sets, "doc"), "parts")
-    roots = connected(_in_bins(parts, "shingles").applyInArrow(_compare, "doc long, root long"))
+    nodes, crowd = branched(sketches)
+    if crowd is None:
+        roots = connected(node_links(nodes, sketches, docs))
+    else:
+        groups = stored(crowd_groups(crowd), "groups")
+        roots = connected(node_links(nodes.union(around_hubs(groups)), sketches, docs))
+        apart = stored(across_components(groups, roots), "apart")
+        if not apart.isEmpty():
+            roots = connected(roots.union(node_links(apart, sketches, docs)))
     own = classes.select(*same, F.col("root").alias("doc")).join(roots, "doc", "left")
     own = own.select(*same, F.coalesce("root", "doc").alias("component_id"))
     found = sketched.select("doc", *same).join(own, same, "left").withColumn("component_id", F.coalesce("component_id", "doc"))

@@ -65,6 +65,27 @@ def test_near_copies_match_all_pairs(docs):
     }
 
 
+def test_crowds_of_different_copies_are_linked_through_their_originals(spark, monkeypatch):
+    monkeypatch.setattr(near_copies, "_NODE", 20)
+    monkeypatch.setattr(near_copies, "_DEPTH", 2)
+
+    def copies(original: list[str], first: int, n: int) -> list[tuple[int, list[str]]]:
+        """Texts that share three quarters with the original, but less with each other."""
+        found = []
+        for key in range(first, first + n):
+            text = list(original)
+            for place in np.random.default_rng(key).choice(40, 5, replace=False):
+                text[place * 5] = f"new{key}"
+            found.append((key, text))
+        return found
+
+    original = some_words(7, 200)
+    second = copies(original, 100, 300)
+    rows = [*second, (900, original), *copies(second[50][1], 1000, 60), (2000, some_words(8, 200))]
+    found = near_copies.near_copies(spark.createDataFrame([(k, " ".join(x)) for k, x in rows], "doc_id long, text string"))
+    assert {k: r.component_id for k, r in by_id(found).items()} == {k: 2000 if k == 2000 else 100 for k, _ in rows}
+
+
 @pytest.mark.parametrize("crowd", [2000, 1])
 def test_repeats_match_a_list_of_all_windows(docs, monkeypatch, crowd):
     monkeypatch.setattr(repeats, "_CROWD", crowd)
