@@ -138,6 +138,17 @@ def test_likelihood_prefers_the_word_order_of_the_corpus(spark):
     assert found[10].score > found[11].score + 50 and found[10].score > found[10].base_score
 
 
+def test_pairs_of_rare_words_count_as_much_as_those_of_frequent_words(spark, monkeypatch):
+    seen = some_words(5, 400)
+    rows = [(1, " ".join(seen)), (2, "the " * 400), (10, " ".join(seen[:99]))]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    scores = []
+    for frequent in (1 << 20, 50):
+        monkeypatch.setattr(likelihood, "_FREQUENT", frequent)
+        scores.append({k: r.score for k, r in by_id(likelihood.text_likelihood(table, F.col("doc_id") < 10)).items()})
+    assert scores[0] == pytest.approx(scores[1])
+
+
 def test_likelihood_without_training_texts(spark):
     rows = [(1, "a b"), (1, None), (None, "a")]
     found = likelihood.text_likelihood(spark.createDataFrame(rows, "doc_id long, text string"), F.lit(None).cast("boolean")).collect()
