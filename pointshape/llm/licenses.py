@@ -2,9 +2,8 @@
 
 A document's lines, its passages between blank lines and its whole text are compared with
 licence templates by the Dice coefficient of their sets of word bigrams.  Texts can only reach
-a given coefficient if they are about equally long, so a unit meets just the templates whose
-admissible numbers of words include its own: an equality join with the small template table.
-No bigrams are made for units that no template admits.
+a given coefficient if they have about equally many bigrams, so a unit meets just the templates
+whose admissible numbers of bigrams include its own: an equality join with the small template table.
 """
 
 from __future__ import annotations
@@ -70,11 +69,6 @@ def words(text: Column) -> Column:
     return F.split(F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")), " ")
 
 
-def n_words(text: Column) -> Column:
-    """How many words white space separates in a text."""
-    return F.coalesce(F.size(F.split(F.trim(text), r"[\x20\x09-\x0D]+")), F.lit(0))
-
-
 def bigrams(words: Column) -> Column:
     """Hashes of the distinct pairs of neighbouring words."""
     pair = lambda w: F.transform(F.slice(w, 2, F.size(w)), lambda b, i: F.xxhash64(F.get(w, i), b))
@@ -82,18 +76,17 @@ def bigrams(words: Column) -> Column:
 
 
 def template_sizes(spark: SparkSession, templates: list[tuple[str, str]], least: float) -> DataFrame:
-    """One row per template and number of words that a text may have to be compared with it."""
+    """One row per template and number of bigrams that a text may have to reach the coefficient ``least`` with it."""
     table = spark.createDataFrame([(i, *x) for i, x in enumerate(templates)], "template int, license string, wording string")
-    n = n_words(F.col("wording"))
-    low, high = F.ceil(n * least / (2 - least)).cast("int"), F.floor(n * (2 - least) / least).cast("int")
-    return table.select(
-        "template", "license", bigrams(words(F.col("wording"))).alias("known"), F.explode(F.sequence(low, high)).alias("n_words")
-    )
+    table = table.select("template", "license", bigrams(words(F.col("wording"))).alias("known"))
+    n, most = F.size("known"), (2 - least) / least
+    low, high = F.ceil(n / most - 1e-6).cast("int"), F.floor(n * most + 1e-6).cast("int")  # rounding must not exclude a bound
+    return table.where(n > 0).select("*", F.explode(F.sequence(low, high)).alias("n_bigrams"))
 
 
 def _parts(unit: str, found: Column) -> Column:
-    """Parts of a text with their kind and position, in one array so that the text is split once."""
-    part = lambda x, i: F.struct(F.lit(unit).alias("unit"), (i + 1).alias("position"), x.alias("words"))
+    """Bigrams of a text's parts with their kind and position, in one array so that the text is split once."""
+    part = lambda x, i: F.struct(F.lit(unit).alias("unit"), (i + 1).alias("position"), bigrams(words(x)).alias("found"))
     return F.transform(found, part)
 
 
@@ -125,14 +118,10 @@ def scan(
                 _if(whole.contains("\n"), _parts("text", F.array(whole))),
             )
         ).alias("part"),
-    ).select(key, "part.*", n_words(F.col("part.words")).alias("n_words"))
+    ).select(key, "part.*", F.size("part.found").alias("n_bigrams"))
     sizes = template_sizes(docs.sparkSession, templates or TEMPLATES, least)
-    dice = lambda found: 2 * F.size(F.array_intersect(found, "known")) / (F.size(found) + F.size("known"))
-    matches = (
-        units.join(F.broadcast(sizes), "n_words")
-        .withColumn("dice", F.transform(F.array(bigrams(words(F.col("words")))), dice)[0])
-        .where(F.col("dice") >= least)
-    )
+    dice = 2 * F.size(F.array_intersect("found", "known")) / (F.size("found") + F.size("known"))
+    matches = units.join(F.broadcast(sizes), "n_bigrams").withColumn("dice", dice).where(F.col("dice") >= least)
     best = F.max_by(F.struct("license", "template", "dice"), F.struct("dice", -F.col("template")))
     return (
         matches.groupBy(key, "unit", "position")

@@ -185,6 +185,16 @@ def test_licences_are_found_in_lines_and_passages(spark):
     assert [(r.doc_id, r.unit, r.position, r.license) for r in found] == [(1, "line", 2, "MIT")]
 
 
+def test_licences_are_found_whatever_punctuation_surrounds_them(spark):
+    notices = [
+        ("/* Released under the MIT License. */", "MIT"),
+        ("<!-- Licensed under the Apache License, Version 2.0. -->", "Apache-2.0"),
+        ("Licensed under CC-BY 4.0.", "CC-BY-4.0"),
+    ]
+    found = licenses.scan(spark.createDataFrame([(i, x) for i, (x, _) in enumerate(notices)], "doc_id long, text string"))
+    assert {k: (r.license, r.dice) for k, r in by_id(found).items()} == {i: (x, 1.0) for i, (_, x) in enumerate(notices)}
+
+
 def test_fingerprints_follow_edits(docs):
     found = by_id(fingerprints.follow_edits(docs))
     texts = [(key, text or "") for key, text in TEXTS]
