@@ -20,6 +20,7 @@ from pyspark.sql.window import Window
 _LEAF = 512
 _SHARD, _BLOCK = 1 << 14, 1 << 12  # points of a tree, queries searched together
 _SPARE = 8  # found beyond k, so that rounding can't decide at the edge
+_ROUNDING = 1e-12  # scores that differ by less, relative to the vectors' lengths, may be equal
 
 
 class VantageTree:
@@ -43,9 +44,13 @@ class VantageTree:
         return vantage, radius, self._split(rows[near]), self._split(rows[~near])
 
     def search(self, queries: np.ndarray, k: int, reach: float = 1.0) -> tuple[np.ndarray, np.ndarray]:
-        """For each query the rows with the k largest inner products, and these; missing ones are -1 and -inf."""
+        """For each query the rows with the k largest inner products, and these; missing ones are -1 and -inf.
+
+        Ties go to the earlier row.
+        """
         self.queries = np.column_stack([queries, np.zeros(len(queries))])
         self.lengths = np.einsum("ij,ij->i", queries, queries)
+        self.slack = _ROUNDING * np.sqrt(self.lengths * self.square)
         self.found = np.full((len(queries), k), -1)
         self.scores = np.full((len(queries), k), -np.inf)
         self.reach = reach
@@ -58,7 +63,13 @@ class VantageTree:
         if isinstance(node, np.ndarray):
             scores = np.hstack([self.scores[who], self.queries[who, :-1] @ self.points[node].T])
             rows = np.hstack([self.found[who], np.broadcast_to(node, (len(who), len(node)))])
-            best = np.argpartition(-scores, self.found.shape[1] - 1, axis=1)[:, : self.found.shape[1]]
+            k = self.found.shape[1]
+            best = np.argpartition(-scores, k - 1, axis=1)[:, :k]
+            edge = np.take_along_axis(scores, best, 1).min(axis=1) - self.slack[who]
+            for i in np.flatnonzero(np.isfinite(edge) & ((scores >= edge[:, None]).sum(axis=1) > k)):
+                tied = np.flatnonzero(scores[i] >= edge[i])
+                exact = (self.queries[who[i], :-1] * self.points[rows[i, tied]]).sum(axis=1)
+                best[i] = tied[np.lexsort((rows[i, tied], -exact))[:k]]
             self.scores[who], self.found[who] = np.take_along_axis(scores, best, 1), np.take_along_axis(rows, best, 1)
             return
         vantage, radius, near, far = node
@@ -66,7 +77,8 @@ class VantageTree:
         inside = distance < radius
         self._visit(near, who[inside])
         self._visit(far, who[~inside])
-        worst = np.sqrt(np.maximum(self.lengths[who] + self.square - 2 * self.scores[who].min(axis=1), 0)) * self.reach
+        least = self.scores[who].min(axis=1) - self.slack[who]
+        worst = np.sqrt(np.maximum(self.lengths[who] + self.square - 2 * least, 0)) * self.reach
         self._visit(far, who[inside & (distance + worst >= radius)])
         self._visit(near, who[~inside & (distance - worst <= radius)])
 
@@ -98,6 +110,7 @@ def nearest(
     def search(points: pa.Table, asked: pa.Table) -> pa.Table:
         if not len(points) or not len(asked):
             return empty
+        points = points.sort_by("id")  # ties go to the earlier row
         ids, own = points["id"].to_numpy(), asked["id"].to_numpy()
         space, wanted = _matrix(points["vector"]), _matrix(asked["vector"])
         found, _ = VantageTree(space).search(wanted, k + 1 + _SPARE, reach)

@@ -170,6 +170,16 @@ def test_nearest_vectors_match_brute_force(spark):
         assert np.allclose(own.score, best) and query not in set(own.vec_id)
 
 
+def test_ties_between_many_different_vectors_go_to_the_smaller_key(spark):
+    points = (np.random.default_rng(9).permutation(np.arange(1, 4096))[:, None] >> np.arange(12) & 1).astype(float)
+    vectors = spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(points)], "vec_id long, embedding array<double>")
+    found = neighbours.nearest(vectors, vectors.where("vec_id % 500 = 0"), k=5).toPandas().sort_values("rank")
+    for query in range(0, 4095, 500):
+        scores = points @ points[query]
+        scores[query] = -1
+        assert found[found.query_id == query].vec_id.tolist() == np.lexsort((np.arange(len(points)), -scores))[:5].tolist()
+
+
 def test_quality_is_learned_from_labels(spark):
     good = [(i, "\n".join(" ".join(some_words(i * 9 + k, 12)) + "." for k in range(5)), 1) for i in range(60)]
     bad = [(i, "\n".join("BUY!! " * 12 for _ in range(5)), 0) for i in range(60, 120)]
