@@ -96,6 +96,12 @@ class Words:
         offsets = np.concatenate([[0], np.cumsum(self.ends - self.starts)]).astype(np.int64)
         return pa.Array.from_buffers(pa.large_binary(), len(self.starts), [None, pa.py_buffer(offsets), pa.py_buffer(self.data[inside])])
 
+    def joined(self, kept: np.ndarray) -> pa.Array:
+        """Each row's kept words, joined by single spaces."""
+        before = np.append(0, np.cumsum(kept))
+        words = self.column().filter(pa.array(kept, pa.bool_())).cast(pa.string())
+        return pc.binary_join(pa.ListArray.from_arrays(pa.array(before[self.rows].astype(np.int32)), words), " ")
+
 
 def words_of(column: pa.Array, lower: bool = False) -> Words:
     """Find the words of every row; ``lower`` turns A to Z into a to z first."""
