@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pointshape.functions.vectors import AXES
-from pointshape.operators import assign, measure, pca, shape, silhouette
+from pointshape.operators import assign, density, measure, pca, shape, silhouette
 from pointshape.plans import inputs
 from pointshape.session import run_dir, stage
 from pointshape.sources import tables
@@ -259,3 +259,8 @@ def outlier_rule_check(spark: SparkSession, folder: str, factor: float = 3.0) ->
         F.count_if(f).alias("flagged"),
         F.count_if(F.col("excluded") & f).alias("in_both"),
     )
+
+
+def find_objects_by_density(spark: SparkSession, folder: str) -> DataFrame:
+    """Every set's objects and stray points from where its curated points lie densely, without a model."""
+    return density.find_objects(inputs.curated(spark, folder), tables.point_sets(spark, folder))
