@@ -8,7 +8,6 @@ All sets and all k are fitted together (see ``operators.kmeans``).
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -16,7 +15,6 @@ from pyspark.sql import functions as F
 
 from pointshape.functions.vectors import AXES, point_of
 from pointshape.operators import kmeans, shape
-from pointshape.operators.assign import current_models
 from pointshape.plans import inputs
 from pointshape.session import run_dir, stage
 from pointshape.sources import tables
@@ -193,43 +191,6 @@ def structure_report_first(spark: SparkSession, folder: str) -> DataFrame:
     return structure(spark, inputs.clean(spark, folder), run_dir(spark, "structure_report_first"), init="first")
 
 
-def publish_centroid_model(spark: SparkSession, folder: str, seed: int = 42, default_k: int = 6) -> DataFrame:
-    """Refit every set with points and append the centres as its next model version.
-
-    k is the cluster count of the set's current model, or ``default_k`` without one.
-    Returns the model table after publishing; earlier versions are unchanged.
-    """
-    out = run_dir(spark, "publish_centroid_model")
-    models = tables.centroid_models(spark, folder)
-    models.write.mode("errorifexists").parquet(f"{out}/models")
-    return publish(spark, inputs.clean(spark, folder), f"{out}/models", f"{out}/work", seed, default_k)
-
-
-def publish(spark: SparkSession, clean: DataFrame, model_path: str, work: str, seed: int = 42, default_k: int = 6) -> DataFrame:
-    """Fit and append one new model version per set of ``clean`` to the table at ``model_path``."""
-    models = spark.read.parquet(model_path)
-    now = dt.datetime.now(dt.timezone.utc)
-    cur = current_models(models).groupBy("set_id").agg(
-        F.count(F.lit(1)).alias("k"), F.max("version").alias("version")
-    )
-    info = {r.set_id: (r.k, r.version) for r in cur.collect()}
-    top = models.agg(F.max("model_id")).first()[0] or 0
-    pts = staged_points(clean, work)
-    sets = [r.set_id for r in pts.select("set_id").distinct().collect()]
-    plan = {s: [info.get(s, (default_k, 0))[0]] for s in sets}
-    centres, _ = kmeans.fit(pts, plan, D, "parallel", seed)
-    rows = []
-    for i, s in enumerate(sorted(sets)):
-        k, version = info.get(s, (default_k, 0))
-        for c, centre in enumerate(centres.get((s, k), [])):
-            rows.append((top + 1 + i, s, version + 1, c, [float(v) for v in centre], now))
-    new = spark.createDataFrame(
-        rows, "model_id long, set_id long, version int, cluster int, center array<double>, trained_at timestamp"
-    )
-    new.select(*models.columns).write.mode("append").parquet(model_path)
-    return spark.read.parquet(model_path)
-
-
 def mean_centres(labelled: DataFrame, dims: int = D, keys: Sequence[str] = ("set_id", "cluster")) -> DataFrame:
     """Each cluster's mean as its centre: (keys..., center)."""
     x = [F.get(F.col("point"), j) for j in range(dims)]

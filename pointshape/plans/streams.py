@@ -8,10 +8,13 @@ with the same output folder and they resume from their checkpoints.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from pointshape.functions.vectors import AXES
 from pointshape.session import run_dir
 from pointshape.sources import tables
 from pointshape.streaming import jobs as S
+from pointshape.streaming.deliveries import ingest_deliveries
 
 
 def _arrivals(folder: str, table: str) -> str:
@@ -30,14 +33,12 @@ def stream_ingest_point_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_point_lines_restart(spark: SparkSession, folder: str) -> DataFrame:
-    """Restartable ingest: run the checkpointed stream until it has consumed every delivery.
+    """Restartable ingest of upload lines: one committed group of deliveries after another.
 
-    Stopping at any moment and running again with the same output folder neither loses
-    nor repeats a delivery; only committed micro-batches are ever read.
+    A stopped run leaves whole deliveries only, and the next one goes on after them.
     """
     out = run_dir(spark, "ingest_point_lines_restart")
-    for _ in range(2):
-        S.ingest_lines(spark, _arrivals(folder, "point_lines"), tables.point_sets(spark, folder), tables.point_lines(spark, folder), out)
+    ingest_deliveries(tables.point_lines(spark, folder), tables.point_sets(spark, folder), out)
     return S.ingested_points(spark, out)
 
 
@@ -56,6 +57,20 @@ def stream_merge_point_changes(spark: SparkSession, folder: str) -> DataFrame:
     return S.merged_table(spark, out)
 
 
+def compact_point_logs(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream points and changes into the merged table, then compact it: the winning version of every point.
+
+    Deletes stay in the table, so that an older upsert that arrives later can't revive a point.
+    """
+    out = run_dir(spark, "compact_point_logs")
+    S.merge_stream(spark, _arrivals(folder, "points"), _arrivals(folder, "point_changes"), tables.point_sets(spark, folder),
+                   tables.points(spark, folder), tables.point_changes(spark, folder), out)
+    S.compact_tables(spark, out)
+    return S.table_of(spark, out, "merged").rows().select(
+        "point_id", "set_id", F.col("is_delete").alias("deleted"), *AXES, F.col("time").alias("version_at"), "change_id"
+    )
+
+
 def stream_score_points(spark: SparkSession, folder: str) -> DataFrame:
     """Score points as they stream in; the result is each point's current score."""
     out = run_dir(spark, "stream_score_points")

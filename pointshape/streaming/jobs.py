@@ -1,9 +1,14 @@
-"""Streaming ingest, curation, change merging, scoring and running statistics."""
+"""Streaming ingest, curation, change merging, scoring and running statistics.
+
+Every job keeps its result in a table whose rows replace each other (see ``current``): micro-batches
+are added to it, readers see the current rows, and ``compact_tables`` drops what is superseded.
+"""
 
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -14,8 +19,9 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pointshape.functions.joins import broadcast_checked
 from pointshape.functions.vectors import AXES, point_of
 from pointshape.operators import assign, changes as C
-from pointshape.operators.curate import CURATED_COLUMNS, excluded_by_rule, first_bad_axis, latest_by_key
+from pointshape.operators.curate import CURATED_COLUMNS, excluded_by_rule, first_bad_axis
 from pointshape.sources import lines as L
+from pointshape.streaming.current import CurrentTable, latest_by
 
 # The state function runs in Python workers; ship this module's code with the task.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -43,9 +49,14 @@ def run(query_builder, checkpoint: str, available_now: bool = True):
     return q
 
 
-def append_log(stream: DataFrame, out: str, checkpoint: str, available_now: bool = True):
-    """Append a stream to a Parquet log; the file sink records which batches committed."""
-    return run(stream.writeStream.format("parquet").option("path", out).outputMode("append"), checkpoint, available_now)
+def keep_current(stream: DataFrame, out: str, tables: Sequence[str], available_now: bool = True, mode: str = "append"):
+    """Add every micro-batch to tables below ``out``, each of which takes its own rows from it."""
+
+    def add(batch: DataFrame, number: int) -> None:
+        for name in tables:
+            table_of(batch.sparkSession, out, name).add(TABLES[name].taken(batch), number)
+
+    return run(stream.writeStream.outputMode(mode).foreachBatch(add), f"{out}/checkpoint", available_now)
 
 
 # --- ingest of upload lines -------------------------------------------------------------
@@ -71,25 +82,20 @@ def checked_lines_stream(lines: DataFrame, point_sets: DataFrame) -> DataFrame:
 
 def ingest_lines(spark: SparkSession, source: str, point_sets: DataFrame, like: DataFrame, out: str,
                  max_files: int | None = None, available_now: bool = True):
-    """Stream upload lines into the checked-line log at ``out/log``."""
+    """Stream upload lines into the table of checked lines."""
     stream = checked_lines_stream(file_stream(spark, source, like, max_files), point_sets)
-    return append_log(stream, f"{out}/log", f"{out}/checkpoint", available_now)
-
-
-def _latest_delivery_rows(log: DataFrame) -> DataFrame:
-    latest = log.groupBy("path").agg(F.max("loaded_at").alias("loaded_at"))
-    return log.join(latest, ["path", "loaded_at"]).dropDuplicates(["path", "line_no", "loaded_at"])
+    return keep_current(stream, out, ["lines"], available_now)
 
 
 def ingested_points(spark: SparkSession, out: str) -> DataFrame:
-    """Accepted lines of the latest committed delivery of each path."""
-    rows = _latest_delivery_rows(spark.read.parquet(f"{out}/log"))
+    """Accepted lines of the latest delivery of each path."""
+    rows = table_of(spark, out, "lines").rows()
     return rows.where(F.col("reason").isNull()).select("set_id", "path", "line_no", "coords")
 
 
 def ingest_quarantine(spark: SparkSession, out: str) -> DataFrame:
-    """Rejected lines of the latest committed delivery of each path."""
-    rows = _latest_delivery_rows(spark.read.parquet(f"{out}/log"))
+    """Rejected lines of the latest delivery of each path."""
+    rows = table_of(spark, out, "lines").rows()
     return rows.where(F.col("reason").isNotNull()).select("set_id", "path", "line_no", "value", "reason")
 
 
@@ -108,21 +114,19 @@ def checked_points_stream(points: DataFrame, point_sets: DataFrame) -> DataFrame
 
 def curate_stream(spark: SparkSession, source: str, point_sets: DataFrame, like: DataFrame, out: str,
                   max_files: int | None = None, available_now: bool = True):
-    """Stream delivered points into the version log at ``out/log``."""
+    """Stream delivered points into the curated table, and invalid rows into its quarantine."""
     stream = checked_points_stream(file_stream(spark, source, like, max_files), point_sets)
-    return append_log(stream, f"{out}/log", f"{out}/checkpoint", available_now)
+    return keep_current(stream, out, ["points", "invalid_points"], available_now)
 
 
 def curated_points(spark: SparkSession, out: str) -> DataFrame:
-    """The curated table: per point the valid logged version with the greatest loaded_at."""
-    log = spark.read.parquet(f"{out}/log").where(F.col("bad_axis").isNull())
-    return latest_by_key(log, "point_id", "loaded_at", CURATED_COLUMNS[1:]).select(*CURATED_COLUMNS)
+    """The curated table: per point the valid version with the greatest loaded_at."""
+    return table_of(spark, out, "points").rows()
 
 
 def curate_quarantine(spark: SparkSession, out: str) -> DataFrame:
-    """Invalid logged rows with their failing axis (-1 for an unknown set)."""
-    log = spark.read.parquet(f"{out}/log").where(F.col("bad_axis").isNotNull())
-    return log.select("point_id", "set_id", "loaded_at", "batch", F.col("bad_axis").alias("axis"))
+    """Invalid rows with their failing axis (-1 for an unknown set)."""
+    return table_of(spark, out, "invalid_points").rows()
 
 
 # --- scores -------------------------------------------------------------------------------
@@ -130,20 +134,19 @@ def curate_quarantine(spark: SparkSession, out: str) -> DataFrame:
 
 def score_stream(spark: SparkSession, source: str, point_sets: DataFrame, models: DataFrame, like: DataFrame,
                  out: str, max_files: int | None = None, available_now: bool = True):
-    """Score every arriving valid version against its set's current model into ``out/log``."""
+    """Score every arriving valid version against its set's current model into the table of scores."""
     checked = checked_points_stream(file_stream(spark, source, like, max_files), point_sets)
     valid = checked.where(F.col("bad_axis").isNull()).withColumn("point", point_of(AXES))
     scored = assign.label_points(valid, assign.current_models(models), dims=len(AXES)).select(
         "point_id", "set_id", "loaded_at", "excluded", "model_id", "cluster",
         F.sqrt(F.greatest(F.col("d2"), F.lit(0.0))).alias("distance"),
     )
-    return append_log(scored, f"{out}/log", f"{out}/checkpoint", available_now)
+    return keep_current(scored, out, ["scores"], available_now)
 
 
 def current_scores(spark: SparkSession, out: str) -> DataFrame:
     """Scores of each point's latest valid version, unless that version is excluded."""
-    cols = ["set_id", "excluded", "model_id", "cluster", "distance", "loaded_at"]
-    latest = latest_by_key(spark.read.parquet(f"{out}/log"), "point_id", "loaded_at", cols)
+    latest = table_of(spark, out, "scores").rows()
     return latest.where(~F.col("excluded")).select("point_id", "set_id", "model_id", "cluster", "distance")
 
 
@@ -182,7 +185,7 @@ def _count_moves(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterat
 
 def cluster_count_stream(spark: SparkSession, source: str, point_sets: DataFrame, models: DataFrame, like: DataFrame,
                          out: str, max_files: int | None = None, available_now: bool = True):
-    """Keep per-point state of its counted cluster and log +1/-1 moves to ``out/log``."""
+    """Keep per-point state of its counted cluster and add up its +1/-1 moves in the table of counts."""
     checked = checked_points_stream(file_stream(spark, source, like, max_files), point_sets)
     valid = checked.where(F.col("bad_axis").isNull()).withColumn("point", point_of(AXES))
     scored = assign.label_points(valid, assign.current_models(models), dims=len(AXES)).select(
@@ -191,13 +194,13 @@ def cluster_count_stream(spark: SparkSession, source: str, point_sets: DataFrame
     moves = scored.groupBy("point_id").applyInPandasWithState(
         _count_moves, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
-    return append_log(moves, f"{out}/log", f"{out}/checkpoint", available_now)
+    return keep_current(moves, out, ["counts"], available_now)
 
 
 def cluster_counts(spark: SparkSession, out: str) -> DataFrame:
-    """Current point count per (set, cluster): the sum of logged moves, clusters with points."""
-    log = spark.read.parquet(f"{out}/log")
-    return log.groupBy("set_id", "cluster").agg(F.sum("delta").alias("n")).where(F.col("n") > 0)
+    """Current point count per (set, cluster), for clusters with points."""
+    counts = table_of(spark, out, "counts").rows()
+    return counts.where(F.col("delta") > 0).select("set_id", "cluster", F.col("delta").alias("n"))
 
 
 # --- running axis bounds ------------------------------------------------------------------
@@ -207,7 +210,7 @@ def axis_bounds_stream(spark: SparkSession, source: str, point_sets: DataFrame,
                        max_files: int | None = None, available_now: bool = True):
     """Running min, max and count of valid rows per set, kept in streaming state.
 
-    Each micro-batch writes the updated sets into its own numbered folder.
+    Each micro-batch replaces the rows of the sets it has updated.
     """
     checked = checked_points_stream(file_stream(spark, source, like, max_files), point_sets)
     valid = checked.where(F.col("bad_axis").isNull())
@@ -216,20 +219,12 @@ def axis_bounds_stream(spark: SparkSession, source: str, point_sets: DataFrame,
         aggs += [F.min(c).alias(f"lo_{j}"), F.max(c).alias(f"hi_{j}")]
     running = valid.groupBy("set_id").agg(*aggs)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        # A batch replayed after a restart rewrites only its own numbered folder.
-        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
-            f"{out}/log/batch_id={batch_id}"
-        )
-
-    return run(running.writeStream.outputMode("update").foreachBatch(write), f"{out}/checkpoint", available_now)
+    return keep_current(running, out, ["bounds"], available_now, mode="update")
 
 
 def running_axis_bounds(spark: SparkSession, out: str) -> DataFrame:
     """Latest running bounds per (set, axis)."""
-    log = spark.read.option("basePath", f"{out}/log").parquet(f"{out}/log/batch_id=*")
-    cols = ["row_count", *[f"lo_{j}" for j in range(len(AXES))], *[f"hi_{j}" for j in range(len(AXES))]]
-    latest = latest_by_key(log, "set_id", "batch_id", cols)
+    latest = table_of(spark, out, "bounds").rows()
     rows = F.array(
         *[F.struct(F.lit(j).alias("axis"), F.col(f"lo_{j}").alias("lo"), F.col(f"hi_{j}").alias("hi")) for j in range(len(AXES))]
     )
@@ -242,18 +237,77 @@ def running_axis_bounds(spark: SparkSession, out: str) -> DataFrame:
 def merge_stream(spark: SparkSession, points_source: str, changes_source: str, point_sets: DataFrame,
                  points_like: DataFrame, changes_like: DataFrame, out: str,
                  max_files: int | None = None, available_now: bool = True):
-    """Stream delivered points and changes, in any interleaving, into one candidate log.
+    """Stream delivered points and changes, in any interleaving, into the merged point table.
 
-    Invalid upserts go to the quarantine log; deletes stay in the log as tombstones.
+    Deletes stay in the table, so that an older upsert can't revive a point.  Invalid upserts go to
+    the quarantine.
     """
     pts = file_stream(spark, points_source, points_like, max_files)
     chs = file_stream(spark, changes_source, changes_like, max_files)
     cands, quarantine = C.candidates(pts, chs, point_sets)
-    q1 = append_log(cands, f"{out}/log", f"{out}/checkpoint", available_now)
-    q2 = append_log(quarantine, f"{out}/quarantine", f"{out}/checkpoint_quarantine", available_now)
+    q1 = keep_current(cands, out, ["merged"], available_now)
+    q2 = keep_current(quarantine, f"{out}/quarantine", ["invalid_changes"], available_now)
     return q1, q2
 
 
 def merged_table(spark: SparkSession, out: str) -> DataFrame:
-    """The merged point table: the winning logged candidate per point, deletes removed."""
-    return C.merged_points(C.winners(spark.read.parquet(f"{out}/log")))
+    """The merged point table: the winning candidate per point, deletes removed."""
+    return C.merged_points(table_of(spark, out, "merged").rows())
+
+
+# --- tables ---------------------------------------------------------------------------------
+
+
+@dataclass(frozen=True)
+class Kept:
+    """Which rows of a micro-batch a table takes, and how its rows replace each other."""
+
+    reduce: Callable[[DataFrame], DataFrame]
+    taken: Callable[[DataFrame], DataFrame] = lambda batch: batch
+
+
+def _latest_deliveries(lines: DataFrame) -> DataFrame:
+    """Lines of the latest delivery of each path, once each."""
+    latest = lines.groupBy("path").agg(F.max("loaded_at").alias("loaded_at"))
+    return lines.join(latest, ["path", "loaded_at"]).dropDuplicates(["path", "line_no", "loaded_at"]).select(lines.columns)
+
+
+def _valid(batch: DataFrame) -> DataFrame:
+    return batch.where(F.col("bad_axis").isNull()).select(*CURATED_COLUMNS)
+
+
+def _invalid(batch: DataFrame) -> DataFrame:
+    rows = batch.where(F.col("bad_axis").isNotNull())
+    return rows.select("point_id", "set_id", "loaded_at", "batch", F.col("bad_axis").alias("axis"))
+
+
+TABLES = {
+    "lines": Kept(_latest_deliveries),
+    "points": Kept(latest_by("point_id", "loaded_at"), _valid),
+    "invalid_points": Kept(lambda rows: rows, _invalid),
+    "scores": Kept(latest_by("point_id", "loaded_at")),
+    "counts": Kept(lambda moves: moves.groupBy("set_id", "cluster").agg(F.sum("delta").alias("delta"))),
+    # Running counts never fall, so the row with the most rows behind it is the latest.
+    "bounds": Kept(latest_by("set_id", "row_count")),
+    "merged": Kept(C.winners),
+    "invalid_changes": Kept(lambda rows: rows),
+}
+
+
+def table_of(spark: SparkSession, out: str, name: str) -> CurrentTable:
+    """One of the tables that a streaming job keeps below its folder."""
+    return CurrentTable(spark, f"{out}/{name}", TABLES[name].reduce)
+
+
+def compact_tables(spark: SparkSession, out: str) -> dict[str, list[str]]:
+    """Compact all tables of a streaming job: those in its folder and in its quarantine.
+
+    Returns, for each table, the superseded folders that are left for storage clean-up.
+    """
+    left = {}
+    for name in TABLES:
+        folder = f"{out}/quarantine" if name == "invalid_changes" else out
+        table = table_of(spark, folder, name)
+        if table.exists():
+            left[name] = table.compact()
+    return left
