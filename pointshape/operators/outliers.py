@@ -3,8 +3,10 @@
 The typical distance is the median distance of the cluster's points to their centre.
 ``exact_median`` finds it without sorting a whole cluster in one task: a quantile sketch
 brackets the two middle ranks, one counting pass checks the bracket and counts the
-points below it, and only the points inside the bracket (a small band around the middle)
-are ranked.  A bracket that misses is widened and the pass repeated.
+points below it, and only the distinct values inside the bracket (a small band around the
+middle) are ranked, each with its number of points.  Equal distances are thus counted
+where they lie, however many they are.  A bracket that misses is widened and the pass
+repeated.
 """
 
 from __future__ import annotations
@@ -20,8 +22,6 @@ KEYS = ("set_id", "cluster")
 
 # Rank error of the quantile sketch is at most n / SKETCH_ACCURACY.
 SKETCH_ACCURACY = 10_000
-# Ranks below which a group's band is ranked directly, whatever the sketch says.
-BAND_LIMIT = 1_000_000
 
 
 def exact_median(df: DataFrame, value: str, keys: Sequence[str] = KEYS) -> DataFrame:
@@ -63,13 +63,12 @@ def exact_median(df: DataFrame, value: str, keys: Sequence[str] = KEYS) -> DataF
     band = df.join(checked.select(*keys, "lo", "hi", "below", "r1", "r2"), keys).where(
         (F.col(value) >= F.col("lo")) & (F.col(value) <= F.col("hi"))
     )
-    w = Window.partitionBy(*keys).orderBy(value)
-    ranked = band.withColumn("_rank", F.col("below") + F.row_number().over(w))
-    mid = ranked.where((F.col("_rank") == F.col("r1")) | (F.col("_rank") == F.col("r2")))
-    return mid.groupBy(*keys).agg(
-        F.avg(F.when(F.col("_rank") == F.col("r1"), F.col(value))).alias("_m1"),
-        F.avg(F.when(F.col("_rank") == F.col("r2"), F.col(value))).alias("_m2"),
-    ).select(*keys, ((F.col("_m1") + F.col("_m2")) / 2).alias("median"))
+    values = band.groupBy(*keys, value, "below", "r1", "r2").agg(F.count(F.lit(1)).alias("copies"))
+    up_to = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    ranked = values.withColumn("_last", F.col("below") + F.sum("copies").over(up_to))
+    holds = lambda rank: (F.col(rank) <= F.col("_last")) & (F.col(rank) > F.col("_last") - F.col("copies"))
+    middle = (F.max(F.when(holds("r1"), F.col(value))) + F.max(F.when(holds("r2"), F.col(value)))) / 2
+    return ranked.groupBy(*keys).agg(middle.alias("median"))
 
 
 def find_outliers(scored: DataFrame, factor: float = 3.0, keys: Sequence[str] = KEYS) -> DataFrame:

@@ -245,9 +245,13 @@ def center_points(df: DataFrame, dims: int, keys: Sequence[str] = KEYS, col: str
 
 
 def pca_project(df: DataFrame, pca: DataFrame, keys: Sequence[str] = KEYS, col: str = "point") -> DataFrame:
-    """Add ``scores`` (component j dotted with point - mean) and their Euclidean ``norm``."""
-    model = small_table(pca.select(*keys, F.col("mean").alias("_mean"), F.col("components").alias("_comp")))
-    joined = df.join(model, list(keys))
+    """Add ``scores`` (component j dotted with point - mean) and their Euclidean ``norm``.
+
+    NULL keys form groups like any other.
+    """
+    names = {key: f"_of_{key}" for key in keys}
+    model = small_table(pca.select(*(F.col(k).alias(n) for k, n in names.items()), F.col("mean").alias("_mean"), F.col("components").alias("_comp")))
+    joined = df.join(model, [F.col(k).eqNullSafe(F.col(n)) for k, n in names.items()]).drop(*names.values())
     centred = F.zip_with(F.col(col), F.col("_mean"), lambda p, m: p - m)
     scores = F.transform(F.col("_comp"), lambda c: dot(c, centred))
     out = joined.withColumn("scores", scores).drop("_mean", "_comp")

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Seed of the hash that decides which points a thinned plot keeps.
@@ -12,7 +12,7 @@ THIN_SEED = 42
 
 
 def scatter(df: DataFrame, col: str, axes: Sequence[int], keys: Sequence[str] = ("set_id", "cluster")) -> DataFrame:
-    """One row per point: keys, point_id and x, y, z taken from array ``col`` at ``axes``.
+    """One row per point: keys, point_id (if there is one) and x, y, z taken from array ``col`` at ``axes``.
 
     Two axes give a NULL ``z``.
     """
@@ -20,7 +20,27 @@ def scatter(df: DataFrame, col: str, axes: Sequence[int], keys: Sequence[str] =
         raise ValueError("a scatter plot takes two or three axes")
     picks = [F.get(F.col(col), j) for j in axes]
     z = picks[2] if len(axes) == 3 else F.lit(None).cast("double")
-    return df.select(*keys, "point_id", picks[0].alias("x"), picks[1].alias("y"), z.alias("z"))
+    return df.select(*keys, *({"point_id"} & {*df.columns}), picks[0].alias("x"), picks[1].alias("y"), z.alias("z"))
+
+
+def on_axes(
+    col: str, axes: Mapping[int, Sequence[int]], names: Sequence[str], others: Sequence[int] = (0, 1, 2), cluster: str = "cluster"
+) -> list[Column]:
+    """The plot coordinates of points whose clusters have axes of their own.
+
+    ``axes`` gives the two or three axes of a cluster by its number; ``others`` are those of all
+    other clusters.  Two axes leave the last coordinate NULL.
+    """
+    if any(len(chosen) not in (2, 3) for chosen in (others, *axes.values())):
+        raise ValueError("a scatter plot takes two or three axes")
+    pick = lambda chosen, i: F.get(F.col(col), chosen[i]) if i < len(chosen) else F.lit(None).cast("double")
+    found = []
+    for i, name in enumerate(names):
+        value = pick(others, i)
+        for number, chosen in axes.items():
+            value = F.when(F.col(cluster) == number, pick(chosen, i)).otherwise(value)
+        found.append(value.alias(name))
+    return found
 
 
 def thin(df: DataFrame, fraction: float, key: str = "point_id") -> DataFrame:

@@ -87,11 +87,16 @@ def embedding_label_pca(spark: SparkSession, folder: str, width: int = 64) -> Da
 LINE_COLUMNS = ("l_quantity", "l_extendedprice", "l_discount", "l_tax", "l_partkey", "l_suppkey")
 
 
-def table_group_pca(spark: SparkSession, folder: str) -> DataFrame:
-    """Grouped PCA of six numeric line-item columns per (return flag, line status)."""
+def finite_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Line items as points of six numeric columns, with their status group; rows with a missing or non-finite value are left out."""
     items = tables.read_table(spark, folder, "lineitem")
     point = F.array(*[F.col(c).cast("double") for c in LINE_COLUMNS])
     ok = F.forall(point, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) != float("inf")))
+    return items.select("l_returnflag", "l_linestatus", point.alias("point")).where(ok)
+
+
+def table_group_pca(spark: SparkSession, folder: str) -> DataFrame:
+    """Grouped PCA of six numeric line-item columns per (return flag, line status)."""
     keys = ("l_returnflag", "l_linestatus")
-    rows = items.select(*keys, point.alias("point")).where(ok)
+    rows = finite_lines(spark, folder)
     return pca.describe(pca.pca_fit(rows, 6, keys=keys), keys=keys).select(*keys, "n", "shares", "dimension")
