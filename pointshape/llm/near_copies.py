@@ -11,7 +11,8 @@ Only nodes that are still too large branch again.  Small nodes are compared exha
 the smallest hashes tell which documents may be linked at all, then the full sets of these decide.
 A node gives each document's component within it instead of all pairs.
 
-Nodes that stay large are crowds of near copies.  Crowds that share documents form a group, and a
+Large nodes whose documents resemble each other are crowds of near copies, which branching would
+only repeat.  Crowds that share documents form a group, and a
 group is first compared with its hub, the document that most of its nodes hold.  Then every document
 outside the group's largest component is compared with all others of the group, by pairs of blocks.
 
@@ -199,15 +200,28 @@ def _branch(entries: DataFrame, level: int) -> DataFrame:
     return entries.mapInArrow(children, "doc long, tree long, node long")
 
 
+def _likeness(entries: DataFrame) -> DataFrame:
+    """Whether each entry's document may be linked with the first one of its node, by their sketches."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own, first = (np.frombuffer(raw_bytes(batch[x])[0].tobytes(), "<u4").reshape(len(batch), -1) for x in ("sketch", "first_sketch"))
+            alike = pa.array((own == first).sum(axis=1) >= _ALIKE)
+            yield batch.select(["doc", "tree", "node", "first"]).append_column("alike", alike)
+
+    return entries.mapInArrow(compare, "doc long, tree long, node long, first long, alike boolean")
+
+
 def branched(documents: DataFrame) -> tuple[DataFrame, DataFrame | None]:
-    """Nodes of all trees that hold from two to ``_NODE`` documents, and those that stay larger, if any.
+    """Nodes of all trees that hold from two to ``_NODE`` documents, and the crowds, if any.
 
-    ``documents`` has doc and sketch.  The small nodes have doc and node, the large ones also ``first``,
-    their smallest document.
+    ``documents`` has doc and sketch.  The small nodes have doc and node, the crowds also ``first``,
+    their smallest document.  A crowd is a larger node most of whose documents resemble the first
+    one: branching would only repeat it in many children.  Larger nodes of other documents branch on.
     """
     trees = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(_TREES - 1).cast("long")))
     large = documents.select("doc", "sketch", trees.alias("tree")).withColumn("node", F.lit(0).cast("long"))
-    done = []
+    done, crowds = [], []
     for level in range(_DEPTH):
         grown = _branch(large, level)
         if level:
@@ -215,12 +229,19 @@ def branched(documents: DataFrame) -> tuple[DataFrame, DataFrame | None]:
         grown = stored(grown, "nodes")
         sizes = grown.groupBy("node").agg(F.count("*").alias("n"), F.min("doc").alias("first")).where("n > 1")
         done.append(grown.join(sizes.where(F.col("n") <= _NODE), "node").select("doc", "node"))
-        over = sizes.where(F.col("n") > _NODE)
+        over = stored(sizes.where(F.col("n") > _NODE), "large")
         if over.isEmpty():
-            return reduce(DataFrame.union, done), None
-        crowd = grown.join(over, "node")
-        large = crowd.join(documents, "doc").select("doc", "sketch", "tree", "node")
-    return reduce(DataFrame.union, done), crowd.select("doc", "node", "first")
+            break
+        firsts = over.join(documents.select(F.col("doc").alias("first"), F.col("sketch").alias("first_sketch")), "first")
+        judged = stored(_likeness(grown.join(firsts, "node").join(documents, "doc")), "judged")
+        is_crowd = F.lit(True) if level == _DEPTH - 1 else F.avg(F.col("alike").cast("int")) >= 0.5
+        judged = judged.join(judged.groupBy("node").agg(is_crowd.alias("crowd")), "node")
+        crowds.append(judged.where("crowd").select("doc", "node", "first"))
+        rest = judged.where(~F.col("crowd"))
+        if rest.isEmpty():
+            break
+        large = rest.join(documents, "doc").select("doc", "sketch", "tree", "node")
+    return reduce(DataFrame.union, done), stored(reduce(DataFrame.union, crowds), "crowds") if crowds else None
 
 
 def crowd_groups(crowd: DataFrame) -> DataFrame:
@@ -284,7 +305,7 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     classes = stored(full.groupBy(*same).agg(F.min("doc").alias("root"), F.min("sketch").alias("sketch")), "classes")
     sketches = classes.select(F.col("root").alias("doc"), "sketch").dropDuplicates(["doc"])
     nodes, crowd = branched(sketches)
-    if crowd is None:
+    if crowd is None or crowd.isEmpty():
         roots = connected(node_links(nodes, sketches, docs))
     else:
         groups = stored(crowd_groups(crowd), "groups")
