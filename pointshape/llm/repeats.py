@@ -31,7 +31,7 @@ from pointshape.llm.words import mix, raw_bytes, runs_of_words, small_batches, w
 WINDOW = 50
 _RUN = 20  # words that an anchor's hash covers
 _CROWD = 2000  # documents from which on an anchor's windows are spread by their own hashes
-_SHARD_WORDS = 1 << 21
+_SHARD_WORDS = 1 << 19
 _SPAN = 64  # windows that are searched one after the other
 
 
