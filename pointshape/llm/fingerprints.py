@@ -77,16 +77,17 @@ def with_next(rows: DataFrame, key: str, payload: Column, parts: int) -> DataFra
     begins = F.array(*map(F.lit, starts))
     place = F.size(F.filter(begins, lambda x: x <= F.col(key)))
     before = F.when(F.col("place") == 1, len(starts)).otherwise(F.col("place") - 1)
-    both = F.when(F.col(key).isin(starts), F.array(F.col("place"), before)).otherwise(F.array("place"))
-    last = F.col("range") != F.col("place")
-    order = Window.partitionBy("range").orderBy(last, key, "payload")
+    at = lambda place, copy: F.struct(place.cast("int").alias("range"), F.lit(copy).alias("copy"))
+    own = at(F.col("place"), False)
+    both = F.when(F.col(key).isin(starts), F.array(own, at(before, True))).otherwise(F.array(own))
+    order = Window.partitionBy("range").orderBy("copy", key, "payload")
     return (
         rows.withColumn("payload", payload)
         .withColumn("place", place)
-        .withColumn("range", F.explode(both))
+        .select("*", F.inline(both))
         .withColumn("next", F.lead("payload").over(order))
-        .where(~last)
-        .drop("payload", "place", "range")
+        .where(~F.col("copy"))
+        .drop("payload", "place", "range", "copy")
     )
 
 
@@ -100,6 +101,13 @@ def edited_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def follow_edits(docs: DataFrame, key: str = "doc_id", text: str = "text", k: int = K) -> DataFrame:
+    """Fingerprint every text, and an edit of it whose last quarter is the beginning of the next text by key.
+
+    Columns: the key, ``n_chars``, the edit's digest, both fingerprints, the text's likeness to its
+    edit and to the next text, and the estimated number of its shingles.  The last text is followed
+    by the first, a single one by itself.  Null texts count as empty, and rows with equal keys are
+    in the order of their texts.
+    """
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = docs.select(F.col(key), F.coalesce(F.col(text), F.lit("")).alias("text"))
     rows = rows.withColumn("sketch", sketch(F.col("text"), k))
