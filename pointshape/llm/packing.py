@@ -124,6 +124,14 @@ def ranks_of(tokenizer_json: str) -> dict[bytes, int]:
     return {bytes(byte[x] for x in token): rank for token, rank in letters.items() if token in wanted}
 
 
+def whole_tokens(tokenizer_json: str) -> dict[str, int]:
+    """The strings that the tokenizer takes as one token wherever they occur in a text."""
+    added = json.loads(tokenizer_json)["added_tokens"]
+    if any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added):
+        raise ValueError("this tokenizer's added tokens depend on what surrounds them")
+    return {token["content"]: token["id"] for token in added}
+
+
 def pack(
     docs: DataFrame, tokenizer_json: str, key: str = "doc_id", text: str = "text", capacity: int = 1024, end_id: int = 0
 ) -> DataFrame:
@@ -132,13 +140,15 @@ def pack(
     Columns: the key, ``start`` (the document's ids before the piece), ``length``, ``ids``
     (packed little-endian unsigned 32-bit integers), ``doc_tokens`` (with the end id),
     ``sequence_id`` and ``offset`` (the piece's place in the sequence, without gaps from 0).
-    Null and empty texts consist of the end id.  Rows with equal keys are packed each by itself.
+    Null and empty texts consist of the end id.  Strings like ``<|endoftext|>`` that the tokenizer
+    knows as one token become that token, as is the tokenizer's default.  Rows with equal keys are packed each by itself.
     """
     docs = docs.select(key, text)
+    whole = whole_tokens(tokenizer_json)
     shared = docs.sparkSession.sparkContext.broadcast(ranks_of(tokenizer_json))  # the vocabulary, a fixed size
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = ByteTokenizer(shared.value)
+        tokenizer = ByteTokenizer(shared.value, whole=whole)
         next_id = TaskContext.get().partitionId() << 40
         for batch in small_batches(batches, text, 1 << 24):
             ids, offsets = with_end_ids(*tokenizer.encode(batch[text]), end_id)

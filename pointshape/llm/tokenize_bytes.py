@@ -5,26 +5,32 @@ meaning.  Null and empty texts have no tokens and decode to no bytes.
 
 The split pattern takes a single space together with what follows it, never with what comes
 before, so texts of any length are cut there safely.  Each distinct chunk of a batch is
-encoded once, and memory and time stay in proportion to the length of the texts.
+encoded once, and memory and time stay in proportion to the length of the texts.  Very long runs
+of white space, too long for the pattern's look-ahead, are cut by the pattern's rule instead: all
+but the last character belong together, or all of them at the end of a text.
 """
 
 from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator
+import re
+from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pointshape.llm.words import raw_bytes, small_batches
+from pointshape.llm.words import SPACE, raw_bytes, small_batches
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _PART = 1 << 16  # bytes of joined chunks given to the tokenizer at once
+_LONG = 4096  # white-space characters in a row that are too many for the pattern
+_LONG_SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{%d,}" % _LONG)
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -43,9 +49,13 @@ def printable(data: np.ndarray) -> np.ndarray:
 
 
 class ByteTokenizer:
-    """Encodes and decodes whole Arrow columns."""
+    """Encodes and decodes whole Arrow columns.
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
+    ``whole`` gives strings that are always one token, with their ids.
+    """
+
+    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, whole: Mapping[str, int] | None = None):
+        self.whole = dict(whole or {})
         self.encoding = tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
         by_id = [b""] * (max(ranks.values()) + 1)
         for token, rank in ranks.items():
@@ -55,6 +65,47 @@ class ByteTokenizer:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All texts' token ids end to end, and the n + 1 offsets of the texts."""
+        apart = self._needs_cuts(texts)
+        if not apart.any():
+            return self._encode_plain(texts)
+        ids, offsets = self._encode_plain(pc.if_else(pa.array(apart), "", texts.cast(pa.large_string())))
+        found = np.split(ids, offsets[1:-1])
+        for row in np.flatnonzero(apart).tolist():
+            found[row] = self._encode_cut(texts[row].as_py())
+        return np.concatenate(found), np.cumsum([0, *map(len, found)])
+
+    def _needs_cuts(self, texts: pa.Array) -> np.ndarray:
+        """Texts that hold a whole token, or so many white-space or non-ASCII bytes in a row that they may be too long a run."""
+        data, offsets = raw_bytes(texts)
+        other = np.concatenate([[-1], np.flatnonzero(~SPACE[data] & (data < 128)), [len(data)]])
+        long = np.flatnonzero(np.diff(other) > _LONG)
+        first, last = (np.searchsorted(offsets, at, "right") - 1 for at in (other[long] + 1, other[long + 1] - 1))
+        found = np.zeros(len(texts) + 1, np.int64)
+        np.add.at(found, first, 1)
+        np.add.at(found, last + 1, -1)
+        apart = np.cumsum(found[:-1]) > 0
+        for token in self.whole:
+            apart |= pc.fill_null(pc.match_substring(texts, token), False).to_numpy(zero_copy_only=False)
+        return apart
+
+    def _encode_cut(self, text: str) -> np.ndarray:
+        """Encode a text between its whole tokens and around its long runs of white space."""
+        found = []
+        tokens = re.compile("(" + "|".join(map(re.escape, sorted(self.whole, key=len, reverse=True))) + ")") if self.whole else None
+        for i, part in enumerate(tokens.split(text) if tokens else [text]):
+            if i % 2:
+                found.append(np.array([self.whole[part]], np.uint32))
+                continue
+            start = 0
+            for run in _LONG_SPACE.finditer(part):
+                stop = run.end() if run.end() == len(part) else run.end() - 1
+                found.append(self._encode_plain(pa.array([part[start : run.start()]]))[0])
+                found.append(np.array(self.encoding._encode_single_piece(part[run.start() : stop]), np.uint32))
+                start = stop
+            found.append(self._encode_plain(pa.array([part[start:]]))[0])
+        return np.concatenate(found)
+
+    def _encode_plain(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, offsets = raw_bytes(texts)
         if not len(data):
             return np.zeros(0, np.uint32), offsets
