@@ -22,6 +22,7 @@ from pointshape.llm.words import mix, raw_bytes, small_batches, words_of
 
 TRAINING_DOCUMENTS = 4000  # the most labelled documents that the model learns from
 THRESHOLD = 0.3
+N_MEASURES = 31  # ten of the line itself, ten of each neighbour, and a constant
 
 _KINDS = np.zeros((7, 256), bool)
 _KINDS[0, 65:91] = True  # capitals
@@ -42,7 +43,7 @@ def line_measures(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     first_word = np.searchsorted(words.starts, starts)
     n_words = np.diff(np.append(first_word, len(words.starts)))
     if not len(starts):
-        return np.zeros((0, 1)), np.zeros(0), np.zeros(len(offsets), int)
+        return np.zeros((0, N_MEASURES)), np.zeros(0), np.zeros(len(offsets), int)
     size = np.diff(np.append(starts, len(data))).astype(float)
     counts = [np.add.reduceat(kind[data], starts, dtype=np.int64) for kind in _KINDS]
     row = np.searchsorted(offsets, starts, "right") - 1

@@ -109,6 +109,7 @@ def test_tokens_match_the_tokenizers_library_and_decode_to_the_text(docs):
     for row in tokenize_bytes.decode(tokenize_bytes.encode(docs, ranks), ranks).collect():
         assert np.frombuffer(row.ids, "<u4").tolist() == tokenizer.encode(row.text or "", add_special_tokens=False).ids
         assert row.decoded.decode() == (row.text or "")
+    tokenizer.encode_special_tokens = False  # the library's default
     pieces = packing.pack(docs, packing.read_tokenizer()).toPandas().sort_values(["doc_id", "start"])
     for key, text in TEXTS:
         ids = np.frombuffer(b"".join(pieces[pieces.doc_id == key].ids), "<u4").tolist()
@@ -227,3 +228,47 @@ def test_longest_url_rule_decides(spark):
     pages = spark.createDataFrame([(i, url) for i, (url, _, _) in enumerate(cases)], "page_id long, url string")
     found = {r.page_id: (r.rule, r.verdict) for r in urls.judge(pages).collect()}
     assert found == {i: (rule, verdict) for i, (_, rule, verdict) in enumerate(cases)}
+
+
+def test_long_runs_of_white_space_and_special_strings(spark):
+    """The tokenizers library takes such runs too, though not the two million below."""
+    spaces = " \t\n\u3000\xa0" * 1200
+    texts = [spaces, f"a{spaces}b", f"a{spaces} b", f"{spaces}<|endoftext|>{spaces}x", "<|endoftext|>", f"日本{spaces}é", "日本語" * 3000, "", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    path = os.environ["TOKENIZER_DIR"]
+    tokenizer = Tokenizer.from_file(os.path.join(path, "byte_bpe_50k.json"))
+    pieces = packing.pack(docs, packing.read_tokenizer()).toPandas().sort_values(["doc_id", "start"])
+    for key, text in enumerate(texts):
+        ids = np.frombuffer(b"".join(pieces[pieces.doc_id == key].ids), "<u4").tolist()
+        assert ids == [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
+    ranks = tokenize_bytes.read_ranks(os.path.join(path, "byte_bpe_50k.tiktoken"))
+    tokenizer.encode_special_tokens = True
+    for row in tokenize_bytes.decode(tokenize_bytes.encode(docs, ranks), ranks).collect():
+        assert np.frombuffer(row.ids, "<u4").tolist() == tokenizer.encode(row.text or "", add_special_tokens=False).ids
+    long = spark.range(1).select(F.concat(F.lit("x"), F.repeat(F.lit(" "), 2_000_000), F.lit("y")).alias("text"))
+    row = tokenize_bytes.decode(tokenize_bytes.encode(long, ranks), ranks).first()
+    assert row.decoded.decode() == row.text
+
+
+@pytest.mark.parametrize("partitions", ["1", "8"])
+def test_every_text_is_followed_once(spark, monkeypatch, partitions):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    try:
+        for n in (1, 3):
+            texts = [f"{letter} " * 40 for letter in "abc"[:n]]
+            found = by_id(fingerprints.follow_edits(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+            for i, text in enumerate(texts):
+                assert found[i].edited_sha256 == hashlib.sha256((text[:60] + texts[(i + 1) % n][:20]).encode()).hexdigest()
+                assert found[i].near_next == (n == 1)
+        same = spark.createDataFrame([(1, "a b"), (1, "a b"), (1, None)], "doc_id long, text string")
+        assert fingerprints.follow_edits(same).where("near_next IS NOT NULL").count() == 3
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_quality_without_usable_labels(spark):
+    docs = spark.createDataFrame([(1, "some words"), (2, None), (3, "")], "doc_id long, text string")
+    for labels in ([], [(2, 1), (3, 0)], [(9, 1)]):
+        model = quality.learn(docs, spark.createDataFrame(labels, "doc_id long, quality int"))
+        assert all(0 <= row.score <= 1 for row in quality.score(docs, model).collect())
