@@ -43,6 +43,7 @@ QUERY_FILES = {
     "stream_score_points": "nearest_centre_scores.sql",
     "stream_cluster_counts": "labelled_cluster_sizes.sql",
     "stream_axis_bounds": "valid_row_axis_bounds.sql",
+    "withdraw_batches": "changes_by_withdrawn_batches.sql",
 }
 
 
