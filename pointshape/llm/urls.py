@@ -1,18 +1,22 @@
 """Judge web addresses by host and path rules, and by templates learned from the judged ones.
 
 Rules name a host and the start of a path; the longest that fits an address decides.  All
-other addresses are judged by a tree of path templates.  In a host's tree the variable parts
-of paths become wildcards.  A branch whose labelled addresses do not differ significantly from
-its parent is merged with it; another keeps its own share of bad addresses, smoothed towards a
-prior.  A template is rejected if that share reaches one half.
+other addresses are judged by a tree of path templates.  In a host's tree the parts of paths that vary
+from address to address become wildcards.  Neighbouring branches with similar shares of bad
+addresses among their labelled ones are merged, and these shares are smoothed towards a prior.
+A template is rejected if its share reaches one half.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from pointshape.llm.shared import stored
+
 #: Host, start of the path, verdict.
 RULES = [
     ("com", "/", "allow"),
@@ -47,65 +51,88 @@ def rule_for(host: Column, path: Column, rules: list[tuple[str, str, str]]) -> C
     )
 
 
-def segments(path: Column, depth: int) -> list[Column]:
-    """The first parts of a path; those with digits and long ones become ``*``."""
+def parts_of(path: Column) -> Column:
+    """The parts between a path's slashes; those with digits and very long ones become ``*``."""
     parts = F.filter(F.split(path, "/"), lambda x: x != "")
-    part = lambda i: F.get(parts, F.lit(i))
-    return [F.when(part(i).rlike("[0-9]") | (F.length(part(i)) > 40), "*").otherwise(F.coalesce(part(i), F.lit(""))) for i in range(depth)]
+    return F.transform(parts, lambda x: F.when(x.rlike("[0-9]") | (F.length(x) > 40), "*").otherwise(x))
 
 
-def template_shares(
-    urls: DataFrame, depth: int = 2, support: int = 20, prior: float = 0.25, weight: float = 4.0, z: float = 2.0
-) -> DataFrame:
-    """Each path template's smoothed share of bad addresses.
+def path_templates(shapes: DataFrame, weight: int = 8) -> DataFrame:
+    """Add ``template``: the parts of each distinct path, with ``*`` wherever its host's paths vary.
 
-    ``urls`` has ``host``, the parts ``s0`` to ``s{depth - 1}`` and ``bad`` (null: unlabelled).
-    The result has a row for each combination of host and parts, with ``template`` and
-    ``share``.  A part that fewer than ``support`` addresses have at its place is variable.
-    ``prior`` is the share of a template without labelled addresses, and counts for ``weight``
-    addresses elsewhere; shares within ``z`` standard errors of each other are alike.
+    ``shapes`` has one row per ``host`` and ``parts``, with the number ``n`` of its addresses.  The tree
+    grows from the host, level by level.  The next part varies at a branch if another address would
+    probably bring a new one: if the parts seen once make up half of all addresses, ``weight`` more
+    included.  That takes ``weight`` different paths, so branches with fewer are complete.
     """
-    parts, wild = [f"s{i}" for i in range(depth)], [f"t{i}" for i in range(depth)]
-    tree = urls.groupBy("host", *parts).agg(
-        F.count("*").alias("n"), F.count("bad").alias("labelled"), F.count_if("bad").alias("n_bad")
-    )
-    for i, part in enumerate(parts):
-        place = ["host", *wild[:i], part]
-        common = tree.groupBy(place).agg((F.sum("n") >= support).alias("common"))
-        kept = F.when(F.col("common") | (F.col(part) == ""), F.col(part)).otherwise("*")
-        tree = tree.join(common, place).withColumn(wild[i], kept).drop("common")
-    branches = tree.groupBy("host", *wild).agg(F.sum("labelled").alias("labelled"), F.sum("n_bad").alias("n_bad"))
-    branches = branches.withColumn("share", F.lit(prior))
-    for i in range(depth + 1):
-        branch = Window.partitionBy("host", *wild[:i])
-        branches = branches.withColumns({"seen": F.sum("labelled").over(branch), "seen_bad": F.sum("n_bad").over(branch)})
-        n = F.greatest("seen", F.lit(1))
-        alike = F.abs(F.col("seen_bad") / n - F.col("share")) <= z * F.sqrt(F.col("share") * (1 - F.col("share")) / n)
-        own = (F.col("seen_bad") + weight * prior) / (F.col("seen") + weight)
-        branches = branches.withColumn("share", F.when((F.col("seen") > 0) & alike & (i > 0), F.col("share")).otherwise(own))
-    template = F.concat(F.lit("/"), F.array_join(F.filter(F.array(*wild), lambda x: x != ""), "/"))
-    return tree.join(branches.select("host", *wild, "share"), ["host", *wild]).select(
-        "host", *parts, template.alias("template"), "share"
-    )
+    grown = shapes.withColumns({"template": F.slice("parts", 1, 0), "open": F.size("parts") > 0})
+    complete, level = [grown.where(~F.col("open")).drop("open")], 0
+    grown = stored(grown.where("open"), "url_tree")
+    while not grown.isEmpty():
+        branch, part = ["host", "template"], F.get("parts", F.lit(level))
+        values = grown.groupBy(*branch, part.alias("part")).agg(F.sum("n").alias("n"), F.count("*").alias("paths"))
+        branches = values.groupBy(branch).agg(
+            (2 * F.count_if(F.col("n") == 1) >= F.sum("n") + weight).alias("varies"), (F.sum("paths") >= weight).alias("large")
+        )
+        following = F.slice("parts", level + 1, F.when(F.col("large"), 1).otherwise(F.size("parts")))
+        grown = grown.join(branches, branch).select(
+            *shapes.columns,
+            F.concat("template", F.when(F.col("varies"), F.array(F.lit("*"))).otherwise(following)).alias("template"),
+            (F.col("large") & (F.size("parts") > level + 1)).alias("open"),
+        )
+        grown = stored(grown, "url_tree")
+        complete.append(grown.where(~F.col("open")).drop("open"))
+        grown, level = grown.where("open"), level + 1
+    return reduce(DataFrame.unionByName, complete)
+
 
+def template_shares(templates: DataFrame, prior: float = 0.25, weight: float = 4.0, z: float = 1.0) -> DataFrame:
+    """Each template's smoothed share of bad addresses: ``host``, ``template`` and ``share``.
 
-def judge(
-    pages: DataFrame, key: str = "page_id", url: str = "url", rules: list[tuple[str, str, str]] | None = None, depth: int = 2
-) -> DataFrame:
+    ``templates`` has their ``labelled`` and ``n_bad`` addresses.  Branches are neighbours if their templates
+    differ in the last fixed part only.  In order of their shares, neighbours within ``z`` standard errors
+    of each other are merged.  ``prior`` is the share of a template without labelled addresses, and
+    counts for ``weight`` addresses elsewhere.
+    """
+    known = templates.groupBy("host", "template").agg(F.sum("labelled").alias("labelled"), F.sum("n_bad").alias("n_bad"))
+    last = F.size("template") - F.array_position(F.reverse(F.transform("template", lambda x: x != "*")), True)
+    known = known.withColumn("last", last).withColumn(
+        "siblings", F.transform("template", lambda x, i: F.when(i == F.col("last"), "").otherwise(x))
+    )
+    # Branches with equal counts are merged in any case, so only different counts are put in order.
+    alike = ["host", "siblings", "labelled", "n_bad"]
+    counts = known.where("labelled > 0").groupBy(alike).agg(F.count("*").alias("branches"))
+    n, bad = F.col("labelled"), F.col("n_bad")
+    order = Window.partitionBy("host", "siblings").orderBy(bad / n, n)
+    last_n, last_bad = F.lag(n).over(order), F.lag(bad).over(order)
+    pooled = (bad + last_bad) / (n + last_n)
+    apart = bad / n - last_bad / last_n > z * F.sqrt(pooled * (1 - pooled) * (1 / n + 1 / last_n))
+    counts = counts.withColumn("apart", F.coalesce(apart, F.lit(False)).cast("int")).withColumn("merged", F.sum("apart").over(order))
+    group = Window.partitionBy("host", "siblings", "merged")
+    total = lambda x: F.sum(F.col(x) * F.col("branches")).over(group)
+    shares = counts.select(*alike, ((total("n_bad") + weight * prior) / (total("labelled") + weight)).alias("share"))
+    return known.join(shares, alike, "left").select("host", "template", F.coalesce("share", F.lit(prior)).alias("share"))
+
+
+def judge(pages: DataFrame, key: str = "page_id", url: str = "url", rules: list[tuple[str, str, str]] | None = None) -> DataFrame:
     """Judge every address: the key, host, path, ``rule``, ``verdict``, ``template`` and ``share``.
 
     Addresses that a rule judges are the labelled ones the templates learn from.  Null and
     malformed addresses have an empty host and path and are judged by the template of those.
+    Rows with equal keys are judged each by itself.
     """
-    names = [f"s{i}" for i in range(depth)]
     judged = pages.select(F.col(key), host_of(F.col(url)).alias("host"), path_of(F.col(url)).alias("path"))
     judged = judged.withColumn("fit", rule_for(F.col("host"), F.col("path"), rules or RULES))
-    judged = judged.withColumn("bad", F.col("fit.verdict") == "block")
-    judged = judged.withColumns(dict(zip(names, segments(F.col("path"), depth))))
-    shares = template_shares(judged, depth)
+    judged = judged.withColumns({"bad": F.col("fit.verdict") == "block", "parts": parts_of(F.col("path"))})
+    shapes = judged.groupBy("host", "parts").agg(
+        F.count("*").alias("n"), F.count("bad").alias("labelled"), F.count_if("bad").alias("n_bad")
+    )
+    templates = path_templates(shapes)
+    shares = templates.select("host", "parts", "template").join(template_shares(templates), ["host", "template"])
     learned = F.when(F.col("share") >= 0.5, "block").otherwise("allow")
-    return judged.join(shares, ["host", *names], "left").select(
-        key, "host", "path", "fit.rule", F.coalesce("fit.verdict", learned).alias("verdict"), "template", "share"
+    template = F.concat(F.lit("/"), F.array_join("template", "/"))
+    return judged.join(shares, ["host", "parts"], "left").select(
+        key, "host", "path", "fit.rule", F.coalesce("fit.verdict", learned).alias("verdict"), template.alias("template"), "share"
     )
 
 
