@@ -43,12 +43,17 @@ def on_axes(
     return found
 
 
-def thin(df: DataFrame, fraction: float, key: str = "point_id") -> DataFrame:
-    """Keep a row when a 64-bit hash of its key falls in the lowest ``fraction`` of the range.
+def in_sample(fraction: float, key: str = "point_id") -> Column:
+    """Whether a 64-bit hash of a row's key falls in the lowest ``fraction`` of the range.
 
     The choice depends on the key alone, so every run and partitioning keeps the same rows.
     """
     if not 0.0 <= fraction <= 1.0:
         raise ValueError("fraction must lie in [0, 1]")
     u = F.shiftrightunsigned(F.xxhash64(F.col(key), F.lit(THIN_SEED)), 11) / F.lit(float(2**53))
-    return df.where(u < fraction)
+    return u < fraction
+
+
+def thin(df: DataFrame, fraction: float, key: str = "point_id") -> DataFrame:
+    """Keep a repeatable ``fraction`` of the rows."""
+    return df.where(in_sample(fraction, key))

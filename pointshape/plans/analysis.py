@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pointshape.functions.vectors import AXES
-from pointshape.operators import assign, density, measure, pca, shape, silhouette
+from pointshape.operators import assign, density, measure, pca, shape, silhouette, views
 from pointshape.plans import inputs
 from pointshape.session import run_dir, stage
 from pointshape.sources import tables
@@ -106,6 +106,17 @@ def silhouette_score(spark: SparkSession, folder: str) -> DataFrame:
     return silhouette.silhouette_score(_staged_labelled(spark, folder, "silhouette_score"), D).select("set_id", "silhouette")
 
 
+def silhouette_sample_check(spark: SparkSession, folder: str, fraction: float = 0.1) -> DataFrame:
+    """Each set's silhouette over a repeatable sample of its points, and its error against all of them."""
+    scored = silhouette.point_silhouettes(_staged_labelled(spark, folder, "silhouette_sample_check"), D)
+    kept = views.in_sample(fraction)
+    totals = scored.groupBy("set_id").agg(
+        F.count("*").alias("n"), F.avg("silhouette").alias("silhouette"),
+        F.count_if(kept).alias("sample_n"), F.avg(F.when(kept, F.col("silhouette"))).alias("estimate"),
+    )
+    return totals.withColumn("error", F.col("estimate") - F.col("silhouette"))
+
+
 def silhouette_by_cluster(spark: SparkSession, folder: str) -> DataFrame:
     """Mean silhouette of each cluster's points."""
     return silhouette.silhouette_by_cluster(_staged_labelled(spark, folder, "silhouette_by_cluster"), D)

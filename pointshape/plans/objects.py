@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pointshape.functions.vectors import AXES, point_of
-from pointshape.operators import assign, pca, reduce, views
+from pointshape.operators import assign, pca, reduce, stand_ins, views
 from pointshape.operators.vectors import curate_point_vectors
 from pointshape.plans import inputs
 from pointshape.plans.vectors import LINE_COLUMNS, finite_lines
@@ -54,6 +54,18 @@ def reduce_to_objects(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def share_stand_in_points(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
+    """Write random points that keep each cluster's size, place and dimension, but reveal no original point.
+
+    Clusters with fewer than ten distinct positions are left out, as their moments would give points away.
+    """
+    out = run_dir(spark, "share_stand_in_points")
+    labelled = stage(inputs.labelled(spark, folder).select("set_id", "cluster", "point"), f"{out}/labelled", spread=True)
+    moments = stage(stand_ins.cluster_moments(labelled), f"{out}/moments")
+    blocks = stage(stand_ins.point_blocks(moments), f"{out}/blocks", spread=True)
+    return stage(stand_ins.stand_in_points(moments, blocks, seed), f"{out}/points")
+
+
 def cluster_drift_report(spark: SparkSession, folder: str) -> DataFrame:
     """Compare each cluster of the current model with the nearest one of the version before, on the same points."""
     out = run_dir(spark, "cluster_drift_report")

@@ -43,7 +43,9 @@ def select_axes(spark: SparkSession, folder: str, axes: Sequence[int] = (1, 4, 5
     return _clean_vectors(spark, folder).select("vector_id", "set_id", *cols)
 
 
-MAX_WIDTH = 64
+def widest(spark: SparkSession, folder: str) -> int:
+    """The most axes that any set has."""
+    return tables.point_sets(spark, folder).agg(F.max("n_dims")).first()[0] or 1
 
 
 def _labelled(spark: SparkSession, folder: str, out: str) -> DataFrame:
@@ -53,20 +55,20 @@ def _labelled(spark: SparkSession, folder: str, out: str) -> DataFrame:
     return stage(labelled, f"{out}/labelled", spread=True)
 
 
-def vector_pca(spark: SparkSession, folder: str, max_width: int = MAX_WIDTH) -> DataFrame:
+def vector_pca(spark: SparkSession, folder: str) -> DataFrame:
     """Variance shares and intrinsic dimension per cluster, for sets of any width.
 
     All widths are analysed together: each cluster's moments have its set's width.
     """
     labelled = _labelled(spark, folder, run_dir(spark, "vector_pca"))
-    return pca.describe(pca.pca_fit(labelled, max_width)).select("set_id", "cluster", "n", "shares", "dimension")
+    return pca.describe(pca.pca_fit(labelled, widest(spark, folder))).select("set_id", "cluster", "n", "shares", "dimension")
 
 
-def vector_structure_report(spark: SparkSession, folder: str, max_width: int = MAX_WIDTH) -> DataFrame:
+def vector_structure_report(spark: SparkSession, folder: str) -> DataFrame:
     """Every cluster of every set of any width named and measured by its published model."""
     labelled = _labelled(spark, folder, run_dir(spark, "vector_structure_report"))
     centres = assign.current_models(tables.centroid_models(spark, folder)).select("set_id", "cluster", "center")
-    return shape.shape_report(shape.cluster_geometry(labelled, max_width), centres)
+    return shape.shape_report(shape.cluster_geometry(labelled, widest(spark, folder)), centres)
 
 
 def embedding_label_pca(spark: SparkSession, folder: str, width: int = 64) -> DataFrame:
