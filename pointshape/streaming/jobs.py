@@ -6,15 +6,12 @@ are added to it, readers see the current rows, and ``compact_tables`` drops what
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Callable, Iterator, Sequence
+import datetime as dt
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from pointshape.functions.joins import broadcast_checked
 from pointshape.functions.vectors import AXES, point_of
@@ -23,9 +20,6 @@ from pointshape.operators.curate import CURATED_COLUMNS, excluded_by_rule, first
 from pointshape.sources import lines as L
 from pointshape.streaming.current import CurrentTable, latest_by
 
-# The state function runs in Python workers; ship this module's code with the task.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
 def file_stream(spark: SparkSession, path: str, like: DataFrame, max_files: int | None = None) -> DataFrame:
     """A stream of the Parquet files under ``path`` (a folder or a pattern) with the schema of ``like``.
@@ -152,49 +146,44 @@ def current_scores(spark: SparkSession, out: str) -> DataFrame:
 
 # --- running cluster counts ---------------------------------------------------------------
 
-STATE_SCHEMA = "loaded_at timestamp, set_id long, cluster int"
-DELTA_SCHEMA = "set_id long, cluster int, delta long"
-
+_NO_TIME = dt.datetime(1, 1, 2, tzinfo=dt.timezone.utc)  # a version without a time is older than all others
 
-def _count_moves(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per point: when a newer version arrives, leave the old cluster and join the new one.
 
-    A version that is excluded by its set's rule counts in no cluster (cluster -1).
-    """
-    newest = None
-    for pdf in pdfs:
-        i = int(pdf["loaded_at"].to_numpy().argmax())
-        row = (pdf["loaded_at"].iat[i], int(pdf["set_id"].iat[i]), -1 if pdf["excluded"].iat[i] else int(pdf["cluster"].iat[i]))
-        if newest is None or row[0] > newest[0]:
-            newest = row
-    if state.exists:
-        old = state.get
-        if pd.Timestamp(old[0]) >= pd.Timestamp(newest[0]):
-            return
-    else:
-        old = None
-    sets, clusters, deltas = [], [], []
-    if old is not None and old[2] >= 0:
-        sets.append(old[1]); clusters.append(old[2]); deltas.append(-1)
-    if newest[2] >= 0:
-        sets.append(newest[1]); clusters.append(newest[2]); deltas.append(1)
-    state.update(newest)
-    if deltas:
-        yield pd.DataFrame({"set_id": sets, "cluster": clusters, "delta": deltas})
+def _moves(newest: DataFrame, counted: DataFrame | None) -> DataFrame:
+    """Moves between clusters (set_id, cluster, delta) of points whose version is newer than the ``counted`` one."""
+    joined = [F.struct("set_id", "cluster", F.lit(1).cast("long").alias("delta"))]
+    if counted is not None:
+        old = counted.select(*(F.col(c).alias(f"old_{c}") for c in counted.columns))
+        newest = newest.join(old, F.col("point_id").eqNullSafe(F.col("old_point_id")), "left")
+        newest = newest.where(F.col("old_loaded_at").isNull() | (F.col("loaded_at") > F.col("old_loaded_at")))
+        joined.append(F.struct(F.col("old_set_id").alias("set_id"), F.col("old_cluster").alias("cluster"), F.lit(-1).cast("long").alias("delta")))
+    return newest.select(F.inline(F.array(*joined))).where(F.col("cluster") >= 0)
 
 
 def cluster_count_stream(spark: SparkSession, source: str, point_sets: DataFrame, models: DataFrame, like: DataFrame,
                          out: str, max_files: int | None = None, available_now: bool = True):
-    """Keep per-point state of its counted cluster and add up its +1/-1 moves in the table of counts."""
+    """Keep the cluster in which each point is counted, and add up the points' moves in the table of counts.
+
+    When a newer version of a point arrives, it leaves its old cluster and joins the new one.  A version
+    that is excluded by its set's rule counts in no cluster (cluster -1).  Every micro-batch is joined with
+    the table of members, so a few large ones cost less than many small ones.
+    """
     checked = checked_points_stream(file_stream(spark, source, like, max_files), point_sets)
     valid = checked.where(F.col("bad_axis").isNull()).withColumn("point", point_of(AXES))
-    scored = assign.label_points(valid, assign.current_models(models), dims=len(AXES)).select(
-        "point_id", "set_id", "loaded_at", "excluded", "cluster"
-    )
-    moves = scored.groupBy("point_id").applyInPandasWithState(
-        _count_moves, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    versions = assign.label_points(valid, assign.current_models(models), dims=len(AXES)).select(
+        "point_id", "set_id", F.coalesce("loaded_at", F.lit(_NO_TIME)).alias("loaded_at"),
+        F.when(F.col("excluded"), -1).otherwise(F.col("cluster")).alias("cluster"),
     )
-    return keep_current(moves, out, ["counts"], available_now)
+
+    def add(batch: DataFrame, number: int) -> None:
+        members, counts = (table_of(batch.sparkSession, out, name) for name in ("members", "counts"))
+        newest = members.reduce(batch).persist()
+        # The members go last: until they are there, a repeated micro-batch finds the same moves.
+        counts.add(_moves(newest, members.rows() if members.exists() else None), number)
+        members.add(newest, number)
+        newest.unpersist()
+
+    return run(versions.writeStream.foreachBatch(add), f"{out}/checkpoint", available_now)
 
 
 def cluster_counts(spark: SparkSession, out: str) -> DataFrame:
@@ -286,6 +275,7 @@ TABLES = {
     "points": Kept(latest_by("point_id", "loaded_at"), _valid),
     "invalid_points": Kept(lambda rows: rows, _invalid),
     "scores": Kept(latest_by("point_id", "loaded_at")),
+    "members": Kept(latest_by("point_id", "loaded_at")),
     "counts": Kept(lambda moves: moves.groupBy("set_id", "cluster").agg(F.sum("delta").alias("delta"))),
     # Running counts never fall, so the row with the most rows behind it is the latest.
     "bounds": Kept(latest_by("set_id", "row_count")),

@@ -7,6 +7,7 @@ import tempfile
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from pointshape.operators import assign, changes as C, curate, measure
 from pointshape.plans import changes as change_jobs, inputs, streams, warehouse
@@ -75,6 +76,31 @@ def test_score_and_count_streams_match_batch(spark, folder):
     assert rows_of(S.cluster_counts(spark, out_c).collect()) == rows_of(sizes.collect())
 
 
+def test_count_stream_moves_points_by_joining_their_earlier_versions(spark, folder):
+    """Points made up for the test: some move, and an older version that comes late changes nothing."""
+    landing, out = tempfile.mkdtemp(), tempfile.mkdtemp()
+    sets = spark.createDataFrame([(1, 10.0, None, None)], "set_id long, side double, exclude_axis int, exclude_values array<double>")
+    models = spark.createDataFrame([(1, 1, 1, 0, [0.0] * 6), (1, 1, 1, 1, [9.0] * 6)], "model_id long, set_id long, version int, cluster int, center array<double>")
+    like = tables.points(spark, folder)
+
+    def deliver(*rows):
+        data = [(i, 1, *[x] * 6, None, f"2026-01-0{day} 00:00:00", "made up") for i, x, day in rows]
+        text = ", ".join(f"{f.name} {'string' if f.name == 'loaded_at' else f.dataType.simpleString()}" for f in like.schema)
+        frame = spark.createDataFrame(data, text).withColumn("loaded_at", F.col("loaded_at").cast("timestamp"))
+        frame.coalesce(1).write.mode("append").parquet(landing)
+        stream = S.cluster_count_stream(spark, landing, sets, models, like, out)
+        assert not any(state for state in stream.lastProgress["stateOperators"])
+        return sorted(map(tuple, S.cluster_counts(spark, out).collect()))
+
+    assert deliver((1, 1.0, 2), (2, 1.0, 2), (2, 1.0, 2)) == [(1, 0, 2)]
+    assert deliver((1, 8.0, 3), (2, 8.0, 1), (3, 8.0, 1)) == [(1, 0, 1), (1, 1, 2)]
+    # A micro-batch that comes again is known by its number.
+    members, counts = (S.table_of(spark, out, name) for name in ("members", "counts"))
+    assert not counts.add(counts.rows(), 1) and not members.add(members.rows(), 1)
+    S.compact_tables(spark, out)
+    assert deliver((2, 8.0, 4), (1, 1.0, 5)) == [(1, 0, 1), (1, 1, 2)]
+
+
 def test_axis_bounds_stream_counts_every_valid_row(spark, folder):
     landing, out = tempfile.mkdtemp(), tempfile.mkdtemp()
     _write(_land(f"{folder}/points.parquet", "loaded_at", landing, 3))
