@@ -34,6 +34,7 @@ BLOCK_AXES = 3  # axes along which blocks are cut
 _CHUNK = 256  # points that are compared with all others at once
 
 LOW, HIGH = [f"low_{c}" for c in AXES], [f"high_{c}" for c in AXES]
+_BLOCK = ["set_id", *(f"block_{i}" for i in range(BLOCK_AXES))]
 _NEAR = "array<struct<distance:double,point_id:long>>"
 
 
@@ -83,7 +84,10 @@ def in_blocks(kept: DataFrame) -> DataFrame:
     for i in range(BLOCK_AXES):
         kept = kept.withColumn(f"block_{i}", F.explode(F.sequence(place(F.col(LOW[i]) - reach), place(F.col(HIGH[i]) + reach))))
         home = home & (F.col(f"block_{i}") == place(F.col(LOW[i])))
-    return kept.withColumn("home", home)
+    kept = kept.withColumn("home", home)
+    # Comparing points takes far longer than moving them, so blocks are dealt over many tasks whatever their size in bytes.
+    tasks = max(4 * kept.sparkSession.sparkContext.defaultParallelism, int(kept.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return kept.repartition(tasks, *_BLOCK)
 
 
 class Block:
@@ -98,12 +102,16 @@ class Block:
         _, self.first, self.cell = np.unique(rows["name"].to_numpy(), return_index=True, return_inverse=True)
         self.lead = np.zeros(len(rows), bool)  # one point for each cell
         self.lead[self.first] = True
+        # Points around the block's middle, whose products tell roughly how far they are apart.
+        self.around = self.x - self.x.mean(axis=0)
+        self.square = (self.around * self.around).sum(axis=1)
+        self.limit = self.radius * self.radius + 1e-9 * (self.radius * self.radius + self.square.max())
 
-    def chunks(self, wanted: np.ndarray):
+    def chunks(self, wanted: np.ndarray, radii: float = 2):
         """Wanted points in small runs, each with the slice of points that may be near them."""
         for i in range(0, len(wanted), _CHUNK):
             asked = wanted[i : i + _CHUNK]
-            last, reach = self.x[:, -1], 2 * self.radius
+            last, reach = self.x[:, -1], radii * self.radius
             low, high = np.searchsorted(last, [last[asked[0]] - reach, last[asked[-1]] + reach])
             yield asked, slice(low, high)
 
@@ -114,12 +122,25 @@ class Block:
             total = total + part * part
         return np.sqrt(total)
 
-    def distances(self, asked: np.ndarray, others: slice) -> np.ndarray:
-        return self.norm(self.x[asked, None, j] - self.x[None, others, j] for j in range(D))
-
-    def gaps(self, asked: np.ndarray, boxes: np.ndarray) -> np.ndarray:
-        """Distance between the boxes of two points' cells."""
-        apart = lambda j: np.maximum(self.low[boxes, j] - self.high[asked, None, j], self.low[asked, None, j] - self.high[boxes, j])
+    def near(self, asked: np.ndarray, others: slice, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Pairs of points that are near each other, as places in ``asked`` and ``others``, and their distances.
+
+        Products find the pairs that may be near, and only those are measured.  ``wanted`` marks the pairs to look at.
+        """
+        rough = self.around[asked] @ (-2 * self.around[others].T)
+        rough += self.square[others]
+        close = rough <= (self.limit - self.square[asked])[:, None]
+        if wanted is not None:
+            close &= wanted
+        i, j = np.nonzero(close)
+        one, other = asked[i], j + others.start
+        apart = self.norm(self.x[one, k] - self.x[other, k] for k in range(D))
+        near = apart <= self.radius
+        return i[near], j[near], apart[near]
+
+    def gaps(self, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+        """Distance between the boxes of each pair of points' cells."""
+        apart = lambda j: np.maximum(self.low[other, j] - self.high[one, j], self.low[one, j] - self.high[other, j])
         return self.norm(np.maximum(apart(j), 0.0) for j in range(D))
 
 
@@ -132,17 +153,25 @@ def survey(rows: pa.Table, min_points: int) -> pa.Table:
     block = Block(rows)
     asked_rows, core, near_lists, open_lists = [], [], [], []
     for asked, others in block.chunks(np.flatnonzero(block.home & ~block.full)):
-        apart = block.distances(asked, others)
-        near, full = apart <= block.radius, block.full[others]
+        i, j, apart = block.near(asked, others)
+        sure, full = np.bincount(i, minlength=len(asked)) >= min_points, block.full[others]
         boxes = np.arange(others.start, others.stop)[full & block.lead[others]]
-        x = block.x[asked]
-        farthest = block.norm(np.maximum(np.abs(x[:, None, j] - block.low[boxes, j]), np.abs(x[:, None, j] - block.high[boxes, j])) for j in range(D))
-        nearest = block.norm(np.maximum(np.maximum(block.low[boxes, j] - x[:, None, j], x[:, None, j] - block.high[boxes, j]), 0.0) for j in range(D))
-        sure = (near.sum(axis=1) >= min_points) | (len(boxes) > 0 and (farthest <= block.radius).any(axis=1))
-        for i, is_core in enumerate(sure.tolist()):
-            own = np.flatnonzero(near[i] & ~full) if not is_core else []
-            near_lists.append([{"distance": float(apart[i, k]), "point_id": int(block.id[others.start + k])} for k in own])
-            open_lists.append(block.number[boxes[nearest[i] <= block.radius]].tolist() if not is_core else [])
+        # Only points without enough kept ones near them need the boxes.
+        left = np.flatnonzero(~sure)
+        x = block.x[asked[left]]
+        farthest = block.norm(np.maximum(np.abs(x[:, None, k] - block.low[boxes, k]), np.abs(x[:, None, k] - block.high[boxes, k])) for k in range(D))
+        sure[left] = (farthest <= block.radius).any(axis=1)
+        still = ~sure[left]
+        left, x = left[still], x[still]
+        nearest = block.norm(np.maximum(np.maximum(block.low[boxes, k] - x[:, None, k], x[:, None, k] - block.high[boxes, k]), 0.0) for k in range(D))
+        near, open_cells = [[] for _ in asked], [[] for _ in asked]
+        own = ~sure[i] & ~full[j]
+        for at, distance, point in zip(i[own].tolist(), apart[own].tolist(), block.id[others.start + j[own]].tolist()):
+            near[at].append({"distance": distance, "point_id": point})
+        for at, row in zip(left.tolist(), nearest <= block.radius):
+            open_cells[at] = block.number[boxes[row]].tolist()
+        near_lists += near
+        open_lists += open_cells
         asked_rows.append(asked)
         core.append(sure)
     asked = np.concatenate(asked_rows) if asked_rows else np.zeros(0, np.int64)
@@ -174,17 +203,20 @@ def cell_links(rows: pa.Table) -> pa.Table:
     block = Block(rows)
     home = np.flatnonzero(block.home)
     root = np.arange(len(block.first))
-    for asked, others in block.chunks(home):
-        i, j = np.nonzero(block.distances(asked, others) <= block.radius)
+    for asked, others in block.chunks(home, 1 + 1e-9):
+        # Cells that are linked already need no further points.
+        apart = root[block.cell[asked]][:, None] != root[block.cell[others]]
+        i, j, _ = block.near(asked, others, apart)
         root = merged(root, block.cell[asked[i]], block.cell[others.start + j])
     member = np.arange(len(root))
     found = [np.stack([block.first, block.first[root], np.ones(len(root), np.int64)])[:, root != member]]
     for asked, others in block.chunks(home[block.lead[home]]):
         boxes = np.arange(others.start, others.stop)[block.lead[others]]
-        i, j = np.nonzero((block.gaps(asked, boxes) <= block.radius) & (block.full[asked][:, None] | block.full[boxes]))
+        apart = root[block.cell[asked]][:, None] != root[block.cell[boxes]]
+        i, j = np.nonzero(apart & (block.full[asked][:, None] | block.full[boxes]))
         one, other = asked[i], boxes[j]
-        apart = root[block.cell[one]] != root[block.cell[other]]
-        found.append(np.stack([one[apart], other[apart], np.zeros(int(apart.sum()), np.int64)]))
+        facing = block.gaps(one, other) <= block.radius
+        found.append(np.stack([one[facing], other[facing], np.zeros(int(facing.sum()), np.int64)]))
     one, other, sure = np.hstack(found)
     take = lambda name, at: block.rows[name].take(pa.array(at))
     return pa.table({
@@ -224,10 +256,9 @@ def find_objects(points: DataFrame, point_sets: DataFrame, share: float = 0.08,
     cells = stage(described(placed, min_points), f"{out}/cells")
     kept = placed.join(cells, ["set_id", "cell"]).where(~F.col("full") | F.array_contains("edge", F.col("point_id"))).drop("edge", "n")
     kept = stage(kept, f"{out}/kept")
-    block = ["set_id", *(f"block_{i}" for i in range(BLOCK_AXES))]
 
     shape = f"set_id long, point_id long, {', '.join(f'{c} double' for c in AXES)}, radius double, core boolean, near {_NEAR}, open array<long>"
-    thin = stage(in_blocks(kept).groupBy(*block).applyInArrow(lambda rows: survey(rows, min_points), shape), f"{out}/thin")
+    thin = stage(in_blocks(kept).groupBy(*_BLOCK).applyInArrow(lambda rows: survey(rows, min_points), shape), f"{out}/thin")
 
     # Points that are not settled yet meet the points of the full cells around them.
     asked = thin.where(F.size("open") > 0).select(
@@ -242,7 +273,7 @@ def find_objects(points: DataFrame, point_sets: DataFrame, share: float = 0.08,
 
     flags = settled.select("point_id", F.col("core").alias("settled_core"))
     with_core = lambda rows: rows.join(flags, "point_id", "left").withColumn("core", F.coalesce("settled_core", F.lit(True))).drop("settled_core")
-    links = in_blocks(with_core(kept).where("core")).groupBy(*block).applyInArrow(
+    links = in_blocks(with_core(kept).where("core")).groupBy(*_BLOCK).applyInArrow(
         cell_links, "set_id long, node long, other long, cell long, other_cell long, sure boolean"
     )
     links = stage(links, f"{out}/links")
