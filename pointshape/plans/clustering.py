@@ -122,21 +122,22 @@ def choose_k(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
     return with_best(curve.select("set_id", "k", "silhouette"))
 
 
-def _winning(labelled: DataFrame, curve: DataFrame) -> DataFrame:
-    best = F.broadcast(pick_best(curve).select("set_id", "k"))
-    return labelled.join(best, ["set_id", "k"])
+def _winning(points: DataFrame, centres: kmeans.Centres, curve: DataFrame) -> DataFrame:
+    """Each point with its label in the chosen model of its set only."""
+    best = {(row.set_id, row.k) for row in pick_best(curve).select("set_id", "k").collect()}
+    return kmeans.label_all(points, kmeans.centre_table(points.sparkSession, {key: centres[key] for key in best}))
 
 
 def cluster_points(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
     """Choose k per set, keep the winning labelling; write membership and centres."""
     out = run_dir(spark, "cluster_points")
     pts = staged_points(inputs.clean(spark, folder), out)
-    centres, labelled, curve = sweep(pts, SWEEP_KS, "parallel", seed)
+    centres, _, curve = sweep(pts, SWEEP_KS, "parallel", seed)
     curve = curve.cache()
     best = pick_best(curve).select("set_id", "k")
     rows = _centres_rows(spark, centres).join(F.broadcast(best), ["set_id", "k"])
     rows.select("set_id", "cluster", "center").write.mode("errorifexists").parquet(f"{out}/centres")
-    _winning(labelled, curve).select("point_id", "set_id", "cluster").write.mode("errorifexists").parquet(f"{out}/members")
+    _winning(pts, centres, curve).select("point_id", "set_id", "cluster").write.mode("errorifexists").parquet(f"{out}/members")
     curve.unpersist()
     return spark.read.parquet(f"{out}/members")
 
@@ -168,11 +169,11 @@ def structure_points(
 ) -> DataFrame:
     """The analysis of staged (set_id, point_id, point) rows, writing below ``out``."""
     spark = pts.sparkSession
-    centres, labelled, curve = sweep(pts, ks, init, seed, dims=dims)
+    centres, _, curve = sweep(pts, ks, init, seed, dims=dims)
     curve = stage(curve, f"{out}/curve")
     chosen = pick_best(curve)
     chosen.write.mode("errorifexists").parquet(f"{out}/chosen_k")
-    members = stage(_winning(labelled, curve).select("set_id", "point_id", "cluster", "point"), f"{out}/members")
+    members = stage(_winning(pts, centres, curve).select("set_id", "point_id", "cluster", "point"), f"{out}/members")
     best = chosen.select("set_id", "k")
     fitted = _centres_rows(spark, centres).join(F.broadcast(best), ["set_id", "k"]).select("set_id", "cluster", "center")
     geometry = shape.cluster_geometry(members, dims)

@@ -2,8 +2,21 @@
 
 from __future__ import annotations
 
+import numpy as np
+
 from pointshape.functions.vectors import AXES
-from pointshape.operators import density
+from pointshape.operators import density, kmeans
+from pointshape.plans import clustering
+
+
+def test_points_are_labelled_by_the_chosen_model_only(spark, tmp_path, monkeypatch):
+    x = np.random.default_rng(4).normal(0, 0.1, (60, 6)) + np.tile([[1.0], [5.0], [9.0]], (20, 1))
+    points = spark.createDataFrame([(1, i, row) for i, row in enumerate(x.tolist())], "set_id long, point_id long, point array<double>")
+    tables, label_all = [], kmeans.label_all
+    monkeypatch.setattr(kmeans, "label_all", lambda rows, table: tables.append(table) or label_all(rows, table))
+    report = clustering.structure_points(points, str(tmp_path / "out"), init="first", ks=(2, 3, 4)).collect()
+    assert [[model.k for model in row.models] for row in tables[-1].collect()] == [[3]]
+    assert sorted(row.n for row in report) == [20, 20, 20]
 
 
 def test_blocks_of_points_are_dealt_over_all_cores(spark):
