@@ -43,6 +43,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 Key = tuple[int, int]
 Centres = dict[Key, list[list[float]]]
 
+_GATHERED = 1 << 19  # coordinates that a task works on at once
+
 CENTRE_TYPE = T.StructType(
     [T.StructField("cluster", T.IntegerType()), T.StructField("center", T.ArrayType(T.DoubleType()))]
 )
@@ -89,33 +91,74 @@ def label_all(points: DataFrame, table: DataFrame) -> DataFrame:
     )
 
 
+def _points_by_set(batches: Iterator[pa.RecordBatch], dims: int, columns: Sequence[str] = ()) -> Iterator[list[tuple]]:
+    """The points of several Arrow batches at once, as (set_id, coordinates by axis, further columns) for each set.
+
+    A task's work for each set and model then pays for many points, not for the few that a batch has of a set.
+    """
+
+    def gathered() -> list[tuple]:
+        rows = pa.Table.from_batches(held)
+        sets = rows["set_id"].to_numpy()
+        order = np.argsort(sets, kind="stable")
+        x = rows["point"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(-1, dims)[order].T.copy()
+        more = [rows[c].to_numpy()[order] for c in columns]
+        found, starts = np.unique(sets[order], return_index=True)
+        ends = np.append(starts[1:], len(order))
+        return [(int(s), x[:, a:b], *(c[a:b] for c in more)) for s, a, b in zip(found, starts, ends)]
+
+    held, n = [], 0
+    for batch in batches:
+        held.append(batch)
+        n += batch.num_rows
+        if n * dims >= _GATHERED:
+            yield gathered()
+            held, n = [], 0
+    if n:
+        yield gathered()
+
+
+def _distances(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Squared distance of each centre (rows) to each point; ``x`` has one row for each axis."""
+    found, step = np.empty((len(centres), x.shape[1])), np.empty(x.shape[1])
+    for row, centre in zip(found, centres):
+        np.subtract(x[0], centre[0], out=row)
+        np.multiply(row, row, out=row)
+        for values, at in zip(x[1:], centre[1:]):
+            np.subtract(values, at, out=step)
+            np.multiply(step, step, out=step)
+            np.add(row, step, out=row)
+    return found
+
+
+def _labels(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """The nearest centre of each point; ties go to the lower one."""
+    label = np.zeros(x.shape[1], np.int64)
+    apart = _distances(x, centres)
+    best = apart[0]
+    for i, row in enumerate(apart[1:], 1):
+        label[row < best] = i
+        np.minimum(best, row, out=best)
+    return label
+
+
 def _partial_sums(models: dict[int, list[tuple[int, np.ndarray]]], dims: int):
-    """Per Arrow batch: label each point for every model of its set and sum per cluster.
+    """Label each point for every model of its set and sum per cluster.
 
-    Emits one row per (set, k, cluster) present in the batch with its count and
+    Emits one row per (set, k, cluster) for many points with their count and
     coordinate sums, so the shuffle carries tasks x clusters rows, not points.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows == 0:
-                continue
-            sets = batch.column("set_id").to_numpy(zero_copy_only=False)
-            pts = batch.column("point").flatten().to_numpy(zero_copy_only=False).reshape(-1, dims)
+        for parts in _points_by_set(batches, dims):
             out_s, out_k, out_c, out_n, out_sum = [], [], [], [], []
-            for s in np.unique(sets):
-                x = pts[sets == s]
-                for k, centres in models.get(int(s), []):
-                    d2 = np.zeros((len(x), len(centres)))
-                    for j in range(dims):
-                        diff = x[:, j, None] - centres[None, :, j]
-                        d2 += diff * diff
-                    lab = d2.argmin(axis=1)
+            for s, x in parts:
+                for k, centres in models.get(s, []):
+                    lab = _labels(x, centres)
                     counts = np.bincount(lab, minlength=len(centres))
-                    sums = np.zeros((len(centres), dims))
-                    np.add.at(sums, lab, x)
+                    sums = np.stack([np.bincount(lab, values, len(centres)) for values in x], axis=1)
                     for c in np.nonzero(counts)[0]:
-                        out_s.append(int(s)); out_k.append(int(k)); out_c.append(int(c))
+                        out_s.append(s); out_k.append(int(k)); out_c.append(int(c))
                         out_n.append(int(counts[c])); out_sum.append(sums[c].tolist())
             yield pa.RecordBatch.from_arrays(
                 [pa.array(out_s, pa.int64()), pa.array(out_k, pa.int32()), pa.array(out_c, pa.int32()),
@@ -252,49 +295,34 @@ def draws(point_ids: np.ndarray, seed: int, k: int, rnd: int) -> np.ndarray:
     return (h >> np.uint64(11)).astype(np.float64) / float(2**53)
 
 
-def _nearest_d2(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    d2 = np.zeros((len(x), len(centres)))
-    for j in range(x.shape[1]):
-        diff = x[:, j, None] - centres[None, :, j]
-        d2 += diff * diff
-    return d2.min(axis=1)
-
-
 def _candidate_pass(models, dims: int, seed: int, rnd: int, phis: dict | None):
-    """Per batch and model: the lowest draw (round 0), or the cost, farthest point and
+    """Per model and many points: the lowest draw (round 0), or the cost, farthest point and
     (given each model's total cost) the points sampled in proportion to squared distance."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows == 0:
-                continue
-            sets = batch.column("set_id").to_numpy(zero_copy_only=False)
-            ids = batch.column("point_id").to_numpy(zero_copy_only=False)
-            pts = batch.column("point").flatten().to_numpy(zero_copy_only=False).reshape(-1, dims)
+        for parts in _points_by_set(batches, dims, ["point_id"]):
             out = {"set_id": [], "k": [], "kind": [], "score": [], "point": []}
 
             def emit(s, k, kind, score, point):
-                out["set_id"].append(int(s)); out["k"].append(int(k)); out["kind"].append(kind)
+                out["set_id"].append(s); out["k"].append(int(k)); out["kind"].append(kind)
                 out["score"].append(float(score)); out["point"].append(point.tolist())
 
-            for s in np.unique(sets):
-                m = sets == s
-                x, pid = pts[m], ids[m]
-                for k, centres in models.get(int(s), []):
+            for s, x, pid in parts:
+                for k, centres in models.get(s, []):
                     if centres is None:
                         u = draws(pid, seed, k, 0)
                         i = int(u.argmin())
-                        emit(s, k, "first", u[i], x[i])
+                        emit(s, k, "first", u[i], x[:, i])
                         continue
-                    d2 = _nearest_d2(x, centres)
+                    d2 = _distances(x, centres).min(axis=0)
                     i = int(d2.argmax())
-                    emit(s, k, "cost", d2.sum(), x[i])
-                    emit(s, k, "far", d2[i], x[i])
-                    phi = (phis or {}).get((int(s), int(k)))
+                    emit(s, k, "cost", d2.sum(), x[:, i])
+                    emit(s, k, "far", d2[i], x[:, i])
+                    phi = (phis or {}).get((s, int(k)))
                     if phi:
                         u = draws(pid, seed, k, rnd)
                         for j in np.nonzero(u * phi < 2.0 * k * d2)[0]:
-                            emit(s, k, "sample", 0.0, x[j])
+                            emit(s, k, "sample", 0.0, x[:, j])
             yield pa.RecordBatch.from_pydict(out, schema=pa.schema(
                 [("set_id", pa.int64()), ("k", pa.int32()), ("kind", pa.string()), ("score", pa.float64()),
                  ("point", pa.list_(pa.float64()))]))
@@ -407,33 +435,22 @@ def centres_frame(spark: SparkSession, centres: Centres) -> DataFrame:
     return spark.createDataFrame(rows, "set_id long, k int, cluster int, center array<double>")
 
 
-def _labels_for(x: np.ndarray, centres: np.ndarray, dims: int) -> np.ndarray:
-    d2 = np.zeros((len(x), len(centres)))
-    for j in range(dims):
-        diff = x[:, j, None] - centres[None, :, j]
-        d2 += diff * diff
-    return d2.argmin(axis=1)
-
-
 def _moment_sums(models: dict[int, list[tuple[int, np.ndarray]]], dims: int):
-    """Per batch and cluster: count, and sums of (x - c) and (x - c)^2 around the centre c."""
+    """Per cluster and many points: count, and sums of (x - c) and (x - c)^2 around the centre c."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows == 0:
-                continue
-            sets = batch.column("set_id").to_numpy(zero_copy_only=False)
-            pts = batch.column("point").flatten().to_numpy(zero_copy_only=False).reshape(-1, dims)
+        for parts in _points_by_set(batches, dims):
             rows = {"set_id": [], "k": [], "cluster": [], "n": [], "s1": [], "s2": []}
-            for s in np.unique(sets):
-                x = pts[sets == s]
-                for k, centres in models.get(int(s), []):
-                    lab = _labels_for(x, centres, dims)
-                    for c in np.unique(lab):
-                        dev = x[lab == c] - centres[c]
-                        rows["set_id"].append(int(s)); rows["k"].append(int(k)); rows["cluster"].append(int(c))
-                        rows["n"].append(len(dev)); rows["s1"].append(dev.sum(axis=0).tolist())
-                        rows["s2"].append((dev * dev).sum(axis=0).tolist())
+            for s, x in parts:
+                for k, centres in models.get(s, []):
+                    lab = _labels(x, centres)
+                    counts = np.bincount(lab, minlength=len(centres))
+                    away = [values - centres[lab, j] for j, values in enumerate(x)]
+                    s1 = np.stack([np.bincount(lab, dev, len(centres)) for dev in away], axis=1)
+                    s2 = np.stack([np.bincount(lab, dev * dev, len(centres)) for dev in away], axis=1)
+                    for c in np.nonzero(counts)[0]:
+                        rows["set_id"].append(s); rows["k"].append(int(k)); rows["cluster"].append(int(c))
+                        rows["n"].append(int(counts[c])); rows["s1"].append(s1[c].tolist()); rows["s2"].append(s2[c].tolist())
             yield pa.RecordBatch.from_pydict(rows, schema=pa.schema(
                 [("set_id", pa.int64()), ("k", pa.int32()), ("cluster", pa.int32()), ("n", pa.int64()),
                  ("s1", pa.list_(pa.float64())), ("s2", pa.list_(pa.float64()))]))
@@ -442,38 +459,29 @@ def _moment_sums(models: dict[int, list[tuple[int, np.ndarray]]], dims: int):
 
 
 def _silhouette_sums(models, stats, dims: int):
-    """Per batch and model: the sum and count of point silhouettes (squared Euclidean)."""
+    """Per model and many points: the sum and count of point silhouettes (squared Euclidean)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows == 0:
-                continue
-            sets = batch.column("set_id").to_numpy(zero_copy_only=False)
-            pts = batch.column("point").flatten().to_numpy(zero_copy_only=False).reshape(-1, dims)
+        for parts in _points_by_set(batches, dims):
             out = {"set_id": [], "k": [], "total": [], "scored": []}
-            for s in np.unique(sets):
-                x = pts[sets == s]
-                for k, centres in models.get(int(s), []):
-                    lab = _labels_for(x, centres, dims)
-                    n, mean, vsum = stats[(int(s), int(k))]
+            for s, x in parts:
+                for k, centres in models.get(s, []):
+                    n, mean, vsum = stats[(s, int(k))]
                     live = n > 0
-                    d = np.zeros((len(x), len(n)))
-                    for j in range(dims):
-                        diff = x[:, j, None] - mean[None, :, j]
-                        d += diff * diff
-                    d += vsum[None, :]
-                    n_own = n[lab]
-                    own = d[np.arange(len(x)), lab]
-                    with np.errstate(divide="ignore", invalid="ignore"):
-                        a = np.where(n_own > 1, own * n_own / np.maximum(n_own - 1, 1), np.nan)
-                    other = np.where(live[None, :], d, np.inf)
-                    other[np.arange(len(x)), lab] = np.inf
-                    b = other.min(axis=1)
                     if live.sum() < 2:
                         continue
+                    lab, at = _labels(x, centres), np.arange(x.shape[1])
+                    d = _distances(x, mean)
+                    d += vsum[:, None]
+                    n_own, own = n[lab], d[lab, at]
+                    with np.errstate(divide="ignore", invalid="ignore"):
+                        a = np.where(n_own > 1, own * n_own / np.maximum(n_own - 1, 1), np.nan)
+                    d[~live] = np.inf
+                    d[lab, at] = np.inf
+                    b = d.min(axis=0)
                     with np.errstate(divide="ignore", invalid="ignore"):
                         sil = np.where(n_own == 1, 0.0, np.where((a == 0) & (b == 0), 0.0, (b - a) / np.maximum(a, b)))
-                    out["set_id"].append(int(s)); out["k"].append(int(k))
+                    out["set_id"].append(s); out["k"].append(int(k))
                     out["total"].append(float(sil.sum())); out["scored"].append(len(sil))
             yield pa.RecordBatch.from_pydict(out, schema=pa.schema(
                 [("set_id", pa.int64()), ("k", pa.int32()), ("total", pa.float64()), ("scored", pa.int64())]))

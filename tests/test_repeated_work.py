@@ -3,12 +3,27 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 
 from pointshape.functions.vectors import AXES
 from pointshape.operators import density, kmeans
 from pointshape.plans import clustering
 
 
+def test_a_kmeans_step_adds_up_many_batches_at_once():
+    x = np.random.default_rng(3).uniform(0, 10, (60, 2))
+    sets = np.arange(60) % 2
+    batches = [pa.record_batch({"set_id": sets[i : i + 6], "point": pa.array(x[i : i + 6].tolist())}) for i in range(0, 60, 6)]
+    centres = np.array([[2.0, 2.0], [8.0, 8.0]])
+    found = pa.Table.from_batches(kmeans._partial_sums({0: [(2, centres)], 1: [(2, centres)]}, 2)(iter(batches))).to_pylist()
+    label = ((x[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)
+    assert [(row["set_id"], row["cluster"], row["n"]) for row in found] == [
+        (s, c, int(((sets == s) & (label == c)).sum())) for s in (0, 1) for c in (0, 1)
+    ]
+    for row in found:
+        assert np.allclose(row["s"], x[(sets == row["set_id"]) & (label == row["cluster"])].sum(axis=0))
+
+
 def test_points_are_labelled_by_the_chosen_model_only(spark, tmp_path, monkeypatch):
     x = np.random.default_rng(4).normal(0, 0.1, (60, 6)) + np.tile([[1.0], [5.0], [9.0]], (20, 1))
     points = spark.createDataFrame([(1, i, row) for i, row in enumerate(x.tolist())], "set_id long, point_id long, point array<double>")
