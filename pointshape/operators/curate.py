@@ -37,9 +37,11 @@ def validate_points(points: DataFrame, point_sets: DataFrame) -> DataFrame:
 
 
 def latest_by_key(df: DataFrame, key: str, order: str, cols: Sequence[str]) -> DataFrame:
-    """Keep, per ``key``, the row with the greatest ``order``; ties must be copies."""
-    latest = F.max_by(F.struct(*[F.col(c) for c in cols]), F.col(order)).alias("row")
-    return df.groupBy(key).agg(latest).select(key, *[F.col(f"row.{c}").alias(c) for c in cols])
+    """Keep, per ``key``, the row with the greatest ``order``; ties must be copies.
+
+    Plain columns are picked one by one: unlike a struct of them, they need no sorting.
+    """
+    return df.groupBy(key).agg(*(F.max_by(c, order).alias(c) for c in cols))
 
 
 CURATED_COLUMNS = ("point_id", "set_id", *AXES, "captured_at", "loaded_at")

@@ -41,26 +41,27 @@ def point_silhouettes(
 ) -> DataFrame:
     """Add ``a``, ``b`` and ``silhouette`` to every labelled point."""
     stats = cluster_moments(labelled, dims, groups, col)
-    joined = labelled.join(stats, list(groups))
     x = F.col(col)
 
     def mean_sq(s):
         return squared_distance(s["mean"], x, dims) + s["vsum"]
 
-    own = F.get(F.filter(F.col("stats"), lambda s: s["cluster"] == F.col("cluster")), 0)
-    n_own = own["n"]
-    a = F.when(n_own > 1, mean_sq(own) * n_own / (n_own - 1))
-    b = F.array_min(
-        F.transform(F.filter(F.col("stats"), lambda s: s["cluster"] != F.col("cluster")), mean_sq)
-    )
+    # Each step is a column of its own, so that the distances are computed once for every point.
+    near = F.transform("stats", lambda s: F.struct(s["cluster"].alias("cluster"), s["n"].alias("n"), mean_sq(s).alias("d")))
+    out = labelled.join(stats, list(groups)).withColumn("_near", near)
+    out = out.withColumn("_own", F.get(F.filter("_near", lambda s: s["cluster"] == F.col("cluster")), 0))
+    n_own = F.col("_own.n")
+    a = F.when(n_own > 1, F.col("_own.d") * n_own / (n_own - 1))
+    b = F.array_min(F.filter("_near", lambda s: s["cluster"] != F.col("cluster"))["d"])
+    out = out.withColumn("a", a).withColumn("b", b).withColumn("clusters", F.size("stats"))
+    a, b = F.col("a"), F.col("b")
     s = (
         F.when(b.isNull(), F.lit(None).cast("double"))
         .when(n_own == 1, F.lit(0.0))
         .when((a == 0) & (b == 0), F.lit(0.0))
         .otherwise((b - a) / F.greatest(a, b))
     )
-    out = joined.withColumn("a", a).withColumn("b", b).withColumn("clusters", F.size("stats"))
-    return out.withColumn("silhouette", s).drop("stats")
+    return out.withColumn("silhouette", s).drop("stats", "_near", "_own")
 
 
 def silhouette_score(labelled: DataFrame, dims: int, groups: Sequence[str] = ("set_id",)) -> DataFrame:

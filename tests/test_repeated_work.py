@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 
 from pointshape.functions.vectors import AXES
-from pointshape.operators import density, kmeans
+from pointshape.operators import density, kmeans, silhouette
 from pointshape.plans import clustering
 
 
@@ -34,6 +34,13 @@ def test_points_are_labelled_by_the_chosen_model_only(spark, tmp_path, monkeypat
     assert sorted(row.n for row in report) == [20, 20, 20]
 
 
+def test_silhouettes_measure_each_distance_once(spark):
+    rows = [(1, c, [float(v), float(c)]) for c in (0, 1) for v in (0, 1)]
+    scored = silhouette.point_silhouettes(spark.createDataFrame(rows, "set_id long, cluster int, point array<double>"), 2)
+    assert scored._jdf.queryExecution().optimizedPlan().toString().count("transform(") == 1
+    assert {(row.a, row.b, row.silhouette) for row in scored.collect()} == {(1.0, 1.5, 0.5 / 1.5)}
+
+
 def test_blocks_of_points_are_dealt_over_all_cores(spark):
     names = ["set_id", "point_id", *AXES, "radius", *density.LOW, *density.HIGH]
     rows = [(1, i, *[float(i)] * 6, 1.0, *[float(i)] * 12) for i in range(20)]
