@@ -31,7 +31,7 @@ def test_points_are_labelled_by_the_chosen_model_only(spark, tmp_path, monkeypat
     monkeypatch.setattr(kmeans, "label_all", lambda rows, table: tables.append(table) or label_all(rows, table))
     report = clustering.structure_points(points, str(tmp_path / "out"), init="first", ks=(2, 3, 4)).collect()
     assert [[model.k for model in row.models] for row in tables[-1].collect()] == [[3]]
-    assert sorted(row.n for row in report) == [20, 20, 20]
+    assert {(row.cluster, row.n) for row in report} == {(0, 20), (1, 20), (2, 20)}
 
 
 def test_silhouettes_measure_each_distance_once(spark):
