@@ -39,6 +39,7 @@ _TREES = 16
 _NODE = 1000  # documents compared exhaustively
 _DEPTH = 8
 _BIN_BYTES = 1 << 24
+_MARKS = 1 << 24  # bits that tell tasks which documents may be wanted
 _SEEDS = mix(np.arange(1, _FUNCTIONS + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
 
 
@@ -109,6 +110,8 @@ def connected(links: DataFrame) -> DataFrame:
     smaller ones are linked to the smallest neighbour, until nothing changes.
     """
     links = stored(links.where("doc != root").select(F.greatest("doc", "root").alias("a"), F.least("doc", "root").alias("b")).distinct(), "links")
+    mark = lambda df: df.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+    before = mark(links)
     while True:
         both = links.union(links.select("b", "a"))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
@@ -117,10 +120,10 @@ def connected(links: DataFrame) -> DataFrame:
         least = large.groupBy("a").agg(F.min("b").alias("m"))
         small = large.join(least, "a").where("b != m").select(F.col("b").alias("a"), F.col("m").alias("b"))
         after = stored(small.union(least.select("a", F.col("m").alias("b"))).distinct(), "links")
-        mark = lambda df: df.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if mark(after) == mark(links):
+        state = mark(after)
+        if state == before:
             return after.select(F.col("a").alias("doc"), F.col("b").alias("root"))
-        links = after
+        links, before = after, state
 
 
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -141,11 +144,30 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in small_batches(batches, "text"):
-        hashes, offsets = shingles(words_of(batch["text"], lower=True))
-        sets = pa.array([hashes[a:b].tobytes() for a, b in zip(offsets[:-1], offsets[1:])], pa.binary())
-        yield pa.record_batch([batch["doc"], sets], names=["doc", "shingles"])
+def shingle_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The full set of each wanted document: columns ``doc`` and ``shingles``.
+
+    A bit for the hash of every wanted document travels to the tasks, so that they leave out most
+    other texts where they are read.  The join drops the few whose bit was set by another document.
+    """
+    slot = F.pmod(F.xxhash64("doc"), F.lit(_MARKS))
+    bits = wanted.select(F.shiftright(slot, 6).alias("at"), F.expr(f"shiftleft(1L, cast(pmod(xxhash64(doc), {_MARKS}) % 64 as int))").alias("bit"))
+    bits = bits.groupBy("at").agg(F.bit_or("bit").alias("bits")).toArrow()
+    marks = np.zeros(_MARKS // 64, np.int64)
+    marks[bits["at"].to_numpy()] = bits["bits"].to_numpy()
+    shared = docs.sparkSession.sparkContext.broadcast(marks)
+
+    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            slots = whole["slot"].to_numpy()
+            marked = whole.filter(pa.array((shared.value[slots >> 6] >> (slots & 63) & 1).astype(bool)))
+            for batch in small_batches(iter([marked]), "text"):
+                hashes, offsets = shingles(words_of(batch["text"], lower=True))
+                found = pa.array([hashes[a:b].tobytes() for a, b in zip(offsets[:-1], offsets[1:])], pa.binary())
+                yield pa.record_batch([batch["doc"], found], names=["doc", "shingles"])
+
+    found = docs.select("doc", "text", slot.alias("slot")).mapInArrow(sets, "doc long, shingles binary")
+    return found.join(wanted, "doc").dropDuplicates(["doc"])
 
 
 def _by_node(nodes: pa.Table) -> tuple[pa.Table, list[tuple[int, int]]]:
@@ -285,9 +307,7 @@ def node_links(nodes: DataFrame, sketches: DataFrame, docs: DataFrame) -> DataFr
     """Compare the documents of each node: columns ``doc`` and ``root``, the first of its component there."""
     nodes = stored(_once(stored(nodes, "nodes")).join(sketches, "doc"), "nodes")
     parts = stored(_in_bins(nodes, "sketch").applyInArrow(_alike, "doc long, node long"), "parts")
-    wanted = docs.join(parts.select("doc").distinct(), "doc").dropDuplicates(["doc"])
-    sets = wanted.mapInArrow(_shingle_sets, "doc long, shingles binary")
-    parts = stored(_once(parts).join(sets, "doc"), "parts")
+    parts = stored(_once(parts).join(shingle_sets(docs, parts.select("doc").distinct()), "doc"), "parts")
     return _in_bins(parts, "shingles").applyInArrow(_compare, "doc long, root long")
 
 

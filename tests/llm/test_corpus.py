@@ -120,6 +120,13 @@ def test_tokens_match_the_tokenizers_library_and_decode_to_the_text(docs):
     assert (placed.cumsum() - pieces.length == pieces.offset).all()
 
 
+def test_only_wanted_texts_are_cut_into_shingles(spark):
+    rows = [(i, " ".join(some_words(i, 20))) for i in range(200)]
+    table = spark.createDataFrame(rows, "doc long, text string")
+    found = near_copies.shingle_sets(table, table.where("doc % 50 = 3").select("doc"))
+    assert {r.doc: len(r.shingles) for r in found.collect()} == {k: 16 * 8 for k in (3, 53, 103, 153)}
+
+
 def test_base_likelihood_is_exact_and_scores_are_probabilities(docs):
     tokens = {key: [*WORD.findall((text or "").lower()), "\n"] for key, text in TEXTS}
     seen = Counter(x for key in tokens if key != 3 for x in tokens[key])
