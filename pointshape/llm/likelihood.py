@@ -1,174 +1,128 @@
-"""Score texts by how likely a model of the corpus finds them.
+"""Score texts by how likely a model of the corpus finds them: context mixing.
 
-The model writes a text word by word, a word byte by byte and each byte bit by bit.  Several
-predictors look up the counts of a bit after the last one to four bytes of the word, and after
-the whole word so far, in hashed tables.  Their log odds are added with weights that depend on
-how much evidence the longer contexts have, and a last table refines the mixed probability.
-Weights and refinement are learned online, always from counts without the word at hand.
+The model writes a text as a row of binary decisions.  A frequent word is a path through a binary
+tree, shorter for more frequent words; any other word is a path that says so, and then one path for
+each of its bytes and its end.  So every text has a probability, and together they make up no more than one.
 
-A word is either recalled whole, with its share of the corpus, or spelled by the bits.  The odds of
-the two are those of meeting a new word, taken from the words that the corpus has once.  As only new
-words need spelling, the bits are learned from the distinct words, each counted once.
+Three predictors look up how often a decision went either way, in hashed tables: for a word after no,
+one and two words before it, for a byte after the last bytes, the word so far, and that with the word
+before.  Their log odds are added with weights chosen by how much evidence each of them has, and a
+last table refines the mixed probability.
 
-This probability of a word depends on that word alone.  So Spark counts the words of the corpus
-once, and the model learns from and scores each distinct word instead of each occurrence.
+The model learns online, like a compressor: the texts are dealt into parts, and the decisions of each part
+are first predicted from the parts before it and then counted into the tables.  After each part the weights
+and the refinement move to where its errors lead them.  The first part is the largest; it also tells which
+words are frequent.  Parts depend on the texts alone and sums are rounded, so it does not matter how Spark
+partitions them.
 
-The word before adds what usually follows it: a pair of neighbours seen n times has the probability
-(n - d + d * kinds * p) / seen, where d is the discount, p the word's probability without context,
-``seen`` how often the first word occurs and ``kinds`` how many words follow it.  The log of that is
-a sum of a part for the word, a part for the word before and a gain for the pair, if it was seen.
+The tables have a fixed size, ``table_bits``: when a corpus has more contexts than that, rare contexts
+share counters, and the weights learn to trust those less.
 
-A smoothed word-frequency model serves as a base to compare with.  Frequent words and pairs, whose
-number is bounded, are looked up in every task; the others are joined with the table of both.
-Words are told apart by 64-bit hashes there.
+A smoothed word-frequency model serves as a base to compare with.  The counts of frequent words, whose
+number is bounded, are looked up in every task; the others are joined with the table of words.
+Words are told apart by 64-bit hashes.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pointshape.llm.shared import stored
 from pointshape.llm.tokenize_bytes import positions
-from pointshape.llm.words import Words, mix, raw_bytes, small_batches, words_of
-
-END = b"\n"  # stands for the end of a text; no word is like it
-_BACK = 4  # the longest context in bytes, beside the whole word so far
-_TABLES = _BACK + 1
-_BITS = np.array([[16], [19], [20], [20], [22]], np.uint64)  # log2 of the counters in each predictor's table
-_FIRST = np.append(0, np.cumsum(1 << _BITS.ravel().astype(np.int64)))  # where each table begins
-_BLOCK = 1 << 12  # counters that travel together
+from pointshape.llm.words import Words, mix, small_batches, words_of
+
+_LETTERS = 256  # bytes are counted as items 256 to 511, below all words; 0 is the end of a text
+_WORDS = 512
+_FREQUENT = 1 << 20  # the most words whose counts tasks look up by themselves
+_PATHS = 1 << 20  # the most words that have a path of their own
+_DEEPEST = 24
+_PREDICTORS = 3
+_BLOCK = 1 << 16  # counters that travel together
+_DEALT = [9, 1, 1, 1]  # the parts' shares of the texts
 _CELLS = 24
-_GATES = 45
-#: Where the weights start, by how often the word so far was seen: it takes over from the shorter contexts.
-_START = np.array([[0, 0.1, 0.2, 0.7, 0], [0, 0, 0.1, 0.5, 0.4], [0, 0, 0, 0.3, 0.7], [0, 0, 0, 0.1, 0.9], [0, 0, 0, 0, 1.0]])
-_FREQUENT = 1 << 20  # the most words, and the most pairs, that tasks look up by themselves
-_DISCOUNT = 0.75  # what each pair's count leaves to words that have not followed yet
-_TURN = 21  # by how many bits a pair's first word is rotated
 _CHUNK = 1 << 14
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
+_LEAST = 0.02  # added to counts before their odds are taken
+_LEVELS = [1, 4, 32]  # sightings that make more evidence
+_ODDS = ((np.arange(1 << 16) >> 2) / 512 - 16).astype(np.float32)  # what the entries of a table stand for
+_GATES = 8 * 4**_PREDICTORS
+_PAIRS = [(i, j) for i in range(_PREDICTORS) for j in range(i, _PREDICTORS)]
 
-def contexts(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All words' bytes with a space after each, a hash of each context of each byte, and the words' offsets."""
-    data, offsets = raw_bytes(words)
-    sizes = np.diff(offsets)
-    offsets = offsets + np.arange(len(offsets))
-    out = np.full(int(offsets[-1]), 32, np.uint8)
-    out[positions(offsets[:-1], sizes)] = data
-    wide = out.astype(np.uint64) + np.uint64(1)
-    place = np.arange(len(out)) - np.repeat(offsets[:-1], sizes + 1)
-    found = np.zeros((_TABLES, len(out)), np.uint64)
-    for k in range(1, _BACK + 1):
-        before = np.zeros(len(out), np.uint64)
-        before[k:] = wide[:-k]
-        before[place < k] = 0
-        found[k - 1] = (found[k - 2] if k > 1 else 0) * np.uint64(257) + before
-    powers = np.cumprod(np.append(np.uint64(1), np.full(int(sizes.max(initial=0)) + 1, _STEP)))
-    running = np.append(np.uint64(0), np.cumsum(mix(wide) * powers[place]))
-    found[_BACK] = running[:-1] - np.repeat(running[offsets[:-1]], sizes + 1)
-    for k in range(_TABLES):
-        found[k] = mix(found[k] ^ (np.uint64(k + 1) << np.uint64(60)))
-    return out, found, offsets
 
+def first_weights() -> np.ndarray:
+    """Weights to start from: the longest context that was seen counts most."""
+    weights = np.zeros((_GATES, _PREDICTORS), np.float32)
+    for gate in range(_GATES):
+        left = 1.0
+        for i in (2, 1, 0):
+            if gate >> (2 * i) & 3:
+                weights[gate, i] = left * (0.8 if i else 1.0)
+                left -= weights[gate, i]
+    return weights.T.copy()
 
-def bits_of(byte: np.ndarray, found: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each bit of the bytes: its value, and its counter in each predictor's table."""
-    byte = byte.astype(np.int64)
-    for k in range(7, -1, -1):
-        node = ((byte | 256) >> (k + 1)).astype(np.uint64) * _STEP
-        yield (byte >> k) & 1, (((found ^ node) * np.uint64(0xC4CEB9FE1A85EC53)) >> (np.uint64(64) - _BITS)).astype(np.int64) + _FIRST[:-1, None]
 
+def tree_paths(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A path for each item, none the beginning of another: its turns, from the highest of ``_DEEPEST`` bits, and its length."""
+    counts = np.maximum(counts, counts.sum() / (1 << 21))
+    length = np.maximum(np.ceil(-np.log2(counts / counts.sum())), 1).astype(np.int64)
+    order = np.argsort(length, kind="stable")
+    size = 1 << (_DEEPEST - length[order])
+    turns = np.zeros(len(counts), np.uint32)
+    turns[order] = np.cumsum(size) - size
+    return turns, length.astype(np.uint8)
 
-class Mixer:
-    """Weights for each state of evidence, and the table that refines mixed probabilities."""
-
-    def __init__(self, tables: np.ndarray):
-        """``tables``: the predictors' counts of zeros and of ones."""
-        self.tables = tables
-        self.weights = np.repeat(_START, 9, axis=0)
-        self.cells = np.zeros((2, 256 * _CELLS))
-        self.seen = 0.0
-
-    def look_up(self, slots: np.ndarray, bit: np.ndarray | None = None):
-        """Each predictor's log odds, and the state of evidence; without one sighting of ``bit`` if it is given."""
-        zeros, ones = self.tables[0][slots], self.tables[1][slots]
-        if bit is not None:
-            zeros, ones = np.maximum(zeros - (1 - bit), 0), np.maximum(ones - bit, 0)
-        n = zeros + ones
-        level = (n[:-1] > 0).astype(np.int64) + (n[:-1] > 8)
-        whole = sum((n[-1] > least).astype(np.int64) for least in (0, 2, 10, 100))
-        return np.log((ones + 0.02) / (zeros + 0.02)), whole * 9 + level[-1] * 3 + level[-2]
-
-    def mixed(self, odds: np.ndarray, gate: np.ndarray) -> np.ndarray:
-        return np.clip((self.weights[gate].T * odds).sum(axis=0), -11.5, 11.5)
-
-    def cell(self, previous: np.ndarray, total: np.ndarray) -> np.ndarray:
-        return previous * _CELLS + ((total + 12) * (_CELLS / 24)).astype(np.int64)
-
-    def refined(self, previous: np.ndarray, total: np.ndarray) -> np.ndarray:
-        """The probability that the bit is one."""
-        p, cell = 1 / (1 + np.exp(-total)), self.cell(previous, total)
-        zeros, ones = self.cells[0][cell], self.cells[1][cell]
-        return (p + (ones + 20 * p) / (zeros + ones + 20)) / 2
-
-    def learn(self, byte: np.ndarray, previous: np.ndarray, found: np.ndarray, rate: float) -> None:
-        for bit, slots in bits_of(byte, found):
-            odds, gate = self.look_up(slots, bit)
-            total = self.mixed(odds, gate)
-            miss = bit - 1 / (1 + np.exp(-total))
-            size = np.bincount(gate, minlength=_GATES) + 50
-            for i, x in enumerate(odds):
-                self.weights[:, i] += rate * np.bincount(gate, miss * x, _GATES) / size
-            cell = self.cell(previous, total)
-            for value in (0, 1):
-                self.cells[value] += np.bincount(cell, bit == value, 256 * _CELLS)
-        self.seen += len(byte)
-
-    def score(self, words: pa.Array) -> np.ndarray:
-        """The log10 probability of each word."""
-        byte, found, offsets = contexts(words)
-        previous, cost = np.append(0, byte[:-1]).astype(np.int64), np.zeros(len(byte))
-        previous[offsets[:-1]] = 0
-        for start in range(0, len(byte), _CHUNK):
-            part = slice(start, start + _CHUNK)
-            for bit, slots in bits_of(byte[part], found[:, part]):
-                p = self.refined(previous[part], self.mixed(*self.look_up(slots)))
-                cost[part] += np.log10(np.where(bit == 1, p, 1 - p))
-        return np.add.reduceat(cost, offsets[:-1]) if len(words) else cost
-
-
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The words of a task's texts with their number in training texts; each text also has one end."""
-    tally: list[pa.Table] = []
-
-    def seen() -> list[pa.RecordBatch]:
-        return pa.concat_tables(tally).group_by("word").aggregate([("n", "sum")]).rename_columns(["word", "n"]).to_batches()
-
-    for batch in small_batches(batches, "text"):
-        words = words_of(batch["text"], lower=True)
-        found = words.column().dictionary_encode()
-        use = batch["training"].to_numpy(zero_copy_only=False)
-        n = np.bincount(found.indices.to_numpy(), use[words.row_of_word()], len(found.dictionary)).astype(np.int64)
-        tally.append(pa.table({"word": found.dictionary.cast(pa.binary()), "n": n}))
-        tally.append(pa.table({"word": pa.array([END]), "n": np.array([use.sum()], np.int64)}))
-        if len(tally) >= 64:
-            yield from seen()
-            tally = []
-    if tally:
-        yield from seen()
+
+@dataclass
+class Trees:
+    """The paths of frequent words, in the order of their hashes, then that of all others; and the paths of bytes."""
+
+    words: np.ndarray
+    word_paths: tuple[np.ndarray, np.ndarray]
+    byte_paths: tuple[np.ndarray, np.ndarray]
+
+
+@dataclass
+class Steps:
+    """Paths to take, longest first: turns, length, the contexts' hashes, what kind of step it is, and the text's row.
+
+    The kind tells words from bytes, and how frequent the word before is: its counters are seldom shared.
+    """
+
+    turns: np.ndarray
+    length: np.ndarray
+    contexts: np.ndarray
+    kind: np.ndarray
+    row: np.ndarray
+
+    def decisions(self, table_bits: int) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        """The steps that take a turn, the turns, and each predictor's counters for them."""
+        first = (np.arange(_PREDICTORS, dtype=np.uint32) << np.uint32(table_bits))[:, None]
+        for start in range(0, len(self.turns), _CHUNK):
+            length = self.length[start : start + _CHUNK]
+            for k in range(int(length[0])):
+                part = slice(start, start + int(np.count_nonzero(length > k)))
+                turns = self.turns[part]
+                node = (turns | np.uint32(1 << _DEEPEST)) >> np.uint32(_DEEPEST - k)
+                slots = (self.contexts[:, part] ^ node * np.uint32(0x9E3779B1)) * np.uint32(0x85EBCA6B)
+                slots >>= np.uint32(32 - table_bits)
+                slots += first
+                yield part, (turns >> np.uint32(_DEEPEST - 1 - k)) & np.uint32(1), slots
 
 
 def _ids(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """The hash of each token, with 0 for the end of each text, and the token's row."""
     n = len(words.counts)
     ids = np.zeros(len(words.starts) + n, np.uint64)
-    ids[np.arange(len(words.starts)) + words.row_of_word()] = words.hashes()
+    ids[np.arange(len(words.starts)) + words.row_of_word()] = np.maximum(words.hashes(), np.uint64(_WORDS))
     return ids, np.repeat(np.arange(n), words.counts + 1)
 
 
@@ -177,164 +131,267 @@ def _before(ids: np.ndarray) -> np.ndarray:
     return np.append(np.zeros(1, np.uint64), ids[:-1])[: len(ids)]
 
 
-def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often each word follows another in a run of texts."""
-    for batch in small_batches(batches, "text", 1 << 23):
-        ids, _ = _ids(words_of(batch["text"], lower=True))
-        pairs = pa.table({"last": _before(ids).view(np.int64), "next": ids.view(np.int64)})
-        yield from pairs.group_by(["last", "next"]).aggregate([([], "count_all")]).rename_columns(["last", "next", "n"]).to_batches()
+def steps_of(words: Words, ids: np.ndarray, row: np.ndarray, trees: Trees) -> Steps:
+    """The paths that write the texts."""
+    last = _before(ids)
+    second = np.where(last == 0, np.uint64(0), _before(last))
+    at = np.minimum(np.searchsorted(trees.words, ids), len(trees.words) - 1)
+    spelled = np.flatnonzero(trees.words[at] != ids)
+    at[spelled] = len(trees.words)
+    one = mix(last + np.uint64(1))
+    contexts = [np.zeros(len(ids), np.uint64), one, mix(one + second)]
+
+    word = spelled - row[spelled]  # tokens count the ends before them, words do not
+    sizes = words.ends[word] - words.starts[word]
+    begin = np.cumsum(sizes + 1) - sizes - 1
+    data = np.full(int(sizes.sum()) + len(sizes), 32, np.uint8)  # a space ends each word
+    data[positions(begin, sizes)] = words.data[positions(words.starts[word], sizes)]
+    place = np.arange(len(data)) - np.repeat(begin, sizes + 1)
+    short = np.zeros(len(data), np.uint64)
+    for k in (1, 2, 3):
+        short[k:] += np.where(place[k:] >= k, data[:-k] + np.uint64(1), np.uint64(0)) << np.uint64(9 * k)
+    powers = np.cumprod(np.append(np.uint64(1), np.full(int(sizes.max(initial=0)) + 1, _STEP)))
+    running = np.append(np.uint64(0), np.cumsum(mix(data + np.uint64(1)) * powers[place]))
+    so_far = mix(running[:-1] - np.repeat(running[begin], sizes + 1) + np.uint64(1))
+    after = mix(so_far + np.repeat(one[spelled], sizes + 1))
+
+    turns, length = (np.concatenate([a[at], b[data]]) for a, b in zip(trees.word_paths, trees.byte_paths))
+    rarity = np.searchsorted([9, 13, 17], trees.word_paths[1], "right").astype(np.uint16)
+    kind = np.append(rarity[:1], rarity[at[:-1]])[: len(at)] * np.uint16(64)
+    kind = np.concatenate([kind, np.repeat(kind[spelled], sizes + 1) + np.uint16(256)])
+    order = np.argsort(np.uint8(255) - length, kind="stable")
+    hashes = [(np.concatenate(x)[order] >> np.uint64(32)).astype(np.uint32) for x in zip(contexts, (so_far, mix(short + np.uint64(1)), after))]
+    rows = np.concatenate([row, np.repeat(row[spelled], sizes + 1)])
+    return Steps(turns[order], length[order], np.stack(hashes), kind[order], rows[order])
+
+
+@dataclass
+class Mixer:
+    """What the predictors say, weights for each state of evidence, and a table that corrects the mixed log odds."""
+
+    table: np.ndarray
+    table_bits: int
+    weights: np.ndarray
+    cells: np.ndarray
+
+    def mixed(self, steps: Steps, part: slice, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each predictor's log odds, the state of evidence and the mixed log odds."""
+        found = self.table[slots.astype(np.intp)]
+        odds, level = _ODDS[found], found & np.uint16(3)
+        gate = (level[0] + level[1] * np.uint16(4) + level[2] * np.uint16(16) + steps.kind[part]).astype(np.intp)
+        total = sum(w[gate] * x for w, x in zip(self.weights, odds))
+        return odds, gate, np.clip(total, -11.5, 11.5, out=total)
+
+    @staticmethod
+    def cell(gate: np.ndarray, total: np.ndarray) -> np.ndarray:
+        return gate * _CELLS + (total + np.float32(12)).astype(np.intp)
+
+    def correction(self) -> np.ndarray:
+        """Half of what each cell's outcomes add to the log odds that were expected there."""
+        n, expected, ones = self.cells
+        odds = lambda x: np.log((x + 10) / (n - x + 10))
+        return ((odds(ones) - odds(expected)) / 2).astype(np.float32)
+
+    def learn(self, steps: Steps) -> np.ndarray:
+        """What the decisions say about the weights, slopes and curvatures, and their outcomes by cell."""
+        slopes = np.zeros((_PREDICTORS + len(_PAIRS), _GATES))
+        cells = np.zeros((3, _GATES * _CELLS))
+        for part, turn, slots in steps.decisions(self.table_bits):
+            odds, gate, total = self.mixed(steps, part, slots)
+            p = 1 / (1 + np.exp(-total))
+            miss, spread = turn.astype(np.float32) - p, p * (1 - p)
+            for i, x in enumerate(odds):
+                slopes[i] += np.bincount(gate, miss * x, _GATES)
+            for k, (i, j) in enumerate(_PAIRS, _PREDICTORS):
+                slopes[k] += np.bincount(gate, spread * odds[i] * odds[j], _GATES)
+            cell = self.cell(gate, total)
+            for i, x in enumerate((None, p, turn)):
+                cells[i] += np.bincount(cell, x, cells.shape[1])
+        return np.concatenate([slopes.ravel(), cells.ravel()])
+
+    def moved(self, found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Weights and cells after a part of the texts; what earlier parts told the cells fades."""
+        slopes, cells = np.split(found, [(_PREDICTORS + len(_PAIRS)) * _GATES])
+        slopes = slopes.reshape(-1, _GATES)
+        curves = np.zeros((_GATES, _PREDICTORS, _PREDICTORS)) + 20 * np.eye(_PREDICTORS)
+        for k, (i, j) in enumerate(_PAIRS, _PREDICTORS):
+            curves[:, i, j] += slopes[k]
+            if i != j:
+                curves[:, j, i] = curves[:, i, j]
+        step = np.linalg.solve(curves, slopes[:_PREDICTORS].T[:, :, None])[:, :, 0].T
+        return np.round(self.weights + np.clip(step, -0.5, 0.5), 4).astype(np.float32), np.round(self.cells / 8 + cells.reshape(3, -1))
+
+    def score(self, steps: Steps, n: int) -> np.ndarray:
+        """The log10 probability of each of n texts."""
+        cost, correction = np.zeros(len(steps.turns)), self.correction()
+        for part, turn, slots in steps.decisions(self.table_bits):
+            _, gate, total = self.mixed(steps, part, slots)
+            total += correction[self.cell(gate, total)]
+            cost[part] -= np.log(1 + np.exp(total * (1 - 2 * turn.astype(np.float32))))
+        return np.bincount(steps.row, cost, n) / np.log(10)
+
+
+def evidence(pairs: np.ndarray) -> np.ndarray:
+    """Table entries for counter pairs: their log odds, and in the last two bits how much was counted."""
+    zeros, ones = pairs.reshape(-1, 2).T.astype(float)
+    odds = np.clip(np.log((ones + _LEAST) / (zeros + _LEAST)), -15.9, 15.9)
+    return (np.round((odds + 16) * 512).astype(np.uint16) << 2) + np.searchsorted(_LEVELS, zeros + ones, "right").astype(np.uint16)
+
+
+def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often texts have each word, the end and each byte, in all and in the first part."""
+    for batch in small_batches(batches, "text", 1 << 22):
+        words = words_of(batch["text"], lower=True)
+        ids, row = _ids(words)
+        first = batch["part"].to_numpy() == 0
+        tokens = pa.table({"item": ids.view(np.int64), "first": first[row].astype(np.int64)})
+        yield from tokens.group_by("item").aggregate([([], "count_all"), ("first", "sum")]).rename_columns(["item", "n", "first"]).to_batches()
+        letters = pa.array(np.bincount(words.data, minlength=256))
+        yield pa.record_batch([pa.array(np.arange(256) + _LETTERS), letters, letters], names=["item", "n", "first"])
+
+
+def _packed(block: int, numbers: np.ndarray) -> pa.RecordBatch:
+    """One row for a block of counters, as narrow as they allow, or for what the mixer learns (block -1)."""
+    if block >= 0:
+        most = int(numbers.max())
+        numbers = numbers.astype("<u1" if most < 1 << 8 else "<u2" if most < 1 << 16 else "<u8")
+    return pa.record_batch([pa.array([block], pa.int32()), pa.array([numbers.tobytes()], pa.binary())], names=["block", "counts"])
 
 
-def _count_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A task's bit counts, in blocks."""
-    tables = np.zeros((2, _FIRST[-1]), np.int64)
-    for batch in small_batches(batches, "word", 1 << 19):
-        byte, found, _ = contexts(batch["word"])
-        for bit, slots in bits_of(byte, found):
-            for slot in slots:
-                np.add.at(tables.reshape(-1), slot + bit * _FIRST[-1], 1)
-    blocks = tables.reshape(-1, _BLOCK)
-    used = np.flatnonzero(blocks.any(axis=1))
-    for part in np.array_split(used, -(-len(used) // 64)) if len(used) else []:
-        counts = pa.array([blocks[i].astype(float).tobytes() for i in part], pa.binary())
-        yield pa.record_batch([pa.array(part.astype(np.int32)), counts], names=["block", "counts"])
+def _unpacked(block: int, data: bytes) -> np.ndarray:
+    return np.frombuffer(data) if block < 0 else np.frombuffer(data, f"<u{len(data) // _BLOCK}").astype(np.int64)
 
 
 def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Sum the numbers of each block as they stream in."""
     sums: dict[int, np.ndarray] = {}
     for batch in batches:
-        for block, counts in zip(batch["block"].to_pylist(), batch["counts"].to_pylist()):
-            sums[block] = sums.get(block, 0) + np.frombuffer(counts)
+        for block, data in zip(batch["block"].to_pylist(), batch["counts"].to_pylist()):
+            sums[block] = sums.get(block, 0) + _unpacked(block, data)
     for block, total in sums.items():
-        yield pa.record_batch([pa.array([block], pa.int32()), pa.array([total.tobytes()], pa.binary())], names=["block", "counts"])
-
-
-def _summed(parts: DataFrame) -> list[tuple[int, np.ndarray]]:
-    found = parts.repartition("block").mapInArrow(_add_up, "block int, counts binary").toArrow()
-    return [(block.as_py(), np.frombuffer(data.as_py())) for block, data in zip(found["block"], found["counts"])]
-
-
-def fit_mixer(vocabulary: DataFrame) -> Mixer:
-    """Count the bits of all words, then learn the mixer.  Both have a fixed size, so they fit the driver and every task."""
-    known = vocabulary.where(F.col("n") > 0)
-    tables = np.zeros((2 * _FIRST[-1] // _BLOCK, _BLOCK), np.float32)
-    for block, counts in _summed(known.mapInArrow(_count_bits, "block int, counts binary")):
-        tables[block] = counts
-    tables = tables.reshape(2, -1)
-    shared = vocabulary.sparkSession.sparkContext.broadcast(tables)
-
-    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        mixer = Mixer(shared.value)
-        for batch in small_batches(batches, "word", 1 << 19):
-            byte, found, offsets = contexts(batch["word"])
-            previous = np.append(0, byte[:-1]).astype(np.int64)
-            previous[offsets[:-1]] = 0
-            chunks = -(-len(byte) // _CHUNK)
-            for k in range(chunks):
-                part = slice(k, None, chunks)
-                mixer.learn(byte[part], previous[part], found[:, part], 0.1)
-        if mixer.seen:
-            own = np.concatenate([[mixer.seen], mixer.weights.ravel() * mixer.seen, mixer.cells.ravel()])
-            yield pa.record_batch([pa.array([0], pa.int32()), pa.array([own.tobytes()], pa.binary())], names=["block", "counts"])
-
-    mixer = Mixer(tables)
-    for _, total in _summed(known.mapInArrow(learn, "block int, counts binary")):
-        seen, weights, cells = np.split(total, [1, 1 + mixer.weights.size])
-        mixer.weights, mixer.cells = (weights / seen).reshape(mixer.weights.shape), cells.reshape(mixer.cells.shape)
+        yield _packed(block, total)
+
+
+def fit_mixer(texts: DataFrame, trees: Trees, table_bits: int) -> Mixer:
+    """Learn from all texts, part by part.  ``texts`` has text and part.  The mixer has a fixed size, so it fits the driver and every task."""
+    context = texts.sparkSession.sparkContext
+    shared_trees = context.broadcast(trees)
+    counts = np.zeros(((2 * _PREDICTORS << table_bits) // _BLOCK, _BLOCK), np.int64)
+    table = np.tile(evidence(np.zeros(_BLOCK)), (len(counts), 1))  # an entry for each pair of counters
+    mixer = Mixer(table.reshape(-1), table_bits, first_weights(), np.zeros((3, _GATES * _CELLS)))
+
+    for part in range(len(_DEALT)):
+        shared = context.broadcast(mixer if part else None)
+
+        def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            seen, learned = np.zeros(counts_size, np.int32), 0
+            for batch in small_batches(batches, "text"):
+                words = words_of(batch["text"], lower=True)
+                steps = steps_of(words, *_ids(words), shared_trees.value)
+                if shared.value:
+                    learned = learned + shared.value.learn(steps)
+                for _, turn, slots in steps.decisions(table_bits):
+                    np.add.at(seen, (slots * np.uint32(2) + turn).ravel().astype(np.intp), np.int32(1))
+            for i, block in enumerate(seen.reshape(-1, _BLOCK)):
+                if block.any():
+                    yield _packed(i, block)
+            if isinstance(learned, np.ndarray):
+                yield _packed(-1, learned)
+
+        counts_size, kind = counts.size, "block int, counts binary"
+        found = texts.where(F.col("part") == part).select("text").mapInArrow(learn, kind).repartition("block").mapInArrow(_add_up, kind).toArrow()
+        weights, cells = mixer.weights, mixer.cells
+        for batch in found.to_batches():
+            for block, data in zip(batch["block"].to_pylist(), batch["counts"]):
+                if block < 0:
+                    weights, cells = mixer.moved(_unpacked(block, data.as_py()))
+                else:
+                    counts[block] += _unpacked(block, data.as_py())
+                    table[block] = evidence(counts[block])
+        mixer = Mixer(table.reshape(-1), table_bits, weights, cells)
+        shared.destroy()
     return mixer
 
 
-def text_likelihood(docs: DataFrame, training: Column, key: str = "doc_id", text: str = "text") -> DataFrame:
+def text_likelihood(docs: DataFrame, training: Column, key: str = "doc_id", text: str = "text", table_bits: int = 21) -> DataFrame:
     """Score every whole text with a model of the rows where ``training`` holds.
 
     Columns: the key, ``n_tokens`` (the words and one end), ``n_known`` (tokens that the training
     texts have), ``train_tokens``, ``base_score`` and ``score`` (log10 probabilities by word
-    frequency and by the model).  Null, empty and blank texts consist of the end.  Rows with
-    equal keys are scored each by itself.  Without training texts every token is unknown.
+    frequency and by the model), and ``bits_per_byte`` (the model's; the end counts as a byte).
+    Null, empty and blank texts consist of the end.  Rows with equal keys are scored each by itself.
+    Without training texts every token is unknown.  Each predictor has 2 to the ``table_bits`` counter pairs.
     """
     docs = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.coalesce(training, F.lit(False)).alias("training"))
     spark, key_type = docs.sparkSession, docs.schema["key"].dataType.simpleString()
-    counted = docs.select("text", "training").mapInArrow(_count_words, "word binary, n long")
-    vocabulary = stored(counted.groupBy("word").agg(F.sum("n").alias("n")), "vocabulary")
-    total, distinct, once = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0), F.count_if(F.col("n") == 1)).first()
-    mixer = spark.sparkContext.broadcast(fit_mixer(vocabulary))
-
-    novel = (once + 1) / (total + 2) if total else 1.0
-
-    def score_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, "word", 1 << 19):
-            spelled = np.log(novel) + mixer.value.score(batch["word"]) * np.log(10)
-            with np.errstate(divide="ignore"):  # a new word has no share of the counts
-                recalled = np.log((1 - novel) * batch["n"].to_numpy() / max(1, total))
-            ids, row = _ids(words_of(batch["word"]))
-            item = np.zeros(len(batch), np.uint64)  # the end of a text has no word and stays 0
-            np.bitwise_or.at(item, row, ids)
-            alone = np.logaddexp(recalled, spelled) / np.log(10)
-            yield pa.record_batch([pa.array(item.view(np.int64)), batch["n"], pa.array(alone)], names=["item", "n", "alone"])
-
-    words = vocabulary.mapInArrow(score_words, "item long, n long, alone double")
-    neighbours = docs.where("training").select("text").mapInArrow(_count_pairs, "last long, next long, n long")
-    pairs = stored(neighbours.groupBy("last", "next").agg(F.sum("n").alias("n")), "pairs")
-    followed = pairs.groupBy(F.col("last").alias("item")).agg(F.count("*").alias("kinds"), F.sum("n").alias("seen"))
-    words = stored(words.join(followed, "item", "left"), "words")
-    left_over = F.coalesce(F.log10(_DISCOUNT * F.col("kinds") / F.col("seen")), F.lit(0.0))
-    gains = (
-        pairs.join(words.select(F.col("item").alias("next"), "alone"), "next")
-        .join(words.select(F.col("item").alias("last"), "kinds"), "last")
-        .select(
-            F.expr(f"~(shiftleft(last, {_TURN}) ^ shiftrightunsigned(last, {64 - _TURN}) ^ next)").alias("item"),
-            F.col("n").alias("times_seen"),
-            F.lit(None).cast("long").alias("n"),
-            F.log10(1 + (F.col("n") - _DISCOUNT) / (_DISCOUNT * F.col("kinds") * F.pow(F.lit(10.0), "alone"))).alias("bits"),
-        )
-    )
-    items = stored(words.select("item", F.col("n").alias("times_seen"), "n", (F.col("alone") + left_over).alias("bits")).unionByName(gains), "items")
-    frequent = items.where((F.col("times_seen") > total // _FREQUENT) | (F.col("item") == 0)).select("item", "n", "bits").toArrow()
-    order = np.argsort(frequent["item"].to_numpy())
-    shared = spark.sparkContext.broadcast([x.to_numpy()[order] for x in (frequent["item"], frequent["n"].fill_null(-1), frequent["bits"])])
+    dealt = F.array([F.lit(part) for part, share in enumerate(_DEALT) for _ in range(share)])
+    texts = docs.where("training").select("text", dealt[F.pmod(F.xxhash64("text"), F.lit(sum(_DEALT))).cast("int")].alias("part"))
+    counted = texts.mapInArrow(_count_tokens, "item long, n long, first long").groupBy("item").agg(F.sum("n").alias("n"), F.sum("first").alias("first"))
+    counted = stored(counted, "vocabulary")
+    is_letter = F.col("item").between(_LETTERS, _WORDS - 1)
+    vocabulary = counted.where(~is_letter)
+    total, distinct, early = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.coalesce(F.sum("first"), F.lit(0))).first()
+
+    def looked_up(column: str, least: int) -> tuple[np.ndarray, np.ndarray]:
+        """Words counted more often than that and the end, by hash, and their counts."""
+        found = vocabulary.where((F.col(column) > least) | (F.col("item") == 0)).select("item", column).toArrow()
+        items, n = found["item"].to_numpy().view(np.uint64), found[column].to_numpy()
+        if not len(items):
+            items, n = np.zeros(1, np.uint64), np.zeros(1, np.int64)
+        order = np.argsort(items)
+        return items[order], n[order]
+
+    # Words seen once are spelled: they show how often new words come up, and what these look like.
+    own, own_n = looked_up("first", max(1, early // _PATHS))
+    letters = np.ones(256)
+    for item, n in counted.where(is_letter).select("item", "n").collect():
+        letters[item - _LETTERS] += n
+    letters[32] = max(1, letters.sum() / 8)
+    trees = Trees(own, tree_paths(np.append(own_n, max(1, early - own_n.sum()))), tree_paths(letters))
+    model = fit_mixer(texts, trees, table_bits)
+    shared = spark.sparkContext.broadcast((trees, model, *looked_up("n", total // _FREQUENT)))
     scale = float(total + distinct + 1)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """One row for each text, and one for each of its words and pairs that are not frequent."""
-        known, known_n, known_bits = shared.value
+        """One row for each text, and one for each of its words that are not frequent."""
+        trees, model, known, known_n = shared.value
         next_row = TaskContext.get().partitionId() << 36
         for batch in small_batches(batches, "text"):
             words = words_of(batch["text"], lower=True)
             n, (ids, row) = len(batch), _ids(words)
-            last = _before(ids)
-            pair = ~(last << np.uint64(_TURN) ^ last >> np.uint64(64 - _TURN) ^ ids)
-            item, row = np.concatenate([ids, pair]).view(np.int64), np.tile(row, 2)
-            at = np.minimum(np.searchsorted(known, item), len(known) - 1)
-            here = known[at] == item
-            count = np.where(here, known_n[at], -1)
-            base = np.bincount(row[count >= 0], np.log10((count[count >= 0] + 1) / scale), n)
-            bits = np.bincount(row[here], known_bits[at[here]], n)
+            bits = model.score(steps_of(words, ids, row, trees), n)
+            sizes = pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False)
+            at = np.minimum(np.searchsorted(known, ids), len(known) - 1)
+            here = known[at] == ids
+            count = known_n[at[here]]
+            base = np.bincount(row[here], np.log10((count + 1) / scale), n)
             rows = next_row + np.arange(n)
             # The hash of a text's own row spreads these rows over the join.
             own = mix(rows.astype(np.uint64)).view(np.int64)
             yield pa.record_batch(
                 [batch["key"], pa.array(rows), pa.array(own), pa.array(np.zeros(n, np.int64)), pa.array(words.counts + 1)]
-                + [pa.array(np.bincount(row[count > 0], minlength=n)), pa.array(base), pa.array(bits)],
+                + [pa.array(np.bincount(row[here], count > 0, n).astype(np.int64)), pa.array(base), pa.array(bits)]
+                + [pa.array(-bits / np.log10(2) / (sizes + 1))],
                 names=columns,
             )
-            rare = pa.table({"row": rows[row[~here]], "item": item[~here]}).group_by(["row", "item"]).aggregate([([], "count_all")])
+            rare = pa.table({"row": rows[row[~here]], "item": ids[~here].view(np.int64)}).group_by(["row", "item"]).aggregate([([], "count_all")])
             for part in rare.to_batches():
-                none = [pa.nulls(len(part), kind) for kind in (pa.int64(), pa.int64(), pa.float64(), pa.float64())]
+                none = [pa.nulls(len(part), kind) for kind in (pa.int64(), pa.int64(), *[pa.float64()] * 3)]
                 yield pa.record_batch([pa.nulls(len(part), batch["key"].type), part["row"], part["item"], part["count_all"], *none], names=columns)
             next_row += n
 
-    columns = ["key", "row", "item", "times", "n_tokens", "sure", "base", "score"]
-    kinds = [key_type, "long", "long", "long", "long", "long", "double", "double"]
+    columns = ["key", "row", "item", "times", "n_tokens", "sure", "base", "score", "bits_per_byte"]
+    kinds = [key_type, "long", "long", "long", "long", "long", "double", "double", "double"]
     parts = docs.select("key", "text").mapInArrow(score, ", ".join(f"{a} {b}" for a, b in zip(columns, kinds)))
     times = F.col("times")  # 0 in a text's own row
-    return parts.join(items.select("item", "n", "bits"), "item", "left").groupBy("row").agg(
+    return parts.join(vocabulary.select("item", "n"), "item", "left").groupBy("row").agg(
         F.max("key").alias(key),
         F.max("n_tokens").alias("n_tokens"),
         F.sum(F.coalesce("sure", F.when(F.col("n") > 0, times), F.lit(0))).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
-        F.sum(F.coalesce("base", times * F.log10((F.col("n") + 1) / scale))).alias("base_score"),
-        F.sum(F.coalesce("score", times * F.col("bits"))).alias("score"),
+        F.sum(F.coalesce("base", times * F.log10((F.coalesce("n", F.lit(0)) + 1) / scale))).alias("base_score"),
+        F.max("score").alias("score"),
+        F.max("bits_per_byte").alias("bits_per_byte"),
     ).drop("row")
 
 
@@ -343,4 +400,4 @@ def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
     scored = text_likelihood(docs, ~held_out)
-    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")

@@ -157,6 +157,15 @@ def test_pairs_of_rare_words_count_as_much_as_those_of_frequent_words(spark, mon
     assert scores[0] == pytest.approx(scores[1])
 
 
+def test_likelihood_mixes_contexts_of_two_words_however_texts_are_partitioned(spark):
+    rows = [(i, f"n{i} " + "a b c . x b d . " * 9) for i in range(60)]
+    rows += [(100, "a b c . x b d . " * 9), (101, "a b d . x b c . " * 9)]  # the same pairs of neighbours
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    one, many = (by_id(likelihood.text_likelihood(table.repartition(n), F.col("doc_id") < 100)) for n in (1, 5))
+    assert one[100].score > one[101].score + 5
+    assert {k: r.score for k, r in one.items()} == pytest.approx({k: r.score for k, r in many.items()}, rel=1e-3)
+
+
 def test_likelihood_without_training_texts(spark):
     rows = [(1, "a b"), (1, None), (None, "a")]
     found = likelihood.text_likelihood(spark.createDataFrame(rows, "doc_id long, text string"), F.lit(None).cast("boolean")).collect()
