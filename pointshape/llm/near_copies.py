@@ -51,14 +51,38 @@ def paths(sketches: np.ndarray, nodes: np.ndarray, tree: np.ndarray, level: int)
     follows one, so no document is lost on the way.
     """
     least = LEAST[0] / LEAST[1]
-    draws = mix(nodes[:, None] ^ _SEEDS[None, :] ^ mix((tree * 64 + level).astype(np.uint64))[:, None])
+    names, place = np.unique(nodes ^ mix((tree * 64 + level).astype(np.uint64)), return_inverse=True)
+    draws = mix(names[:, None] ^ _SEEDS[None, :])
     taken = draws < np.uint64(2**64 / (least * _FUNCTIONS))
-    taken[np.arange(len(nodes)), draws.argmin(axis=1)] = True
-    document, function = np.nonzero(taken)
+    taken[np.arange(len(names)), draws.argmin(axis=1)] = True
+    document, function = np.nonzero(taken[place])
     step = mix(sketches[document, function].astype(np.uint64) + (function.astype(np.uint64) << np.uint64(32)))
     return document, mix(step ^ mix(nodes[document] + tree[document].astype(np.uint64)))
 
 
+def positions(among: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Where each value stands in a sorted array, or -1."""
+    if not len(among):
+        return np.full(len(values), -1)
+    at = np.minimum(np.searchsorted(among, values), len(among) - 1)
+    return np.where(among[at] == values, at, -1)
+
+
+def descend(sketches: np.ndarray, branching: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """All nodes that documents reach on the last level: the document's position and the node's name.
+
+    ``branching`` has the sorted names of the nodes that branch on, for each level before the last.
+    """
+    document, tree = np.repeat(np.arange(len(sketches)), _TREES), np.tile(np.arange(_TREES), len(sketches))
+    taken, node = paths(sketches[document], np.zeros(len(document), np.uint64), tree, 0)
+    for level, names in enumerate(branching, 1):
+        document, tree = document[taken], tree[taken]
+        on = positions(names, node) >= 0
+        document, tree = document[on], tree[on]
+        taken, node = paths(sketches[document], node[on], tree, level)
+    return document[taken], node
+
+
 def components(n: int, linked: Callable[[int, np.ndarray], np.ndarray]) -> np.ndarray:
     """The first member of each one's component, found breadth first.
 
@@ -107,23 +131,24 @@ def connected(links: DataFrame) -> DataFrame:
     """The smallest document reachable from each linked one: columns ``doc`` and ``root``.
 
     ``links`` has ``doc`` and ``root``.  In turn, every document's larger neighbours and then its
-    smaller ones are linked to the smallest neighbour, until nothing changes.
+    smaller ones are linked to the smallest neighbour, until each document has one link only, to a
+    document that has none itself.
     """
-    links = stored(links.where("doc != root").select(F.greatest("doc", "root").alias("a"), F.least("doc", "root").alias("b")).distinct(), "links")
-    mark = lambda df: df.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-    before = mark(links)
+    links = stored(links.where("doc != root").select(F.greatest("doc", "root").alias("a"), F.least("doc", "root").alias("b")), "links")
+    repeated = True
     while True:
+        ends = links.select("a", "b").union(links.select(F.col("b").alias("a"), F.lit(None).cast("long")))
+        ends = ends.groupBy("a").agg(F.min("b").alias("least"), F.max("b").alias("most"), (F.count("*") > F.count("b")).alias("is_root"))
+        if not ends.agg(F.max(F.expr("least < most or (is_root and least is not null)"))).first()[0]:
+            found = links.select(F.col("a").alias("doc"), F.col("b").alias("root"))
+            return found.distinct() if repeated else found
         both = links.union(links.select("b", "a"))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
         large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
         large = large.union(least.where("m < a").select("a", F.col("m").alias("b"))).distinct()
         least = large.groupBy("a").agg(F.min("b").alias("m"))
         small = large.join(least, "a").where("b != m").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        after = stored(small.union(least.select("a", F.col("m").alias("b"))).distinct(), "links")
-        state = mark(after)
-        if state == before:
-            return after.select(F.col("a").alias("doc"), F.col("b").alias("root"))
-        links, before = after, state
+        links, repeated = stored(small.union(least.select("a", F.col("m").alias("b"))).distinct(), "links"), False
 
 
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -198,9 +223,10 @@ def _compare(nodes: pa.Table) -> pa.Table:
     return pa.table({"doc": doc[linked], "root": doc[root[linked]]})
 
 
-def _once(nodes: DataFrame) -> DataFrame:
-    """Keep one of the nodes that hold the same documents."""
+def _once(nodes: DataFrame, most: int | None = None) -> DataFrame:
+    """Keep one of the nodes that hold the same documents, at least two and ``most`` if given."""
     members = nodes.groupBy("node").agg(F.sum(F.xxhash64("doc").cast("decimal(38,0)")).alias("members"), F.count("*").alias("n"))
+    members = members.where("n > 1" if most is None else f"n > 1 and n <= {most}")
     return nodes.join(members.groupBy("members", "n").agg(F.min("node").alias("node")).select("node"), "node").select("doc", "node")
 
 
@@ -210,60 +236,73 @@ def _in_bins(nodes: DataFrame, column: str) -> GroupedData:
     return nodes.groupBy(F.pmod(F.xxhash64("node"), F.lit(size // _BIN_BYTES + 1)))
 
 
-def _branch(entries: DataFrame, level: int) -> DataFrame:
-    def children(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if len(batch):
+def _on_paths(documents: DataFrame, branching: list[np.ndarray], found: Callable[..., pa.Table], schema: str) -> DataFrame:
+    """Apply ``found`` to the documents' keys and sketches and the nodes that they reach.
+
+    Paths follow from a sketch alone, so they are followed anew instead of being joined with the sketches.
+    """
+    names = documents.sparkSession.sparkContext.broadcast(branching)
+
+    def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for start in range(0, len(whole), 1024):
+                batch = whole.slice(start, 1024)
                 sketches = np.frombuffer(raw_bytes(batch["sketch"])[0].tobytes(), "<u4").reshape(len(batch), -1)
-                document, node = paths(sketches, batch["node"].to_numpy().view(np.uint64), batch["tree"].to_numpy(), level)
-                taken = batch.select(["doc", "tree"]).take(pa.array(document))
-                yield taken.append_column("node", pa.array(node.view(np.int64)))
+                yield from found(batch["doc"], sketches, *descend(sketches, names.value)).to_batches()
+
+    return documents.select("doc", "sketch").mapInArrow(follow, schema)
+
 
-    return entries.mapInArrow(children, "doc long, tree long, node long")
+def _reached(docs: pa.Array, sketches: np.ndarray, document: np.ndarray, node: np.ndarray) -> pa.Table:
+    return pa.table({"doc": docs.take(pa.array(document)), "node": pa.array(node.view(np.int64))})
 
 
-def _likeness(entries: DataFrame) -> DataFrame:
-    """Whether each entry's document may be linked with the first one of its node, by their sketches."""
+def _likeness(documents: DataFrame, branching: list[np.ndarray], names: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+    """How many documents of each named node may be linked with its first one, by their sketches."""
+    shared = documents.sparkSession.sparkContext.broadcast((names, firsts))
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            own, first = (np.frombuffer(raw_bytes(batch[x])[0].tobytes(), "<u4").reshape(len(batch), -1) for x in ("sketch", "first_sketch"))
-            alike = pa.array((own == first).sum(axis=1) >= _ALIKE)
-            yield batch.select(["doc", "tree", "node", "first"]).append_column("alike", alike)
+    def alike(docs: pa.Array, sketches: np.ndarray, document: np.ndarray, node: np.ndarray) -> pa.Table:
+        names, firsts = shared.value
+        at = positions(names, node)
+        document, at = document[at >= 0], at[at >= 0]
+        same = (sketches[document] == firsts[at]).sum(axis=1) >= _ALIKE
+        held, count = np.unique(at[same], return_counts=True)
+        return pa.table({"at": held, "alike": count})
 
-    return entries.mapInArrow(compare, "doc long, tree long, node long, first long, alike boolean")
+    found = _on_paths(documents, branching, alike, "at long, alike long").groupBy("at").agg(F.sum("alike").alias("alike")).toArrow()
+    counts = np.zeros(len(names), np.int64)
+    counts[found["at"].to_numpy()] = found["alike"].to_numpy()
+    return counts
 
 
 def branched(documents: DataFrame) -> tuple[DataFrame, DataFrame | None]:
-    """Nodes of all trees that hold from two to ``_NODE`` documents, and the crowds, if any.
+    """The nodes of all trees, and the crowds, if any.
 
-    ``documents`` has doc and sketch.  The small nodes have doc and node, the crowds also ``first``,
-    their smallest document.  A crowd is a larger node most of whose documents resemble the first
-    one: branching would only repeat it in many children.  Larger nodes of other documents branch on.
+    ``documents`` has doc and sketch.  The nodes have doc and node; only those with at most ``_NODE``
+    documents are to be compared.  The crowds also have ``first``, their smallest document.  A crowd is a
+    larger node most of whose documents resemble the first one: branching would only repeat it in many
+    children.  Larger nodes of other documents branch on; their names, at most one for ``_NODE`` rows, travel to the tasks.
     """
-    trees = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(_TREES - 1).cast("long")))
-    large = documents.select("doc", "sketch", trees.alias("tree")).withColumn("node", F.lit(0).cast("long"))
-    done, crowds = [], []
+    nodes, crowds, branching = [], [], []
     for level in range(_DEPTH):
-        grown = _branch(large, level)
-        if level:
-            grown = grown.dropDuplicates(["doc", "node"])
-        grown = stored(grown, "nodes")
-        sizes = grown.groupBy("node").agg(F.count("*").alias("n"), F.min("doc").alias("first")).where("n > 1")
-        done.append(grown.join(sizes.where(F.col("n") <= _NODE), "node").select("doc", "node"))
-        over = stored(sizes.where(F.col("n") > _NODE), "large")
-        if over.isEmpty():
+        grown = stored(_on_paths(documents, branching, _reached, "doc long, node long"), "nodes")
+        nodes.append(grown)
+        large = grown.groupBy("node").agg(F.count("*").alias("n"), F.min("doc").alias("first")).where(F.col("n") > _NODE)
+        large = F.broadcast(large).join(documents.select(F.col("doc").alias("first"), "sketch"), "first").toArrow()
+        if not len(large):
             break
-        firsts = over.join(documents.select(F.col("doc").alias("first"), F.col("sketch").alias("first_sketch")), "first")
-        judged = stored(_likeness(grown.join(firsts, "node").join(documents, "doc")), "judged")
-        is_crowd = F.lit(True) if level == _DEPTH - 1 else F.avg(F.col("alike").cast("int")) >= 0.5
-        judged = judged.join(judged.groupBy("node").agg(is_crowd.alias("crowd")), "node")
-        crowds.append(judged.where("crowd").select("doc", "node", "first"))
-        rest = judged.where(~F.col("crowd"))
-        if rest.isEmpty():
+        names, n = large["node"].to_numpy().view(np.uint64), large["n"].to_numpy()
+        order = np.argsort(names)
+        large, names, n = large.take(pa.array(order)), names[order], n[order]
+        firsts = np.frombuffer(raw_bytes(large["sketch"].combine_chunks())[0].tobytes(), "<u4").reshape(len(large), -1)
+        is_crowd = np.full(len(large), level == _DEPTH - 1) | (_likeness(documents, branching, names, firsts) * 2 >= n)
+        if is_crowd.any():
+            found = documents.sparkSession.createDataFrame(large.select(["node", "first"]).filter(pa.array(is_crowd)))
+            crowds.append(grown.join(F.broadcast(found), "node").select("doc", "node", "first"))
+        if is_crowd.all():
             break
-        large = rest.join(documents, "doc").select("doc", "sketch", "tree", "node")
-    return reduce(DataFrame.union, done), stored(reduce(DataFrame.union, crowds), "crowds") if crowds else None
+        branching = [*branching, names[~is_crowd]]
+    return reduce(DataFrame.union, nodes), stored(reduce(DataFrame.union, crowds), "crowds") if crowds else None
 
 
 def crowd_groups(crowd: DataFrame) -> DataFrame:
@@ -305,7 +344,7 @@ def across_components(groups: DataFrame, roots: DataFrame) -> DataFrame:
 
 def node_links(nodes: DataFrame, sketches: DataFrame, docs: DataFrame) -> DataFrame:
     """Compare the documents of each node: columns ``doc`` and ``root``, the first of its component there."""
-    nodes = stored(_once(stored(nodes, "nodes")).join(sketches, "doc"), "nodes")
+    nodes = stored(nodes.join(sketches, "doc"), "nodes")
     parts = stored(_in_bins(nodes, "sketch").applyInArrow(_alike, "doc long, node long"), "parts")
     parts = stored(_once(parts).join(shingle_sets(docs, parts.select("doc").distinct()), "doc"), "parts")
     return _in_bins(parts, "shingles").applyInArrow(_compare, "doc long, root long")
@@ -322,10 +361,12 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     sketched = stored(docs.mapInArrow(_sketch, "doc long, n_shingles long, name long, check long, sketch binary"), "sketches")
     same = ["name", "check", "n_shingles"]
     full = sketched.where("n_shingles > 0")
-    classes = stored(full.groupBy(*same).agg(F.min("doc").alias("root"), F.min("sketch").alias("sketch")), "classes")
-    sketches = classes.select(F.col("root").alias("doc"), "sketch").dropDuplicates(["doc"])
+    classes = stored(full.groupBy(*same).agg(F.min("doc").alias("root")), "classes")
+    first = full.join(classes.withColumnRenamed("root", "doc"), ["doc", *same])
+    sketches = stored(first.select("doc", "sketch").dropDuplicates(["doc"]), "sketches")
     nodes, crowd = branched(sketches)
-    if crowd is None or crowd.isEmpty():
+    nodes = _once(nodes, _NODE)
+    if crowd is None:
         roots = connected(node_links(nodes, sketches, docs))
     else:
         groups = stored(crowd_groups(crowd), "groups")

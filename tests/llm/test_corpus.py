@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from pointshape.llm import fingerprints, licenses, likelihood, near_copies, neighbours, packing, quality, repeats, tokenize_bytes, urls
+from pointshape.llm.shared import stored
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -120,6 +121,30 @@ def test_tokens_match_the_tokenizers_library_and_decode_to_the_text(docs):
     assert (placed.cumsum() - pieces.length == pieces.offset).all()
 
 
+def test_links_that_are_stars_are_not_linked_again(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(near_copies, "stored", lambda df, name: written.append(name) or stored(df, name))
+    links = lambda *rows: spark.createDataFrame(rows, "doc long, root long")
+    found = near_copies.connected(links((5, 1), (5, 1), (7, 1), (9, 8), (3, 3)))
+    assert sorted(map(tuple, found.collect())) == [(5, 1), (7, 1), (9, 8)]
+    assert written == ["links"]
+    found = near_copies.connected(links((5, 1), (5, 2), (7, 5), (9, 8), (8, 9), (7, 10), (11, 10)))
+    assert sorted(map(tuple, found.collect())) == [(2, 1), (5, 1), (7, 1), (9, 8), (10, 1), (11, 1)]
+
+
+def test_large_nodes_branch_without_a_join(spark, monkeypatch):
+    monkeypatch.setattr(near_copies, "_NODE", 20)
+    written = []
+    monkeypatch.setattr(near_copies, "stored", lambda df, name: written.append((name, df)) or stored(df, name))
+    common = some_words(1, 30)
+    rows = [(i, " ".join(common + some_words(i + 2, 60))) for i in range(60)]
+    found = near_copies.near_copies(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert found.where("component_id = doc_id and kept").count() == 60
+    plans = [df._jdf.queryExecution().executedPlan().toString() for name, df in written if name == "nodes"]
+    levels = [plan for plan in plans if "MapInArrow" in plan]
+    assert len(levels) > 1 and not any("Exchange" in plan or "Join" in plan for plan in levels)
+
+
 def test_only_wanted_texts_are_cut_into_shingles(spark):
     rows = [(i, " ".join(some_words(i, 20))) for i in range(200)]
     table = spark.createDataFrame(rows, "doc long, text string")
