@@ -42,6 +42,7 @@ from pointshape.llm.words import Words, mix, small_batches, words_of
 _LETTERS = 256  # bytes are counted as items 256 to 511, below all words; 0 is the end of a text
 _WORDS = 512
 _FREQUENT = 1 << 20  # the most words whose counts tasks look up by themselves
+_BOUNDS = [0, *(1 << k for k in range(24))]  # counts that may part frequent words from the others
 _PATHS = 1 << 20  # the most words that have a path of their own
 _DEEPEST = 24
 _PREDICTORS = 3
@@ -53,7 +54,6 @@ _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 _LEAST = 0.02  # added to counts before their odds are taken
 _LEVELS = [1, 4, 32]  # sightings that make more evidence
-_ODDS = ((np.arange(1 << 16) >> 2) / 512 - 16).astype(np.float32)  # what the entries of a table stand for
 _GATES = 8 * 4**_PREDICTORS
 _PAIRS = [(i, j) for i in range(_PREDICTORS) for j in range(i, _PREDICTORS)]
 
@@ -81,11 +81,30 @@ def tree_paths(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return turns, length.astype(np.uint8)
 
 
+class Places:
+    """Finds hashes among sorted ones.  They are spread evenly, so their first bits tell nearly where to look."""
+
+    def __init__(self, items: np.ndarray) -> None:
+        bits = max(1, len(items).bit_length())
+        self.size, self.shift = len(items), np.uint64(64 - bits)
+        self.items = np.append(items, np.uint64(2**64 - 1))
+        self.first = np.searchsorted(items, np.arange(1 << bits, dtype=np.uint64) << self.shift).astype(np.int32)
+
+    def find(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The place of each id, and whether it is there."""
+        at = self.first[(ids >> self.shift).astype(np.intp)]
+        later = np.flatnonzero(self.items[at] < ids)
+        while len(later):
+            at[later] += 1
+            later = later[self.items[at[later]] < ids[later]]
+        return at, (self.items[at] == ids) & (at < self.size)
+
+
 @dataclass
 class Trees:
     """The paths of frequent words, in the order of their hashes, then that of all others; and the paths of bytes."""
 
-    words: np.ndarray
+    words: Places
     word_paths: tuple[np.ndarray, np.ndarray]
     byte_paths: tuple[np.ndarray, np.ndarray]
 
@@ -135,9 +154,9 @@ def steps_of(words: Words, ids: np.ndarray, row: np.ndarray, trees: Trees) -> St
     """The paths that write the texts."""
     last = _before(ids)
     second = np.where(last == 0, np.uint64(0), _before(last))
-    at = np.minimum(np.searchsorted(trees.words, ids), len(trees.words) - 1)
-    spelled = np.flatnonzero(trees.words[at] != ids)
-    at[spelled] = len(trees.words)
+    at, there = trees.words.find(ids)
+    spelled = np.flatnonzero(~there)
+    at[spelled] = trees.words.size
     one = mix(last + np.uint64(1))
     contexts = [np.zeros(len(ids), np.uint64), one, mix(one + second)]
 
@@ -160,7 +179,7 @@ def steps_of(words: Words, ids: np.ndarray, row: np.ndarray, trees: Trees) -> St
     kind = np.append(rarity[:1], rarity[at[:-1]])[: len(at)] * np.uint16(64)
     kind = np.concatenate([kind, np.repeat(kind[spelled], sizes + 1) + np.uint16(256)])
     order = np.argsort(np.uint8(255) - length, kind="stable")
-    hashes = [(np.concatenate(x)[order] >> np.uint64(32)).astype(np.uint32) for x in zip(contexts, (so_far, mix(short + np.uint64(1)), after))]
+    hashes = [(np.concatenate(x) >> np.uint64(32)).astype(np.uint32)[order] for x in zip(contexts, (so_far, mix(short + np.uint64(1)), after))]
     rows = np.concatenate([row, np.repeat(row[spelled], sizes + 1)])
     return Steps(turns[order], length[order], np.stack(hashes), kind[order], rows[order])
 
@@ -174,10 +193,14 @@ class Mixer:
     weights: np.ndarray
     cells: np.ndarray
 
+    def __setstate__(self, state: dict) -> None:
+        """A table that NumPy allocates lies in huge pages, where random lookups are a third faster."""
+        self.__dict__ |= state | {"table": state["table"].copy()}
+
     def mixed(self, steps: Steps, part: slice, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each predictor's log odds, the state of evidence and the mixed log odds."""
-        found = self.table[slots.astype(np.intp)]
-        odds, level = _ODDS[found], found & np.uint16(3)
+        found = self.table.take(slots, mode="wrap")  # all are in range, and this mode is the fastest
+        odds, level = _odds(found), found & np.uint16(3)
         gate = (level[0] + level[1] * np.uint16(4) + level[2] * np.uint16(16) + steps.kind[part]).astype(np.intp)
         total = sum(w[gate] * x for w, x in zip(self.weights, odds))
         return odds, gate, np.clip(total, -11.5, 11.5, out=total)
@@ -227,10 +250,21 @@ class Mixer:
         for part, turn, slots in steps.decisions(self.table_bits):
             _, gate, total = self.mixed(steps, part, slots)
             total += correction[self.cell(gate, total)]
-            cost[part] -= np.log(1 + np.exp(total * (1 - 2 * turn.astype(np.float32))))
+            total *= 1 - 2 * turn.astype(np.float32)
+            np.exp(total, out=total)
+            total += 1
+            cost[part] -= np.log(total, out=total)
         return np.bincount(steps.row, cost, n) / np.log(10)
 
 
+def _odds(entries: np.ndarray) -> np.ndarray:
+    """The log odds that table entries stand for."""
+    odds = (entries >> np.uint16(2)).astype(np.float32)
+    odds *= np.float32(1 / 512)
+    odds -= np.float32(16)
+    return odds
+
+
 def evidence(pairs: np.ndarray) -> np.ndarray:
     """Table entries for counter pairs: their log odds, and in the last two bits how much was counted."""
     zeros, ones = pairs.reshape(-1, 2).T.astype(float)
@@ -251,15 +285,25 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _packed(block: int, numbers: np.ndarray) -> pa.RecordBatch:
-    """One row for a block of counters, as narrow as they allow, or for what the mixer learns (block -1)."""
+    """One row for a block of counters, or for what the mixer learns (block -1).
+
+    Each counter has one byte; the few larger ones follow with their places and the rest of their counts.
+    """
     if block >= 0:
-        most = int(numbers.max())
-        numbers = numbers.astype("<u1" if most < 1 << 8 else "<u2" if most < 1 << 16 else "<u8")
-    return pa.record_batch([pa.array([block], pa.int32()), pa.array([numbers.tobytes()], pa.binary())], names=["block", "counts"])
+        large = np.flatnonzero(numbers > 255)
+        data = numbers.astype(np.uint8).tobytes() + large.astype("<i8").tobytes() + (numbers[large] >> 8).astype("<i8").tobytes()
+    else:
+        data = numbers.tobytes()
+    return pa.record_batch([pa.array([block], pa.int32()), pa.array([data], pa.binary())], names=["block", "counts"])
 
 
 def _unpacked(block: int, data: bytes) -> np.ndarray:
-    return np.frombuffer(data) if block < 0 else np.frombuffer(data, f"<u{len(data) // _BLOCK}").astype(np.int64)
+    if block < 0:
+        return np.frombuffer(data)
+    numbers = np.frombuffer(data, np.uint8, _BLOCK).astype(np.int64)
+    places, rest = np.frombuffer(data, "<i8", offset=_BLOCK).reshape(2, -1)
+    numbers[places] += rest << 8
+    return numbers
 
 
 def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -330,16 +374,18 @@ def text_likelihood(docs: DataFrame, training: Column, key: str = "doc_id", text
     counted = stored(counted, "vocabulary")
     is_letter = F.col("item").between(_LETTERS, _WORDS - 1)
     vocabulary = counted.where(~is_letter)
-    total, distinct, early = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.coalesce(F.sum("first"), F.lit(0))).first()
+    more = [F.count_if(F.col("n") > least) for least in _BOUNDS]
+    total, distinct, early, *more = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.coalesce(F.sum("first"), F.lit(0)), *more).first()
+    rare = min([total // _FREQUENT] + [least for least, n in zip(_BOUNDS, more) if n <= _FREQUENT])
 
-    def looked_up(column: str, least: int) -> tuple[np.ndarray, np.ndarray]:
+    def looked_up(column: str, least: int) -> tuple[Places, np.ndarray]:
         """Words counted more often than that and the end, by hash, and their counts."""
         found = vocabulary.where((F.col(column) > least) | (F.col("item") == 0)).select("item", column).toArrow()
         items, n = found["item"].to_numpy().view(np.uint64), found[column].to_numpy()
         if not len(items):
             items, n = np.zeros(1, np.uint64), np.zeros(1, np.int64)
         order = np.argsort(items)
-        return items[order], n[order]
+        return Places(items[order]), n[order]
 
     # Words seen once are spelled: they show how often new words come up, and what these look like.
     own, own_n = looked_up("first", max(1, early // _PATHS))
@@ -349,7 +395,7 @@ def text_likelihood(docs: DataFrame, training: Column, key: str = "doc_id", text
     letters[32] = max(1, letters.sum() / 8)
     trees = Trees(own, tree_paths(np.append(own_n, max(1, early - own_n.sum()))), tree_paths(letters))
     model = fit_mixer(texts, trees, table_bits)
-    shared = spark.sparkContext.broadcast((trees, model, *looked_up("n", total // _FREQUENT)))
+    shared = spark.sparkContext.broadcast((trees, model, *looked_up("n", rare)))
     scale = float(total + distinct + 1)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -361,8 +407,7 @@ def text_likelihood(docs: DataFrame, training: Column, key: str = "doc_id", text
             n, (ids, row) = len(batch), _ids(words)
             bits = model.score(steps_of(words, ids, row, trees), n)
             sizes = pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False)
-            at = np.minimum(np.searchsorted(known, ids), len(known) - 1)
-            here = known[at] == ids
+            at, here = known.find(ids)
             count = known_n[at[here]]
             base = np.bincount(row[here], np.log10((count + 1) / scale), n)
             rows = next_row + np.arange(n)

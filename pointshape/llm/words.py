@@ -21,6 +21,8 @@ LOWER[65:91] += 32
 _BYTE_CODES = np.random.default_rng(20240229).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BYTE_CODES[SPACE] = 0
 _STEP = np.uint64(0x9E3779B97F4A7C15)
+_STEP_BACK = np.uint64(pow(int(_STEP), -1, 1 << 64))
+_TOGETHER = 4096  # words hashed at once, so that working arrays stay in the processor's cache
 _MIX_1, _MIX_2 = np.uint64(0xFF51AFD7ED558CCD), np.uint64(0xC4CEB9FE1A85EC53)
 
 
@@ -78,14 +80,17 @@ class Words:
         """A 64-bit hash for each word, equal for equal words."""
         if not len(self.starts):
             return np.zeros(0, np.uint64)
-        lengths = self.ends - self.starts
-        powers = np.full(int(lengths.max()) + 1, _STEP)
-        powers[0] = 1
-        powers = np.cumprod(powers)
-        gaps = np.append(self.starts[1:], len(self.data)) - self.starts
-        place = np.arange(self.starts[0], len(self.data)) - np.repeat(self.starts, gaps)
-        codes = _BYTE_CODES[self.data[self.starts[0] :]] * powers[np.minimum(place, len(powers) - 1)]
-        return mix(np.add.reduceat(codes, self.starts - self.starts[0]) + lengths.astype(np.uint64))
+        edges = np.append(self.starts[::_TOGETHER], len(self.data))
+        most = int(np.diff(edges).max())
+        powers, back = (np.cumprod(np.append(np.uint64(1), np.full(most - 1, step))) for step in (_STEP, _STEP_BACK))
+        total = (self.ends - self.starts).astype(np.uint64)
+        for k, (start, stop) in enumerate(zip(edges[:-1], edges[1:])):
+            part = slice(k * _TOGETHER, (k + 1) * _TOGETHER)
+            first = self.starts[part] - start
+            codes = _BYTE_CODES[self.data[start:stop]]
+            codes *= powers[: stop - start]
+            total[part] += np.add.reduceat(codes, first) * back[first]
+        return mix(total)
 
     def column(self) -> pa.Array:
         """The words themselves as an Arrow binary column."""

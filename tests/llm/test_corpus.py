@@ -191,6 +191,21 @@ def test_likelihood_mixes_contexts_of_two_words_however_texts_are_partitioned(sp
     assert {k: r.score for k, r in one.items()} == pytest.approx({k: r.score for k, r in many.items()}, rel=1e-3)
 
 
+def test_a_few_large_counters_do_not_widen_the_others():
+    counts = np.arange(1 << 16) % 200
+    counts[[5, 70, 65535]] = 256, 70_000, 1 << 40
+    data = likelihood._packed(3, counts)["counts"][0].as_py()
+    assert len(data) < 1.01 * len(counts) and (likelihood._unpacked(3, data) == counts).all()
+
+
+def test_hashes_are_found_at_their_places():
+    items = np.sort(np.random.default_rng(3).integers(0, 1 << 63, 5000, dtype=np.uint64) * np.uint64(2))
+    for some in (items, np.zeros(1, np.uint64)):
+        ids = np.concatenate([some, some + np.uint64(1), np.array([2**64 - 1], np.uint64)])
+        at, there = likelihood.Places(some).find(ids)
+        assert (at == np.searchsorted(some, ids)).all() and there.tolist() == [True] * len(some) + [False] * (len(some) + 1)
+
+
 def test_likelihood_without_training_texts(spark):
     rows = [(1, "a b"), (1, None), (None, "a")]
     found = likelihood.text_likelihood(spark.createDataFrame(rows, "doc_id long, text string"), F.lit(None).cast("boolean")).collect()
