reduce_to_objects: find each point's cluster and residual once

Symptom: Reducing points took half of the job's task time, although it only adds a few products per point.
Evidence: The plan found the nearest centre twice, once only to test the cluster for NULL, and rebuilt every point twice to get its residual.
Fix: Join the basis null-safely, leaving out groups without a key beforehand, and square the lost part in one pass.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1144 -> 933 s, shuffle 1.68 -> 1.68 GB, spill 0.00 -> 0.00 GB, read 3.18 -> 2.93 GB, longest task 32 -> 21 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 4788 -> 3584 s, shuffle 10.23 -> 10.23 GB, spill 0.00 -> 0.00 GB, read 19.64 -> 18.11 GB, longest task 89 -> 62 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 1127 -> 903 s, shuffle 1.68 -> 1.68 GB, spill 0.00 -> 0.00 GB, read 3.18 -> 2.93 GB, longest task 28 -> 20 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -31,14 +31,18 @@ def _along(coords: Column, components: Column, start: Column) -> Column:
 
 def reduce_points(labelled: DataFrame, basis: DataFrame, keys: Sequence[str] = P.KEYS) -> DataFrame:
     """Add ``dimension``, ``coords`` (as many principal coordinates) and ``residual``, the distance that is lost."""
-    model = small_table(basis.select(*keys, "dimension", "mean", "components"))
-    centred = F.zip_with("point", "mean", lambda x, m: x - m)
-    rows = labelled.join(model, list(keys)).withColumn("centred", centred)
+    names = {key: f"_of_{key}" for key in keys}
+    known = basis.dropna(subset=list(keys)).select(*(F.col(k).alias(n) for k, n in names.items()), "dimension", "mean", "components")
+    # A plain equality also tests each point's cluster for NULL, and so finds its nearest centre twice.
+    rows = labelled.join(small_table(known), [F.col(k).eqNullSafe(F.col(n)) for k, n in names.items()])
+    rows = rows.withColumn("centred", F.zip_with("point", "mean", lambda x, m: x - m))
     first = F.slice("components", 1, F.col("dimension"))
     rows = rows.withColumn("coords", F.transform(first, lambda c: dot(c, F.col("centred"))))
     none = F.transform("mean", lambda _: F.lit(0.0))
     lost = F.zip_with("centred", _along(F.col("coords"), F.col("components"), none), lambda a, b: a - b)
-    return rows.withColumn("residual", F.sqrt(dot(lost, lost))).drop("centred", "mean", "components")
+    residual = F.sqrt(F.aggregate(lost, F.lit(0.0), lambda total, x: total + x * x))
+    others = [c for c in labelled.columns if c not in keys]
+    return rows.select(*keys, *others, "dimension", "coords", residual.alias("residual"))
 
 
 def rebuild_points(reduced: DataFrame, basis: DataFrame, keys: Sequence[str] = P.KEYS) -> DataFrame:

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 
 from pointshape.functions.vectors import AXES
-from pointshape.operators import density, kmeans, silhouette
+from pointshape.operators import assign, density, kmeans, reduce, silhouette
 from pointshape.plans import clustering
 
 
@@ -47,3 +47,22 @@ def test_blocks_of_points_are_dealt_over_all_cores(spark):
     blocks = density.in_blocks(spark.createDataFrame(rows, names).coalesce(1))
     assert blocks.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
     assert blocks.where("home").count() == 20
+
+
+def test_points_are_labelled_and_rebuilt_once_when_they_are_reduced(spark):
+    rows = [(1, i, [float(i), 2.0 * i + i % 2, 1.0]) for i in range(8)] + [(None, 8, [1.0, 1.0, 1.0]), (2, 9, [1.0, 1.0, 1.0]), (1, 9, None)]
+    points = spark.createDataFrame(rows, "set_id long, point_id long, point array<double>")
+    centres = spark.createDataFrame([(1, 0, [1.0, 2.0, 1.0]), (1, 1, [6.0, 12.0, 1.0])], "set_id long, cluster int, center array<double>")
+    labelled = assign.label_points(points, centres).drop("d2")
+    found = reduce.reduce_points(labelled, reduce.object_basis(labelled, 3))
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert (plan.count("array_min("), plan.count("arrays_zip(")) == (1, 1)
+    assert found.columns == ["set_id", "cluster", "point_id", "point", "dimension", "coords", "residual"]
+    assert sorted((row.point_id, row.residual is None) for row in found.collect()) == [(i, False) for i in range(8)] + [(9, True)]
+
+
+def test_points_without_a_cluster_are_not_reduced(spark):
+    rows = [(1, c, i, [float(i), 1.0]) for i, c in enumerate((0, 0, 0, None, None))] + [(None, 0, 5, [1.0, 1.0]), (1, 0, 0, [0.0, 1.0])]
+    labelled = spark.createDataFrame(rows, "set_id long, cluster int, point_id long, point array<double>")
+    found = reduce.reduce_points(labelled, reduce.object_basis(labelled, 2)).collect()
+    assert sorted(row.point_id for row in found) == [0, 0, 1, 2]
