reduce_to_objects: add up the moments of wide vectors in one pass

Symptom: Fitting sets wider than eight axes read and labelled their vectors four times, once for the means and three times for the moments.
Evidence: Counts, sums and products were grouped apart and joined, and each group ran the same scan, nearest-centre search and Python step again.
Fix: Group the partial counts, sums and products together, and join the means null-safely so that a derived key is computed once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1144 -> 933 s, shuffle 1.68 -> 1.68 GB, spill 0.00 -> 0.00 GB, read 3.18 -> 2.93 GB, longest task 32 -> 21 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 4788 -> 3584 s, shuffle 10.23 -> 10.23 GB, spill 0.00 -> 0.00 GB, read 19.64 -> 18.11 GB, longest task 89 -> 62 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 1127 -> 903 s, shuffle 1.68 -> 1.68 GB, spill 0.00 -> 0.00 GB, read 3.18 -> 2.93 GB, longest task 28 -> 20 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 
+import math
 import sys
 
 import numpy as np
@@ -81,8 +82,8 @@ def _finish_moments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
         means, covs = [], []
         for n, shift, s, m in zip(pdf["n"], pdf["_shift"], pdf["s"], pdf["m"]):
-            s = np.asarray(s, dtype=float)
-            width = len(s)
+            width = math.isqrt(2 * len(m))  # m is the upper triangle of a matrix; s is filled up to its length
+            s = np.asarray(s[:width], dtype=float)
             upper = np.triu_indices(width)
             means.append((np.asarray(shift, dtype=float)[:width] + s / n).tolist())
             if n > 1:
@@ -97,7 +98,7 @@ def _wide_covariance(df: DataFrame, dims: int, keys: Sequence[str], col: str) ->
 
     A first grouped average gives each group's mean.  Each task then sums, per group,
     the vectors and their outer products after subtracting that mean (NumPy over Arrow
-    batches), and Spark adds these partial sums per cell.  Subtracting the mean first keeps
+    batches), and Spark adds these partial sums per cell in one pass.  Subtracting the mean first keeps
     the sums free of cancellation; the partial rows are few (tasks x groups).
     """
     keys = list(keys)
@@ -106,18 +107,15 @@ def _wide_covariance(df: DataFrame, dims: int, keys: Sequence[str], col: str) ->
     means = small_table(
         base.groupBy("_g").agg(*[F.first(k).alias(k) for k in keys], F.array(*[F.avg(v) for v in x]).alias("_shift"))
     )
-    joined = base.select("_g", "_x").join(means.select("_g", "_shift"), "_g")
+    # A plain equality also tests the keys for NULL, and so computes a derived key twice.
+    shifts = means.select(F.col("_g").alias("_of"), "_shift")
+    joined = base.select("_g", "_x").join(shifts, F.col("_g").eqNullSafe(F.col("_of"))).drop("_of")
     schema = "_g string, n long, s array<double>, m array<double>"
     parts = joined.mapInPandas(_comoment_batches(["_g"], dims), schema)
-    totals = parts.groupBy("_g").agg(F.sum("n").alias("n"))
-    s_cells = parts.select("_g", F.posexplode("s").alias("i", "v")).groupBy("_g", "i").agg(F.sum("v").alias("v"))
-    m_cells = parts.select("_g", F.posexplode("m").alias("c", "v")).groupBy("_g", "c").agg(F.sum("v").alias("v"))
-    s_arr = s_cells.groupBy("_g").agg(F.array_sort(F.collect_list(F.struct("i", "v"))).alias("s"))
-    m_arr = m_cells.groupBy("_g").agg(F.array_sort(F.collect_list(F.struct("c", "v"))).alias("m"))
-    merged = small_table(totals.join(s_arr, "_g").join(m_arr, "_g").join(means, "_g"))
-    flat = merged.select(
-        "_g", "n", "_shift", F.transform("s", lambda e: e["v"]).alias("s"), F.transform("m", lambda e: e["v"]).alias("m")
-    )
+    cells = parts.select("_g", "n", F.posexplode(F.arrays_zip("s", "m")).alias("i", "cell"))
+    cells = cells.groupBy("_g", "i").agg(F.sum("n").alias("n"), F.sum("cell.s").alias("s"), F.sum("cell.m").alias("m"))
+    totals = cells.groupBy("_g").agg(F.max("n").alias("n"), F.array_sort(F.collect_list(F.struct("i", "s", "m"))).alias("cells"))
+    flat = small_table(totals.join(means, "_g").select("_g", "n", "_shift", "cells.s", "cells.m"))
     done = flat.mapInPandas(_finish_moments, "_g string, n long, mean array<double>, cov array<double>")
     return done.join(means.select("_g", *keys), "_g").select(*keys, "n", "mean", "cov")
 

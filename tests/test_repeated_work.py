@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 
 from pointshape.functions.vectors import AXES
-from pointshape.operators import assign, density, kmeans, reduce, silhouette
+from pointshape.operators import assign, density, kmeans, pca, reduce, silhouette
 from pointshape.plans import clustering
 
 
@@ -66,3 +66,18 @@ def test_points_without_a_cluster_are_not_reduced(spark):
     labelled = spark.createDataFrame(rows, "set_id long, cluster int, point_id long, point array<double>")
     found = reduce.reduce_points(labelled, reduce.object_basis(labelled, 2)).collect()
     assert sorted(row.point_id for row in found) == [0, 0, 1, 2]
+
+
+def test_moments_of_wide_vectors_take_one_pass_after_their_means(spark, monkeypatch):
+    x = np.random.default_rng(5).normal(7, 2, (40, 12))
+    rows = [(1, i % 2, row[: 12 - 2 * (i % 2)]) for i, row in enumerate(x.tolist())] + [(None, 0, x[0].tolist())]
+    labelled = spark.createDataFrame(rows, "set_id long, cluster int, point array<double>").repartition(4)
+    tables, small_table = [], pca.small_table
+    monkeypatch.setattr(pca, "small_table", lambda df: tables.append(df) or small_table(df))
+    found = {(row.set_id, row.cluster): row for row in pca.covariance(labelled, 12).collect()}
+    assert [df._jdf.queryExecution().optimizedPlan().toString().count("MapInPandas") for df in tables] == [0, 1]
+    for cluster, width in ((0, 12), (1, 10)):
+        own, row = x[cluster::2, :width], found[1, cluster]
+        assert row.n == 20 and np.allclose(row.mean, own.mean(axis=0))
+        assert np.allclose(row["cov"], np.cov(own.T)[np.triu_indices(width)])
+    assert (found.keys(), found[None, 0].n, set(found[None, 0]["cov"])) == ({(1, 0), (1, 1), (None, 0)}, 1, {None})
